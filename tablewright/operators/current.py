@@ -35,6 +35,15 @@ _COUNT = "__candidates"
 class VersionSplit:
     kept: DataFrame
     conflicts: DataFrame
+    conflict_keys: DataFrame  # key and the conflicting latest version
+
+    def conflicts_as_delivered(self, delivered: DataFrame, key: str, time_col: str,
+                               tiebreak_col: str | None = None) -> DataFrame:
+        """Delivered rows (repeats kept) that belong to a conflicting latest version."""
+        versioned = delivered.withColumn(_VERSION, version_order(time_col, tiebreak_col))
+        return versioned.join(self.conflict_keys, on=key, how="inner").where(
+            F.col(_VERSION) == F.col(_TOP)
+        ).select(*delivered.columns)
 
 
 def version_order(time_col: str, tiebreak_col: str | None = None) -> Column:
@@ -67,7 +76,8 @@ def latest_versions(df: DataFrame, key: str, time_col: str, tiebreak_col: str |
     multiple = counts.where(F.col(_COUNT) > 1).select(key)
     kept = candidates.join(single, on=key, how="left_semi").select(*columns)
     conflicts = candidates.join(multiple, on=key, how="left_semi").select(*columns)
-    return VersionSplit(kept=kept, conflicts=conflicts)
+    conflict_keys = top.join(multiple, on=key, how="left_semi")
+    return VersionSplit(kept=kept, conflicts=conflicts, conflict_keys=conflict_keys)
 
 
 def current_staff(staff: DataFrame) -> DataFrame:

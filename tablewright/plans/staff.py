@@ -26,7 +26,9 @@ from tablewright.operators.xml_publish import element, empty_element, ordered_fr
 from tablewright.plans.sqlparts import CURRENT_STAFF_CTE, dept_key, truncated_mean, xml_attr, xml_elem
 from tablewright.sources.tables import load
 
-SALARY_ORDER = [F.col("salary").desc_nulls_last(), F.col("id").asc()]
+def salary_order() -> list[F.Column]:
+    """Salary descending with NULLs last, ties by lower id."""
+    return [F.col("salary").desc_nulls_last(), F.col("id").asc()]
 
 
 def _staff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def department_xml_report(current: DataFrame) -> DataFrame:
         "Employee",
         [("Name", F.col("name")), ("Email", F.col("email")), ("Salary", F.col("salary").cast("string"))],
     )
-    top = ordered_fragments(dept, ["department"], SALARY_ORDER, fragment, limit=3, out="top_employees")
+    top = ordered_fragments(dept, ["department"], salary_order(), fragment, limit=3, out="top_employees")
     joined = stats.join(top, stats["department"].eqNullSafe(top["department"]), "left")
     return joined.select(
         stats["department"],
@@ -76,7 +78,7 @@ def staff_department_xml_report(spark: SparkSession, tables_dir: str) -> DataFra
 def staff_top_n_per_department(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` best-paid current employees per department (ties by lower id)."""
     cur = _current(spark, tables_dir).withColumn("department", ci_key("department"))
-    ranked = top_n_per_group(cur, ["department"], SALARY_ORDER, n)
+    ranked = top_n_per_group(cur, ["department"], salary_order(), n)
     return ranked.select("department", F.col("rank").cast("int"), "id", "name", "salary")
 
 
