@@ -22,9 +22,7 @@ from tablewright.functions.tsql import col_of
 SENTINEL = "␞ tablewright end of document ␞"
 
 
-def _vget(v: Column, path: str, type_name: str | None = None) -> Column:
-    if type_name is None:
-        return F.try_variant_get(v, path)
+def _vget(v: Column, path: str, type_name: str = "variant") -> Column:
     return F.try_variant_get(v, path, type_name)
 
 
