@@ -262,16 +262,24 @@ def wide_data_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_profile_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact NULL count and a HyperLogLog++ distinct estimate in one pass."""
+    """Per column: exact NULL count and a HyperLogLog++ distinct estimate.
+
+    Rows are unpivoted to (column, 64-bit hash of the value) and aggregated by
+    column name.  One small aggregate keeps whole-stage code generation (a
+    single aggregate with two functions per column does not compile into one
+    method for wide tables), and partial aggregation leaves one sketch per
+    column and task before the shuffle.  With a relative standard deviation
+    of 1% the estimate stays well inside 5% of the exact count.
+    """
     items = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.count_if(F.col(c).isNull()).alias("null_count"),
-            F.approx_count_distinct(c, rsd).alias("approx_distinct"),
-        )
+        F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"))
         for c in df.columns
     ]
-    return df.agg(F.array(*items).alias("p")).select(F.inline("p"))
+    values = df.select(F.inline(F.array(*items)))
+    return values.groupBy("column_name").agg(
+        F.count_if(F.col("h").isNull()).alias("null_count"),
+        F.approx_count_distinct("h", rsd).alias("approx_distinct"),
+    )
 
 
 def wide_column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,43 +386,51 @@ def publish_batches(spark: SparkSession, delivered: DataFrame, out_dir: str) ->
     """Publish each batch, in ascending batch_id, only when none of its rows is faulty.
 
     A row is faulty when its key is NULL, repeats within its batch, was
-    published by an earlier batch, or exceeds a declared length.  Intrinsic
-    faults are found for all batches in one pass; the dependency on earlier
-    published batches is resolved batch by batch with a semi-join against
-    the published keys, because whether a batch is published depends on the
-    batches before it.  Returns the log (one row per batch).
+    published by an earlier batch, or exceeds a declared length.  One pass
+    flags the faults that a batch has on its own and marks keys delivered in
+    more than one batch (only those can collide with an earlier batch); the
+    flagged rows are staged partitioned by batch.  Whether a batch is
+    published depends on the batches published before it, so batches are
+    then decided in order: each decision is one distributed count of the
+    batch's shared keys against the shared keys of the batches published so
+    far (partition pruning reads only those).  The batch list itself is
+    metadata, one row per batch.  Clean batches are appended to the published
+    table in one write, and the log gets one row per batch.
     """
-    staged = write_table(delivered, f"{out_dir}/staged")
-    per_key = staged.groupBy("batch_id", KEY).agg(F.count(F.lit(1)).alias("__copies"))
-    intrinsic = staged.join(per_key, ["batch_id", KEY], "left").withColumn(
-        "__fault", ~declared_valid(staged) | (F.col("__copies") > 1)
+    copies = delivered.groupBy("batch_id", KEY).agg(F.count(F.lit(1)).alias("__copies"))
+    spread = (
+        delivered.where(F.col(KEY).isNotNull()).select(KEY, "batch_id").distinct()
+        .groupBy(KEY).agg(F.count(F.lit(1)).alias("__batches"))
+    )
+    flagged = (
+        delivered.join(copies, ["batch_id", KEY], "left").join(spread, KEY, "left")
+        .withColumn("__fault", ~declared_valid(delivered) | F.coalesce(F.col("__copies") > 1, F.lit(False)))
+        .withColumn("__shared", F.coalesce(F.col("__batches") > 1, F.lit(False)))
+        .select(*delivered.columns, "__fault", "__shared")
     )
+    flagged.write.partitionBy("batch_id").parquet(f"{out_dir}/staged")
+    staged = spark.read.schema(flagged.schema).parquet(f"{out_dir}/staged")
     summary = (
-        intrinsic.groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("rows_in"), F.count_if("__fault").alias("__intrinsic"))
+        staged.groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("rows_in"), F.count_if("__fault").alias("intrinsic"))
         .orderBy("batch_id")
         .collect()
     )
-    published_keys = f"{out_dir}/published_keys"
-    published_path = f"{out_dir}/published"
-    any_published = False
+    published: list = []
     log = []
     for row in summary:
-        batch = staged.where(F.col("batch_id").eqNullSafe(F.lit(row["batch_id"])))
-        faulty = intrinsic.where(F.col("batch_id").eqNullSafe(F.lit(row["batch_id"])))
-        if any_published:
-            seen = spark.read.parquet(published_keys)
-            faulty = faulty.join(seen.withColumn("__seen", F.lit(True)), KEY, "left")
-            fault = F.col("__fault") | F.coalesce(F.col("__seen"), F.lit(False))
-        else:
-            fault = F.col("__fault")
-        error_rows = faulty.where(fault).count()
-        published = error_rows == 0
+        batch = row["batch_id"]
+        cross = 0
         if published:
-            batch.write.mode("append").parquet(published_path)
-            batch.select(KEY).distinct().write.mode("append").parquet(published_keys)
-            any_published = True
-        log.append((row["batch_id"], row["rows_in"], error_rows, published))
+            mine = staged.where((F.col("batch_id") == batch) & F.col("__shared") & ~F.col("__fault"))
+            earlier = staged.where(F.col("batch_id").isin(published) & F.col("__shared")).select(KEY)
+            cross = mine.join(earlier, KEY, "left_semi").count()
+        error_rows = row["intrinsic"] + cross
+        if error_rows == 0:
+            published.append(batch)
+        log.append((batch, row["rows_in"], error_rows, error_rows == 0))
+    kept = staged.where(F.col("batch_id").isin(published)) if published else staged.where(F.lit(False))
+    kept.select(*delivered.columns).write.parquet(f"{out_dir}/published")
     log_df = spark.createDataFrame(log, "batch_id bigint, rows_in bigint, error_rows bigint, published boolean")
     return write_table(log_df, f"{out_dir}/log")
 
