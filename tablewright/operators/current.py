@@ -5,23 +5,24 @@ later load time, and occasionally conflicting rows at the same load time.
 ``latest_versions`` splits a delivery into the rows to keep (one per key) and
 the conflicting rows to quarantine:
 
-1. Exact repeats are removed with ``dropDuplicates`` (map-side combine, so a
-   key that repeats a third of all rows collapses before the shuffle).
-2. The latest version per key is found with a hash aggregate over a single
+1. The latest version per key is found with a hash aggregate over a single
    decimal that orders versions.  Partial aggregation runs before the shuffle,
    so a hot key costs one row per map partition.
-3. The rows at that version are selected with a join on the key; the
+2. The rows at that version are selected with a join on the key; the
    aggregated side has one row per key, and adaptive execution splits a
-   skewed key on the other side.
+   skewed key on the other side (or broadcasts the maxima when small).
+3. Exact repeats among those candidates are removed with ``dropDuplicates``
+   (map-side combine, so copies of a hot key collapse before the shuffle).
 4. Keys whose candidates are all equal keep that row; the others go to the
-   quarantine with every candidate.
+   quarantine with every candidate.  Candidates are few per key, so they
+   are counted with a window over the key.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.tsql import micros_since_epoch
@@ -64,19 +65,27 @@ def latest_versions(df: DataFrame, key: str, time_col: str, tiebreak_col: str |
     """Split ``df`` into the kept latest row per key and the conflicting rows.
 
     Rows with a NULL key are neither kept nor counted as conflicts; callers
-    that need them quarantine them separately.
+    that need them quarantine them separately.  Only the join moves whole
+    rows; at runtime adaptive execution broadcasts the per-key maxima when
+    they turn out small, and splits a skewed key otherwise.  Exact repeats
+    are removed among the candidates only, after the join has cut the rows
+    down to the latest version of each key.
     """
     columns = df.columns
-    distinct_rows = df.where(F.col(key).isNotNull()).dropDuplicates()
-    versioned = distinct_rows.withColumn(_VERSION, version_order(time_col, tiebreak_col))
+    versioned = df.where(F.col(key).isNotNull()).withColumn(_VERSION, version_order(time_col, tiebreak_col))
     top = versioned.groupBy(key).agg(F.max(_VERSION).alias(_TOP))
-    candidates = versioned.join(top, on=key, how="inner").where(F.col(_VERSION) == F.col(_TOP))
-    counts = candidates.groupBy(key).agg(F.count(F.lit(1)).alias(_COUNT))
-    single = counts.where(F.col(_COUNT) == 1).select(key)
-    multiple = counts.where(F.col(_COUNT) > 1).select(key)
-    kept = candidates.join(single, on=key, how="left_semi").select(*columns)
-    conflicts = candidates.join(multiple, on=key, how="left_semi").select(*columns)
-    conflict_keys = top.join(multiple, on=key, how="left_semi")
+    candidates = (
+        versioned.join(top, on=key, how="inner")
+        .where(F.col(_VERSION) == F.col(_TOP))
+        .select(*columns, _TOP)
+        .dropDuplicates()
+    )
+    # Candidates are few per key (one unless versions conflict), so counting
+    # them with a window over the key is cheap and keeps a single pipeline.
+    counted = candidates.withColumn(_COUNT, F.count(F.lit(1)).over(Window.partitionBy(key)))
+    kept = counted.where(F.col(_COUNT) == 1).select(*columns)
+    conflicts = counted.where(F.col(_COUNT) > 1).select(*columns)
+    conflict_keys = counted.where(F.col(_COUNT) > 1).select(key, _TOP).distinct()
     return VersionSplit(kept=kept, conflicts=conflicts, conflict_keys=conflict_keys)
 
 
