@@ -37,6 +37,19 @@ class VersionSplit:
     kept: DataFrame
     conflicts: DataFrame
     conflict_keys: DataFrame  # key and the conflicting latest version
+    counted: DataFrame  # distinct candidates with the candidate count of their key
+    key: str
+
+    def staged(self, path: str) -> "VersionSplit":
+        """Write the candidates once to ``path`` and split from the written table.
+
+        Jobs that write both the kept rows and the quarantine then compute the
+        versions once instead of once per output, and the written table cuts
+        the lineage.
+        """
+        self.counted.write.parquet(path)
+        return _split(self.counted.sparkSession.read.schema(self.counted.schema).parquet(path), self.key,
+                      [c for c in self.counted.columns if c not in (_TOP, _COUNT)])
 
     def conflicts_as_delivered(self, delivered: DataFrame, key: str, time_col: str,
                                tiebreak_col: str | None = None) -> DataFrame:
@@ -83,10 +96,17 @@ def latest_versions(df: DataFrame, key: str, time_col: str, tiebreak_col: str |
     # Candidates are few per key (one unless versions conflict), so counting
     # them with a window over the key is cheap and keeps a single pipeline.
     counted = candidates.withColumn(_COUNT, F.count(F.lit(1)).over(Window.partitionBy(key)))
-    kept = counted.where(F.col(_COUNT) == 1).select(*columns)
-    conflicts = counted.where(F.col(_COUNT) > 1).select(*columns)
-    conflict_keys = counted.where(F.col(_COUNT) > 1).select(key, _TOP).distinct()
-    return VersionSplit(kept=kept, conflicts=conflicts, conflict_keys=conflict_keys)
+    return _split(counted, key, columns)
+
+
+def _split(counted: DataFrame, key: str, columns: list[str]) -> VersionSplit:
+    return VersionSplit(
+        kept=counted.where(F.col(_COUNT) == 1).select(*columns),
+        conflicts=counted.where(F.col(_COUNT) > 1).select(*columns),
+        conflict_keys=counted.where(F.col(_COUNT) > 1).select(key, _TOP).distinct(),
+        counted=counted,
+        key=key,
+    )
 
 
 def current_staff(staff: DataFrame) -> DataFrame:

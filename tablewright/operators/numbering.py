@@ -22,21 +22,16 @@ _PID = "__part"
 _MID = "__mid"
 
 
-def _partitions(df: DataFrame, requested: int | None) -> int:
-    if requested:
-        return requested
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(shuffle, max(spark.sparkContext.defaultParallelism, 1) * 4))
-
-
 def number_rows(df: DataFrame, order: Sequence[Column], out: str = "row_number",
                 partitions: int | None = None, start: int = 1) -> DataFrame:
     """Add ``out``: consecutive numbers from ``start`` in ``order`` (ties in any order)."""
     shared_dir(df.sparkSession)
-    n = _partitions(df, partitions)
+    # Without an explicit count the range exchange follows
+    # spark.sql.shuffle.partitions and adaptive execution may merge
+    # neighbouring ranges, which keeps them in order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     local = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())

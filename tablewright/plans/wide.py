@@ -338,7 +338,7 @@ def declared_valid(df: DataFrame) -> Column:
 
 def keyed_load(delivered: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Keep the latest version per row_id; quarantine NULL keys and conflicting versions."""
-    split = latest_versions(delivered, KEY, "loaded_at")
+    split = latest_versions(delivered, KEY, "loaded_at").staged(f"{out_dir}/_candidates")
     kept = write_table(split.kept, f"{out_dir}/table")
     quarantine = delivered.where(F.col(KEY).isNull()).withColumn("reason", F.lit("null key")).unionByName(
         split.conflicts.withColumn("reason", F.lit("conflict"))
@@ -358,7 +358,7 @@ def load_and_report(spark: SparkSession, delivered: DataFrame, out_dir: str) ->
     valid = declared_valid(delivered)
     bad = delivered.where(~valid)
     good = delivered.where(valid)
-    split = latest_versions(good, KEY, "loaded_at")
+    split = latest_versions(good, KEY, "loaded_at").staged(f"{out_dir}/_candidates")
     conflicts = split.conflicts_as_delivered(good, KEY, "loaded_at")
     quarantine = write_table(bad.unionByName(conflicts), f"{out_dir}/quarantine")
     stored = write_table(split.kept, f"{out_dir}/stored")
