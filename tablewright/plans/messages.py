@@ -131,6 +131,36 @@ def message_sparse_label_nulls(spark: SparkSession, tables_dir: str) -> DataFram
     return sparse_label_nulls(message_gen_sparse_labels(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- waits between messages
+
+# A pause longer than this between consecutive messages counts as a wait.
+WAIT_THRESHOLD_SECONDS = 5
+
+
+def run_waits(log: DataFrame, threshold_seconds: int = WAIT_THRESHOLD_SECONDS) -> DataFrame:
+    """Per run: intervals between consecutive messages, the longest one and how many exceed a threshold.
+
+    Consecutive means sequence numbers s and s + 1, both present.  Pairs are
+    formed with an equi-join on (run_id, seq + 1), which shuffles on the pair
+    and so spreads a long run over many tasks, instead of a per-run window.
+    """
+    messages = log.select("run_id", "seq", "logged_at").dropDuplicates(["run_id", "seq"])
+    nxt = messages.select("run_id", (F.col("seq") - 1).alias("seq"), F.col("logged_at").alias("__next_at"))
+    pairs = messages.join(nxt, ["run_id", "seq"])
+    micros = F.timestamp_diff("MICROSECOND", F.col("logged_at"), F.col("__next_at"))
+    wait = (micros.cast("decimal(20,0)") / F.lit(1000000)).cast("decimal(18,6)")
+    return pairs.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.max(wait).alias("longest_wait_seconds"),
+        F.count_if(wait > threshold_seconds).alias("waits_over_threshold"),
+    )
+
+
+def message_run_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waits between consecutive messages of each script run, to find runs that stall."""
+    return run_waits(_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 RUN_SUMMARY_SQL = """
@@ -169,3 +199,13 @@ SPARSE_LABEL_NULLS_SQL = """
 SELECT range AS id, range % 17 AS bucket, '(none)' AS filled_text
 FROM range(1, (SELECT count(*) + 1 FROM message_log)) WHERE range % 11 = 0
 """
+
+
+RUN_WAITS_SQL = """
+WITH m AS (SELECT DISTINCT ON (run_id, seq) run_id, seq, logged_at FROM message_log),
+p AS (SELECT a.run_id, CAST(epoch_us(b.logged_at) - epoch_us(a.logged_at) AS DECIMAL(20,0)) / 1000000 AS w
+      FROM m a JOIN m b ON a.run_id = b.run_id AND b.seq = a.seq + 1)
+SELECT run_id, count(*) AS intervals, CAST(max(w) AS DECIMAL(18,6)) AS longest_wait_seconds,
+       count(*) FILTER (WHERE w > 5) AS waits_over_threshold
+FROM p GROUP BY run_id
+"""
