@@ -28,12 +28,15 @@ def _vget(v: Column, path: str, type_name: str = "variant") -> Column:
 
 def parse_strict_object(text) -> Column:
     """The document as a variant when it is exactly one JSON object, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(f',"{SENTINEL}"]')))
-    elements = _vget(wrapped, "$", "array<variant>")
+    text = col_of(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{SENTINEL}"]')))
     ok = (
-        (F.size(elements) == 2)
-        & (_vget(wrapped, "$[1]", "string") == F.lit(SENTINEL))
-        & _vget(wrapped, "$[0]", "map<string,variant>").isNotNull()
+        # The wrapper parsed with the sentinel second and nothing after it ...
+        (_vget(wrapped, "$[1]", "string") == F.lit(SENTINEL))
+        & _vget(wrapped, "$[2]").isNull()
+        # ... so the first element is the whole document; it is an object
+        # exactly when the document's first non-blank character opens one.
+        & text.rlike("^[ \t\r\n]*[{]")
     )
     return F.when(ok, _vget(wrapped, "$[0]"))
 

@@ -107,19 +107,17 @@ def user_json_active(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def role_counts(docs: DataFrame) -> DataFrame:
-    """Per role: distinct users holding it and total mentions.
+    """Per role: distinct users holding it and total mentions, in one pass.
 
-    Distinct users are counted after a map-side distinct on (role, user), so a
-    role held by a third of all users still aggregates in parallel.
+    Pairs are first counted per (role, user) with map-side combine, then per
+    role: the number of non-NULL users is the distinct holder count and the
+    sum of pair counts is the mention count.  A role held by a third of all
+    users still aggregates in parallel.
     """
-    pairs = user_roles(docs).select("role_name", "user_id")
-    mentions = pairs.groupBy("role_name").agg(F.count(F.lit(1)).alias("mentions"))
-    holders = (
-        pairs.where(F.col("user_id").isNotNull()).distinct()
-        .groupBy("role_name").agg(F.count(F.lit(1)).alias("users"))
+    pairs = user_roles(docs).groupBy("role_name", "user_id").agg(F.count(F.lit(1)).alias("__n"))
+    return pairs.groupBy("role_name").agg(
+        F.count("user_id").alias("users"), F.sum("__n").alias("mentions")
     )
-    joined = mentions.join(holders, mentions["role_name"].eqNullSafe(holders["role_name"]), "left")
-    return joined.select(mentions["role_name"], F.coalesce(F.col("users"), F.lit(0)).alias("users"), "mentions")
 
 
 def user_role_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
