@@ -53,6 +53,12 @@ def scalar_text(v, path: str) -> Column:
     return F.when(~is_container(v, path), _vget(v, path, "string"))
 
 
+def container_json(v, path: str) -> Column:
+    """``JSON_QUERY``: the object or array at ``path`` as compact JSON text; NULL for scalars."""
+    v = col_of(v)
+    return F.when(is_container(v, path), F.to_json(_vget(v, path)))
+
+
 def scalar_as(v, path: str, type_name: str) -> Column:
     """The scalar at ``path`` cast to ``type_name``; NULL when not castable."""
     v = col_of(v)

@@ -18,6 +18,11 @@ from tablewright.functions.tsql import col_of
 DEFAULT_COLLATION = "UNICODE_CI_RTRIM"
 
 
+def quoted(name: str) -> str:
+    """A column name quoted for Spark, whatever brackets, dots, slashes or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def rtrim_spaces(value) -> Column:
     """Remove trailing space characters (U+0020) only, as padding comparison does."""
     return F.regexp_replace(col_of(value), " +$", "")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import generate
 from tablewright.operators.checks import key_check
 from tablewright.operators.relational import union_by_position
-from tablewright.sources.sinks import write_table
+from tablewright.sources.sinks import insert_select, write_table
 from tablewright.sources.tables import load, new_run_dir
 
 TOP_UP_TARGET = 1_000_000
@@ -58,7 +58,7 @@ def top_up(spark: SparkSession, table: str, target: int) -> DataFrame:
     if missing <= 0:
         return spark.createDataFrame([], "id bigint, name string, created_date timestamp_ntz")
     rows = generate.timestamped(spark, missing, start=stats["max_id"])
-    rows.write.mode("append").parquet(table)
+    insert_select(rows, table)
     return spark.read.parquet(table).where(F.col("id") > F.lit(stats["max_id"]))
 
 

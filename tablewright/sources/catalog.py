@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import quoted
 from tablewright.sources.tables import table_path
 
 _PLAIN_NAME = re.compile(r"^[A-Za-z0-9_]+$")
@@ -75,7 +76,7 @@ def catalog_columns(spark: SparkSession, namespace: str, tables: Sequence[str] |
                 F.lit(field.name).alias("column_name"),
                 F.lit(i + 1).cast("int").alias("position"),
                 F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.count_if(F.col(f"`{field.name}`").isNull()).alias("null_count"),
+                F.count_if(F.col(quoted(field.name)).isNull()).alias("null_count"),
             )
             for i, field in enumerate(df.schema.fields)
         ]

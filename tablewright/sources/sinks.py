@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import quoted
+
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", max_records_per_file: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the rows read back."""
@@ -37,6 +39,23 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def insert_select(df: DataFrame, table: str) -> None:
+    """``INSERT INTO t (cols) SELECT ..``: align columns by name and cast to the table's types.
+
+    Columns of the table that the query does not produce are filled with
+    NULL; query columns the table lacks are an error.
+    """
+    target = df.sparkSession.read.parquet(table).schema
+    extra = set(df.columns) - {f.name for f in target.fields}
+    if extra:
+        raise ValueError(f"columns not in the target table: {sorted(extra)}")
+    aligned = df.select(*[
+        (F.col(quoted(f.name)) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in target.fields
+    ])
+    aligned.write.mode("append").parquet(table)
+
+
 def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
 

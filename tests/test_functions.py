@@ -146,3 +146,16 @@ def test_xml_udf_children_in_document_order(spark):
 def test_xml_boolean(spark):
     got = one(spark, xml_boolean("t"), "t string", [("true",), (" 1 ",), ("false",), ("0",), ("yes",), (None,)])
     assert got == [True, True, False, False, None, None]
+
+
+def test_json_query_returns_containers_only(spark):
+    df = spark.createDataFrame([('{"o": {"b": 1, "a": [2]}, "s": "x"}',)], "j string")
+    r = df.select(json_doc.parse_strict_object("j").alias("v")).select(
+        json_doc.container_json("v", "$.o").alias("o"), json_doc.container_json("v", "$.s").alias("s")).first()
+    assert r.s is None and r.o.replace(" ", "") in ('{"a":[2],"b":1}', '{"b":1,"a":[2]}')
+
+
+def test_quoted_names_reach_columns(spark):
+    name = "c[o]l`1/x.y"
+    df = spark.createDataFrame([(1,)], "a int").withColumnRenamed("a", name)
+    assert df.select(F.col(text.quoted(name))).first()[0] == 1

@@ -296,3 +296,15 @@ def test_numbering_plan_has_no_single_partition_exchange_of_rows(spark, small_di
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" not in plan.lower() or "SinglePartition" not in plan.split("BroadcastExchange")[0]
     assert pd.Series([r.row_number for r in df.collect()]).is_unique
+
+
+def test_insert_select_aligns_by_name_and_casts(spark, scratch):
+    from tablewright.sources.sinks import insert_select
+
+    table = f"{scratch}/t"
+    spark.createDataFrame([(1, "a", None)], "id long, name string, note string").write.parquet(table)
+    insert_select(spark.createDataFrame([("b", 2)], "name string, id int"), table)
+    rows = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    assert rows == [(1, "a", None), (2, "b", None)]
+    with pytest.raises(ValueError):
+        insert_select(spark.createDataFrame([(3,)], "other int"), table)
