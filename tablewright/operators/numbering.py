@@ -20,19 +20,25 @@ from tablewright.sources.tables import shared_dir
 
 _PID = "__part"
 _MID = "__mid"
+_TIE = "__tie"
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], out: str = "row_number",
                 partitions: int | None = None, start: int = 1) -> DataFrame:
     """Add ``out``: consecutive numbers from ``start`` in ``order`` (ties in any order)."""
     shared_dir(df.sparkSession)
+    # A row identifier from the scan breaks ties last, so even a value held
+    # by a third of all rows (exact copies included) spreads over several
+    # ranges; ties are interchangeable, so the choice does not matter.
+    tied = df.withColumn(_TIE, F.monotonically_increasing_id())
+    full_order = list(order) + [F.col(_TIE).asc()]
     # Without an explicit count the range exchange follows
     # spark.sql.shuffle.partitions and adaptive execution may merge
     # neighbouring ranges, which keeps them in order.
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = tied.repartitionByRange(partitions, *full_order) if partitions else tied.repartitionByRange(*full_order)
     local = (
         ranged
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions(*full_order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)

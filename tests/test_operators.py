@@ -308,3 +308,11 @@ def test_insert_select_aligns_by_name_and_casts(spark, scratch):
     assert rows == [(1, "a", None), (2, "b", None)]
     with pytest.raises(ValueError):
         insert_select(spark.createDataFrame([(3,)], "other int"), table)
+
+
+def test_numbering_spreads_a_value_held_by_many_rows(spark):
+    rows = spark.range(4000).select(F.lit(7).alias("k"), (F.col("id") % 2).alias("v"))
+    out = number_rows(rows, [F.col("k").asc()], partitions=4)
+    assert sorted(r.row_number for r in out.collect()) == list(range(1, 4001))
+    per_part = out.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_part) > 1
