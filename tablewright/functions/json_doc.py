@@ -59,12 +59,6 @@ def container_json(v, path: str) -> Column:
     return F.when(is_container(v, path), F.to_json(_vget(v, path)))
 
 
-def scalar_as(v, path: str, type_name: str) -> Column:
-    """The scalar at ``path`` cast to ``type_name``; NULL when not castable."""
-    v = col_of(v)
-    return F.when(~is_container(v, path), _vget(v, path, type_name))
-
-
 def array_at(v, path: str) -> Column:
     """The array at ``path`` as ``array<variant>``; NULL when not an array."""
     return _vget(col_of(v), path, "array<variant>")
@@ -87,11 +81,6 @@ def object_text_map(v, path: str) -> Column:
     )
 
 
-def element_scalar_text(x: Column, path: str) -> Column:
-    """``scalar_text`` for an element of an exploded ``array<variant>``."""
-    return scalar_text(x, path)
-
-
 def raw_number_text(text, json_path: str) -> Column:
     """Text of a value as written in the document, for numbers like ``1.0``.
 

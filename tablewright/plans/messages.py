@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.tsql import isnull_typed
 from tablewright.operators import generate
 from tablewright.sources.tables import load
 
@@ -121,9 +122,8 @@ NULL_TEXT_FALLBACK = "(none)"
 def sparse_label_nulls(labels: DataFrame) -> DataFrame:
     """Rows whose text is NULL, with the NULL replaced by a fallback of the same type."""
     nulls = labels.where(F.col("nullable_text").isNull())
-    return nulls.select(
-        "id", "bucket", F.coalesce(F.col("nullable_text"), F.lit(NULL_TEXT_FALLBACK).cast("string")).alias("filled_text")
-    )
+    filled = isnull_typed(F.col("nullable_text"), F.lit(NULL_TEXT_FALLBACK), "string")
+    return nulls.select("id", "bucket", filled.alias("filled_text"))
 
 
 def message_sparse_label_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:

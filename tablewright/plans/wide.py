@@ -138,10 +138,6 @@ def wide_filtered_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filtered_top(_wide(spark, tables_dir))
 
 
-def empty_result(df: DataFrame) -> DataFrame:
-    return always_false(df)
-
-
 def wide_empty_result_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """No rows, the wide table's full schema (``WHERE 1 = 0``)."""
     return always_false(_wide(spark, tables_dir))

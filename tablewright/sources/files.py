@@ -21,14 +21,3 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (a stage)."""
     fs, hpath = _fs_and_path(spark, path)
     fs.delete(hpath, True)
-
-
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible data files directly in a folder."""
-    fs, hpath = _fs_and_path(spark, path)
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            names.append(name)
-    return names

@@ -25,20 +25,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", max_recor
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def written_count(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
-
-
 def manifest(spark: SparkSession, entries: Sequence[tuple[str, int]], name_col: str = "output") -> DataFrame:
     """A small DataFrame of (output name, row count written)."""
     return spark.createDataFrame([(n, int(c)) for n, c in entries], f"{name_col} string, row_count bigint")
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table; files become visible only at job commit."""
-    df.write.mode("append").parquet(path)
-
-
 def insert_select(df: DataFrame, table: str) -> None:
     """``INSERT INTO t (cols) SELECT ..``: align columns by name and cast to the table's types.
 
@@ -54,11 +45,3 @@ def insert_select(df: DataFrame, table: str) -> None:
         for f in target.fields
     ])
     aligned.write.mode("append").parquet(table)
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
-def add_reason(df: DataFrame, reason: str) -> DataFrame:
-    return df.withColumn("reason", F.lit(reason))

@@ -316,3 +316,30 @@ def test_numbering_spreads_a_value_held_by_many_rows(spark):
     assert sorted(r.row_number for r in out.collect()) == list(range(1, 4001))
     per_part = out.groupBy(F.spark_partition_id()).count().collect()
     assert len(per_part) > 1
+
+
+def test_external_declaration_reads_files_and_drops_without_deleting(spark, small_dir):
+    from tablewright.sources.tables import table_path
+
+    name = "wide_rows_declared_for_test"
+    declared = wide.declare_external_table(spark, name, wide.WIDE_SCHEMA, table_path(small_dir, "wide_rows"))
+    assert declared.count() == load(spark, small_dir, "wide_rows").count()
+    wide.drop_declaration(spark, name)
+    assert not spark.catalog.tableExists(name)
+    assert os.path.exists(table_path(small_dir, "wide_rows"))
+
+
+def test_deployment_refuses_loss_and_drift(spark, odd_dir):
+    from tablewright.operators.schema_compare import (
+        DeploymentBlocked, check_deployable, deploy_plan, inventory_fingerprint)
+
+    inventory = load(spark, odd_dir, "schema_columns")
+    plan = deploy_plan(inventory)
+    fingerprint = inventory_fingerprint(inventory, "target")
+    with pytest.raises(DeploymentBlocked, match="lose data"):
+        check_deployable(plan, inventory, fingerprint)
+    safe = plan.where(~F.col("possible_data_loss")).withColumn("blocked", F.lit(False))
+    check_deployable(safe, inventory, fingerprint)
+    drifted = inventory.where(~((F.col("catalog") == "target") & (F.col("ordinal") == 1)))
+    with pytest.raises(DeploymentBlocked, match="changed"):
+        check_deployable(safe, drifted, fingerprint)
