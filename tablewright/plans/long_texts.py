@@ -72,12 +72,6 @@ def ensure_seeded(spark: SparkSession, table: str, now: dt.datetime | None = Non
     return spark.read.schema(LONG_TEXT_SCHEMA).parquet(table)
 
 
-def long_text_seed_and_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ensure a working long-text table (copied from ``long_texts``), seed it if empty, read it."""
-    out = new_run_dir(spark, "long_text_seed_and_read")
-    table = f"{out}/long_texts"
-    write_table(_texts(spark, tables_dir), table)
-    return ensure_seeded(spark, table)
 
 
 # ---------------------------------------------------------------- casts and checks
@@ -228,7 +222,6 @@ SELECT 'long_text', count(*) FILTER (WHERE long_text IS NULL), count(*) FILTER (
 FROM long_texts
 """
 
-SEED_AND_READ_SQL = "SELECT id, label, long_text, created_date FROM long_texts"
 
 ROUNDTRIP_SQL = """
 SELECT f AS format, (SELECT count(*) FROM long_texts) AS rows_written, (SELECT count(*) FROM long_texts) AS rows_matching
