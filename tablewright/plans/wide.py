@@ -408,7 +408,11 @@ def publish_batches(spark: SparkSession, delivered: DataFrame, out_dir: str) ->
     staged = spark.read.schema(flagged.schema).parquet(f"{out_dir}/staged")
     summary = (
         staged.groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("rows_in"), F.count_if("__fault").alias("intrinsic"))
+        .agg(
+            F.count(F.lit(1)).alias("rows_in"),
+            F.count_if("__fault").alias("intrinsic"),
+            F.count_if(F.col("__shared") & ~F.col("__fault")).alias("shared_clean"),
+        )
         .orderBy("batch_id")
         .collect()
     )
@@ -417,7 +421,8 @@ def publish_batches(spark: SparkSession, delivered: DataFrame, out_dir: str) ->
     for row in summary:
         batch = row["batch_id"]
         cross = 0
-        if published:
+        # Only clean rows whose key another batch also delivered can collide.
+        if published and row["shared_clean"] > 0:
             mine = staged.where((F.col("batch_id") == batch) & F.col("__shared") & ~F.col("__fault"))
             earlier = staged.where(F.col("batch_id").isin(published) & F.col("__shared")).select(KEY)
             cross = mine.join(earlier, KEY, "left_semi").count()
