@@ -11,6 +11,7 @@ from tablewright.llm.language import identify_language, train_language_model
 from tablewright.llm.licences import find_licences
 from tablewright.llm.lines import drop_repeated_lines
 from tablewright.llm.mixing import mix_sources
+from tablewright.llm.neardups import near_duplicates
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.quality import judge_documents
 from tablewright.sources.tables import load
@@ -58,3 +59,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = judge_documents(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "n_capitals", "n_marks")
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates(docs, width=3, percent=85).select("doc_id", "n_shingles", "component_id", "kept")
