@@ -54,7 +54,7 @@ def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         new = label.copy()
         np.minimum.at(new, label[a], low)
         np.minimum.at(new, label[b], low)
-        while (jumped := new[new]).tolist() != new.tolist():
+        while not np.array_equal(jumped := new[new], new):
             new = jumped
         new = new[label]
         if np.array_equal(new, label):

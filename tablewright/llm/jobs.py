@@ -13,7 +13,10 @@ from tablewright.llm.lines import drop_repeated_lines
 from tablewright.llm.mixing import mix_sources
 from tablewright.llm.neardups import near_duplicates
 from tablewright.llm.packing import pack_documents
+from tablewright.llm.pages import extract_main_text
 from tablewright.llm.quality import judge_documents
+from tablewright.llm.repeats import remove_repeats
+from tablewright.llm.vectors import link_vectors
 from tablewright.sources.tables import load
 
 
@@ -65,3 +68,19 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates(docs, width=3, percent=85).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, and how many others each links with."""
+    return link_vectors(load(spark, tables_dir, "embeddings"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur elsewhere too."""
+    found = remove_repeats(load(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256", "spans")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(load(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -30,7 +30,7 @@ def shingle_features(docs: DataFrame, id_col: str, text_col: str, width: int) ->
             n, whole, tokens = [], [], []
             for shingles in shingle_sets(batch.column(2), width):
                 n.append(len(shingles))
-                whole.append(int((mix64(shingles).sum(dtype=_U) + _U(len(shingles))).astype(np.int64)))
+                whole.append(int((mix64(shingles).sum(dtype=_U, keepdims=True) + _U(len(shingles))).astype(np.int64)[0]))
                 least = np.full(POSITIONS, 2**32 - 1, _U)
                 for at in range(0, len(shingles), 4096):
                     some = (shingles[at: at + 4096, None] * scale + shift) >> _U(32)

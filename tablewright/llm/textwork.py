@@ -28,6 +28,7 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values (splitmix64's finaliser)."""
+    x = np.atleast_1d(x)
     x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> _U(27))) * _U(0x94D049BB133111EB)
     return x ^ (x >> _U(31))
