@@ -27,10 +27,8 @@ def map_whole_groups(df: DataFrame, key: str, fn: Callable[[pa.Table, np.ndarray
             keys = table.column(key).to_numpy()
             return fn(table, np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)])
 
-        for batch in batches:
+        for batch in (whole.slice(at, max_rows) for whole in batches for at in range(0, len(whole), max_rows)):
             keys = batch.column(batch.schema.get_field_index(key)).to_numpy()
-            if not len(keys):
-                continue
             # Everything before the last key is complete; that key may go on in the next batch.
             last = int(np.searchsorted(keys, keys[-1]))
             before = held[-1].column(held[-1].schema.get_field_index(key))[-1].as_py() if held else None

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ _U = np.uint64
 _GRAM = 24  # bytes of an anchor
 _SEGMENT = 1_000_000
 _GROUP_PLACES = 20_000
+_SORTED_WINDOWS = 300_000
 _BYTE = seeded64(256, 31)
 _BASE = 0x2545F4914F6CDD1D
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -88,28 +89,69 @@ def repeated_windows(table: pa.Table, starts: np.ndarray, length: int) -> pa.Rec
     windows have the anchor at the same offset, so suffixes are sorted per anchor and offset.
     """
     texts = table.column("bytes").to_pylist()
+    n, offset = table.column("n").to_numpy().astype(np.int64), table.column("offset").to_numpy().astype(np.int64)
+    group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    # Places with the same bytes around the anchor repeat each other in full; one stands for all in the sort.
+    seen: dict[tuple, int] = {}
+    stands = np.array([seen.setdefault(k, i) for i, k in enumerate(zip(group.tolist(), offset.tolist(), texts))])
+    alike = np.bincount(stands, minlength=len(stands))
+    whole = alike[stands] > 1
+    kinds = np.bincount(group[alike > 0], minlength=len(starts) - 1)
+    some = np.flatnonzero((alike > 0) & (kinds[group] > 1))
+
+    at = table.column("start").to_numpy()
+    opens, closes = at[whole], (at + n)[whole] - 1
+    rows = np.flatnonzero(whole)
+    if len(some):
+        row, first, last = _sorted_matches([texts[i] for i in some], n[some], offset[some], group[some], length)
+        row = some[row]
+        new = ~whole[row]
+        rows, opens = np.r_[rows, row[new]], np.r_[opens, (at[row] + first)[new]]
+        closes = np.r_[closes, (at[row] + last)[new]]
+    return pa.RecordBatch.from_arrays(
+        [table.column("text_hash").combine_chunks().take(pa.array(rows)), pa.array(opens), pa.array(closes + length)],
+        names=["text_hash", "from", "to"])
+
+
+def _sorted_matches(texts: list[bytes], n: np.ndarray, offset: np.ndarray, group: np.ndarray,
+                    length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort the suffixes at all windows; runs (row, first window, last window) that another row repeats."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     begin = np.r_[0, np.cumsum([len(t) for t in texts])[:-1]].astype(np.int64)
-    n, offset = table.column("n").to_numpy().astype(np.int64), table.column("offset").to_numpy().astype(np.int64)
     row = np.repeat(np.arange(len(n)), n)
     step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-    group = np.repeat(np.repeat(np.arange(len(starts) - 1), np.diff(starts)), n)
-    bucket = group * (length + 1) + offset[row] - step
+    bucket = group[row] * (length + 1) + offset[row] - step
     order = np.argsort(bucket, kind="stable")
     edge = np.r_[0, np.flatnonzero(np.diff(bucket[order])) + 1, len(order)]
     size = np.diff(edge)
     kept = np.repeat(size > 1, size)
     order, size = order[kept], size[size > 1]
-    first = np.repeat(np.cumsum(size) - size, size)
     hashes = PrefixHashes(data)
     start = begin[row] + step
-    ordered = suffix_order(hashes, start[order], first, np.repeat(size, size), length)
+    repeated = np.zeros(len(data) + 1, bool)
+    # Offsets are independent of each other, so few windows need to be in memory at once.
+    ends = np.cumsum(size)
+    done = at = 0
+    while done < len(size):
+        more = max(done + 1, int(np.searchsorted(ends, at + _SORTED_WINDOWS, "right")))
+        _mark_repeated(hashes, start[order[at: ends[more - 1]]], size[done:more], length, repeated)
+        done, at = more, int(ends[more - 1])
+
+    hit = repeated[start]
+    opens = np.flatnonzero(hit & ~np.r_[False, hit[:-1] & (row[1:] == row[:-1])])
+    closes = np.flatnonzero(hit & ~np.r_[hit[1:] & (row[1:] == row[:-1]), False])
+    return row[opens], step[opens], step[closes]
 
+
+def _mark_repeated(hashes: PrefixHashes, start: np.ndarray, size: np.ndarray, length: int, repeated: np.ndarray) -> None:
+    """Sort suffixes within groups of the given sizes and mark those whose ``length`` bytes another one has."""
+    first = np.repeat(np.cumsum(size) - size, size)
+    ordered = suffix_order(hashes, start, first, np.repeat(size, size), length)
     # Equal suffixes are neighbours now; their bytes are compared too, lest two hashes collide.
     pair = np.flatnonzero((first[1:] == first[:-1]) & (hashes.of(ordered[1:], length) == hashes.of(ordered[:-1], length)))
     a, b = np.minimum(ordered[pair], ordered[pair + 1]), np.maximum(ordered[pair], ordered[pair + 1])
     by = np.lexsort((a, b - a))
-    a, b = a[by], b[by]
+    a, b, data = a[by], b[by], hashes.data
     # A window that follows one with the same partner adds one byte to check.
     follows = np.r_[False, (np.diff(a) == 1) & (np.diff(b) == 1)] if len(a) else np.zeros(0, bool)
     same = data[a + length - 1] == data[b + length - 1]
@@ -117,18 +159,8 @@ def repeated_windows(table: pa.Table, starts: np.ndarray, length: int) -> pa.Rec
     for some in np.array_split(heads, len(heads) // 20_000 + 1):
         span = np.arange(length)
         same[some] = (data[a[some, None] + span] == data[b[some, None] + span]).all(1)
-    repeated = np.zeros(len(data) + 1, bool)
     repeated[a[same]] = repeated[b[same]] = True
 
-    hit = repeated[start]
-    opens = np.flatnonzero(hit & ~np.r_[False, hit[:-1] & (row[1:] == row[:-1])])
-    closes = np.flatnonzero(hit & ~np.r_[hit[1:] & (row[1:] == row[:-1]), False])
-    at = table.column("start").to_numpy()
-    return pa.RecordBatch.from_arrays(
-        [table.column("text_hash").combine_chunks().take(pa.array(row[opens])),
-         pa.array(at[row[opens]] + step[opens]), pa.array(at[row[closes]] + step[closes] + length)],
-        names=["text_hash", "from", "to"])
-
 
 def text_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchors of all windows of ``length`` bytes: (text, first window, windows, anchor's offset in it, hash).
@@ -236,16 +268,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marked = spark.read.parquet(f"{run}/marked")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                data = (batch.column(1)[i].as_py()).encode()
-                found = batch.column(2)[i].values.filter(pa.compute.invert(batch.column(2)[i].values.field("crowded")))
-                start, n = found.field("start").to_numpy(), found.field("n").to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [found.field("gram"), pa.array(np.full(len(found), batch.column(0)[i].as_py())), found.field("start"),
-                     found.field("n"), found.field("offset"),
-                     pa.array([data[a: a + k - 1 + length] for a, k in zip(start.tolist(), n.tolist())], pa.binary())],
-                    names=["gram", "text_hash", "start", "n", "offset", "bytes"])
+        for batch in (b.slice(at, 100) for b in batches for at in range(0, len(b), 100)):
+            marks = batch.column(2)
+            found, text = marks.flatten(), np.repeat(np.arange(len(batch)), pc.list_value_length(marks).to_numpy())
+            usual = np.flatnonzero(~found.field("crowded").to_numpy(zero_copy_only=False))
+            found, text = found.take(pa.array(usual)), text[usual]
+            data = [t.encode() for t in batch.column(1).to_pylist()]
+            places = zip(text.tolist(), found.field("start").to_pylist(), found.field("n").to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [found.field("gram"), batch.column(0).take(pa.array(text)), found.field("start"), found.field("n"),
+                 found.field("offset"), pa.array([data[i][a: a + k - 1 + length] for i, a, k in places], pa.binary())],
+                names=["gram", "text_hash", "start", "n", "offset", "bytes"])
 
     def crowded_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,7 +295,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sources = marked.select("text_hash", "text", "marks")
     sorted_ = map_whole_groups(
         sources.mapInArrow(windows, "gram long, text_hash long, start long, n int, offset int, bytes binary"), "gram",
-        lambda table, starts: repeated_windows(table, starts, length), "text_hash long, `from` long, `to` long", max_rows=10_000)
+        lambda table, starts: repeated_windows(table, starts, length), "text_hash long, `from` long, `to` long", max_rows=4_000)
     apart = _repeated(
         sources.where(F.exists("marks", lambda m: m.crowded)).mapInArrow(
             crowded_windows, "window long, text_hash long, start long"), "window",
