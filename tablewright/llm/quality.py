@@ -110,6 +110,8 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3
     quantiles = [i / steps for i in range(1, steps)]
     edges: dict[str, list[float]] = {}
     cuts = labelled.groupBy("bad").agg(*[F.percentile(v, quantiles).alias(n) for n, v in values.items()]).collect()
+    if not any(row.bad for row in cuts):
+        return []
     for name in values:
         edges[name] = sorted({x for row in cuts for x in (row[name] or [])})
     growing = F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) > 0
