@@ -134,7 +134,8 @@ def iso8601_to_utc_second(text) -> Column:
     text = F.trim(col_of(text))
     has_zone = text.rlike(r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
     zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    instant = zoned.try_cast("timestamp")
+    # A time alone has no instant; the cast would take today's date.
+    instant = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), zoned.try_cast("timestamp"))
     micros = F.unix_micros(instant)
     seconds = F.floor((micros + F.lit(500000)) / F.lit(1000000))
     return seconds_to_ntz(seconds)

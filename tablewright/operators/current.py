@@ -67,7 +67,8 @@ def version_order(time_col: str, tiebreak_col: str | None = None) -> Column:
     be non-negative, the low twenty digits.  A decimal buffer keeps the
     aggregate on the hash path, which a struct would not.
     """
-    micros = micros_since_epoch(time_col).cast("decimal(38,0)")
+    # A row without a time is older than any other.
+    micros = F.coalesce(micros_since_epoch(time_col), F.lit(-(10**17))).cast("decimal(38,0)")
     if tiebreak_col is None:
         return micros
     shifted = F.col(tiebreak_col).cast("decimal(38,0)") + F.lit("9223372036854775808").cast("decimal(38,0)")

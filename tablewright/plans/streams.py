@@ -11,29 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.messages import RUN_SUMMARY_SQL
 from tablewright.plans.wide import KEYED_LOAD_SQL, WIDE_SCHEMA
-from tablewright.sources.tables import new_run_dir
+from tablewright.sources.files import is_folder
+from tablewright.sources.tables import new_run_dir, table_path
 from tablewright.streaming.keyed_upsert import run_keyed_upsert
 from tablewright.streaming.message_summary import run_until_caught_up
 
 
-def table_file_glob(name: str) -> str:
-    """File names of one table in a folder of tables (``<name>.parquet``)."""
-    return f"{name}.parquet"
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream a table from, and the file name to keep there.
+
+    A table stored as a folder of part files is streamed from that folder.  Spark cannot stream a single
+    file by its own path, so such a table is streamed from the folder of tables, limited to its name.
+    """
+    path = table_path(tables_dir, name)
+    return (path, None) if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
 
 
 def message_stream_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain per-run message summaries from the message log read as a stream."""
     out = new_run_dir(spark, "message_stream_run_summary")
-    glob = table_file_glob("message_log")
-    run_until_caught_up(spark, tables_dir, f"{out}/checkpoint", f"{out}/summary", file_glob=glob)
-    return run_until_caught_up(spark, tables_dir, f"{out}/checkpoint", f"{out}/summary", file_glob=glob)
+    source, glob = stream_source(spark, tables_dir, "message_log")
+    run_until_caught_up(spark, source, f"{out}/checkpoint", f"{out}/summary", file_glob=glob)
+    return run_until_caught_up(spark, source, f"{out}/checkpoint", f"{out}/summary", file_glob=glob)
 
 
 def wide_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a keyed wide table current from the wide rows read as a stream."""
     out = new_run_dir(spark, "wide_stream_append")
-    glob = table_file_glob("wide_rows")
-    args = (spark, tables_dir, WIDE_SCHEMA, "row_id", "loaded_at", f"{out}/tables", f"{out}/checkpoint")
+    source, glob = stream_source(spark, tables_dir, "wide_rows")
+    args = (spark, source, WIDE_SCHEMA, "row_id", "loaded_at", f"{out}/tables", f"{out}/checkpoint")
     run_keyed_upsert(*args, file_glob=glob)
     return run_keyed_upsert(*args, file_glob=glob)
 

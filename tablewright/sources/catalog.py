@@ -34,13 +34,16 @@ def register_workspace(spark: SparkSession, namespace: str, tables_dir: str, tab
     """Create the namespace if absent and declare each table over its files.
 
     An existing declaration of the same name is replaced, so the namespace
-    always describes ``tables_dir``; these are external tables, so dropping a
-    declaration leaves its files untouched.
+    always describes ``tables_dir``; only external tables are, whose files
+    stay when the declaration goes.  A managed table of that name is an error.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_part(namespace)}")
     for name in tables:
         qualified = f"{quote_part(namespace)}.{quote_part(name)}"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if spark.catalog.tableExists(qualified):
+            if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+                raise ValueError(f"{qualified} exists and is not an external table")
+            spark.sql(f"DROP TABLE {qualified}")
         spark.catalog.createTable(qualified, path=table_path(tables_dir, name), source="parquet")
 
 

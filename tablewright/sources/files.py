@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (a stage)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -7,6 +7,7 @@ Parquet scan.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,9 +44,10 @@ def register_views(spark: SparkSession, tables_dir: str, names=WORKSPACE_TABLES)
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job outputs and streaming checkpoints.
 
-    It is the folder configured as ``spark.checkpoint.dir``.  When the session
-    has none (a local test session), a fresh local folder is created and set
-    as the checkpoint folder so that later calls agree.
+    It is the folder configured as ``spark.checkpoint.dir``.  When a local
+    session has none, a fresh local folder is created and set as the
+    checkpoint folder so that later calls agree; on a cluster that is an
+    error, since each machine would write to its own disk.
     """
     conf = spark.sparkContext.getConf()
     folder = conf.get("spark.checkpoint.dir", None)
@@ -56,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             folder = current
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
         folder = tempfile.mkdtemp(prefix="tablewright-")
         spark.sparkContext.setCheckpointDir(folder)
         spark.conf.set("spark.checkpoint.dir", folder)
