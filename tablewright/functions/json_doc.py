@@ -5,7 +5,11 @@ space around it.  ``try_parse_json`` alone accepts trailing content, so the
 document is parsed inside a two-element array that ends with a sentinel
 string: a truncated document fails to parse, and a document with trailing
 values, or one that closes the wrapper early, moves or drops the sentinel.
-One parse per document serves every later field lookup.
+
+Numbers keep their spelling (``1.50`` stays ``1.50``): each well-formed number
+token is quoted before the parse, so that it is read as text.  A malformed
+number stays as it is and fails the parse.  Of a repeated key the last value
+counts.
 
 Scalar lookups follow ``JSON_VALUE``: the text of a string, number or boolean,
 with escapes decoded; NULL for a missing path, JSON null, objects and arrays.
@@ -13,7 +17,7 @@ with escapes decoded; NULL for a missing path, JSON null, objects and arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.tsql import col_of
@@ -21,24 +25,40 @@ from tablewright.functions.tsql import col_of
 # Marker placed after the document inside the wrapper array.
 SENTINEL = "␞ tablewright end of document ␞"
 
+# What precedes a number (strings are skipped whole), then the number, which is neither followed by more of
+# a number nor used as a key.
+_NUMBER = (
+    r'\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r'(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?+[0-9]++)?+)(?![0-9.eE+\-]|\s*+:)'
+)
+
 
 def _vget(v: Column, path: str, type_name: str = "variant") -> Column:
     return F.try_variant_get(v, path, type_name)
 
 
-def parse_strict_object(text) -> Column:
-    """The document as a variant when it is exactly one JSON object, else NULL."""
+def with_document(df: DataFrame, text, out: str = "__doc") -> DataFrame:
+    """Add ``out``: the document as a variant when it is exactly one JSON object, else NULL.
+
+    The parse sits behind ``explode``, which filters on the document cannot
+    pass, so each document is parsed once however many fields are read.  The
+    session is set to accept repeated keys.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = col_of(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{SENTINEL}"]')))
+    quoted = F.regexp_replace(text, F.lit(_NUMBER), F.lit('$1"$2"'))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), quoted, F.lit(f',"{SENTINEL}"]')))
+    w = F.col("__wrapped")
     ok = (
         # The wrapper parsed with the sentinel second and nothing after it ...
-        (_vget(wrapped, "$[1]", "string") == F.lit(SENTINEL))
-        & _vget(wrapped, "$[2]").isNull()
+        (_vget(w, "$[1]", "string") == F.lit(SENTINEL))
+        & _vget(w, "$[2]").isNull()
         # ... so the first element is the whole document; it is an object
         # exactly when the document's first non-blank character opens one.
         & text.rlike("^[ \t\r\n]*[{]")
     )
-    return F.when(ok, _vget(wrapped, "$[0]"))
+    parsed = df.select("*", F.explode(F.array(wrapped)).alias("__wrapped"))
+    return parsed.withColumn(out, F.when(ok, _vget(w, "$[0]"))).drop("__wrapped")
 
 
 def is_container(v, path: str) -> Column:
@@ -53,12 +73,6 @@ def scalar_text(v, path: str) -> Column:
     return F.when(~is_container(v, path), _vget(v, path, "string"))
 
 
-def container_json(v, path: str) -> Column:
-    """``JSON_QUERY``: the object or array at ``path`` as compact JSON text; NULL for scalars."""
-    v = col_of(v)
-    return F.when(is_container(v, path), F.to_json(_vget(v, path)))
-
-
 def array_at(v, path: str) -> Column:
     """The array at ``path`` as ``array<variant>``; NULL when not an array."""
     return _vget(col_of(v), path, "array<variant>")
@@ -79,12 +93,3 @@ def object_text_map(v, path: str) -> Column:
             F.try_variant_get(x, "$", "string"),
         ),
     )
-
-
-def raw_number_text(text, json_path: str) -> Column:
-    """Text of a value as written in the document, for numbers like ``1.0``.
-
-    The variant type normalises numbers (``1.0`` becomes ``1``); the
-    Jackson-based ``get_json_object`` keeps the decimal point.
-    """
-    return F.get_json_object(col_of(text), json_path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.json_doc import array_at, parse_strict_object, raw_number_text, scalar_text
+from tablewright.functions.json_doc import array_at, scalar_text, with_document
 from tablewright.functions.tsql import iso8601_to_utc_second
 from tablewright.sources.sinks import manifest, write_table
 from tablewright.sources.tables import load, new_run_dir
@@ -23,7 +23,7 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parsed_docs(docs: DataFrame) -> DataFrame:
     """Rows whose body is one JSON object, with ``__doc`` the parsed variant."""
-    return docs.withColumn("__doc", parse_strict_object("body")).where(F.col("__doc").isNotNull())
+    return with_document(docs, "body").where(F.col("__doc").isNotNull())
 
 
 def _element_text(x: Column) -> Column:
@@ -77,10 +77,8 @@ def metadata(docs: DataFrame) -> DataFrame:
     parsed = parsed_docs(docs)
     d = F.col("__doc")
     stamp = scalar_text(d, "$.metadata.timestamp")
-    version_scalar = scalar_text(d, "$.metadata.version")
-    version = F.when(version_scalar.isNotNull(), raw_number_text("body", "$.metadata.version"))
     return parsed.select(
-        "doc_id", "received_at", stamp.alias("meta_timestamp"), version.alias("version"),
+        "doc_id", "received_at", stamp.alias("meta_timestamp"), scalar_text(d, "$.metadata.version").alias("version"),
         iso8601_to_utc_second(stamp).alias("event_time"),
     )
 
@@ -127,7 +125,8 @@ def user_role_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def docs_load(spark: SparkSession, docs: DataFrame, out_dir: str) -> DataFrame:
     """Validate documents, quarantine bad ones and write the four shredded tables."""
-    staged = write_table(docs.withColumn("__valid", parse_strict_object("body").isNotNull()), f"{out_dir}/documents")
+    judged = with_document(docs, "body").withColumn("__valid", F.col("__doc").isNotNull()).drop("__doc")
+    staged = write_table(judged, f"{out_dir}/documents")
     good = staged.where(F.col("__valid")).drop("__valid")
     outputs = {
         "users": users(good),

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tablewright.functions import json_doc, seeded, text, tsql
+from tablewright.functions.json_text import fragments_at, paths_of
 from tablewright.functions.xml_doc import parse_document, read_xml, xml_boolean
 
 
@@ -102,13 +103,14 @@ def test_strict_json_object(spark):
         ('{"a": 1}',), ('  {"a": 1}\n',), ('{"a": 1} junk',), ('{"a": 1}]',), ('{"a": ',), ("[1, 2]",),
         ('"text"',), ("{}{}",), (None,), ('{"a": 1}, {"b": 2}',),
     ]
-    got = one(spark, json_doc.parse_strict_object("j").isNotNull(), "j string", rows)
+    parsed = json_doc.with_document(spark.createDataFrame(rows, "j string").coalesce(1), "j", "v")
+    got = [r.ok for r in parsed.select(F.col("v").isNotNull().alias("ok")).collect()]
     assert got == [True, True, False, False, False, False, False, False, False, False]
 
 
 def test_json_scalars_and_maps(spark):
     doc = '{"s": "x\\u00e9\\"", "n": 800, "b": true, "o": {"k": 1}, "a": [1], "z": null, "specs": {"p": 2, "q": {}}}'
-    df = spark.createDataFrame([(doc,)], "j string").select(json_doc.parse_strict_object("j").alias("v"))
+    df = json_doc.with_document(spark.createDataFrame([(doc,)], "j string"), "j", "v")
     r = df.select(
         *[json_doc.scalar_text("v", f"$.{k}").alias(k) for k in ["s", "n", "b", "o", "a", "z", "missing"]],
         json_doc.object_text_map("v", "$.specs").alias("m"),
@@ -148,11 +150,34 @@ def test_xml_boolean(spark):
     assert got == [True, True, False, False, None, None]
 
 
-def test_json_query_returns_containers_only(spark):
-    df = spark.createDataFrame([('{"o": {"b": 1, "a": [2]}, "s": "x"}',)], "j string")
-    r = df.select(json_doc.parse_strict_object("j").alias("v")).select(
-        json_doc.container_json("v", "$.o").alias("o"), json_doc.container_json("v", "$.s").alias("s")).first()
-    assert r.s is None and r.o.replace(" ", "") in ('{"a":[2],"b":1}', '{"b":1,"a":[2]}')
+def test_json_numbers_keep_their_spelling_and_keys_may_repeat(spark):
+    big = '{"t": "' + 'x\\" 12 ' * 40_000 + '", "n": 7.10}'
+    cases = {
+        '{"n": 1.50}': "1.50", '{"n":13.0}': "13.0", '{"n": [1], "n": 1e3}': "1e3", '{"n" : -0 }': "-0",
+        '{"n": 01}': None, '{"n": 1.}': None, '{"n": -}': None, '{"n": 1, 2: 3}': None, '{"n": 1 2}': None,
+        '{"a": "-5 \\\\", "n": "1.0"}': "1.0", big: "7.10",
+    }
+    df = spark.createDataFrame([(d,) for d in cases], "j string")
+    got = {r.j: r.n for r in json_doc.with_document(df, "j", "v").select("j", json_doc.scalar_text("v", "$.n").alias("n")).collect()}
+    assert got == cases
+
+
+def test_json_fragments_stand_in_the_document():
+    doc = ' {"s": { "b": 1.50,  "x\\u0041": [2, 1e3]} , "users": [{"roles": [ "a" ]}, 7, {"roles": "[x]"}, {"roles": {}}]}'
+    assert fragments_at(doc, ["s"]) == ['{ "b": 1.50,  "x\\u0041": [2, 1e3]}']
+    assert fragments_at(doc, ["s", "xA"]) == ["[2, 1e3]"]
+    assert fragments_at(doc, ["s", "b"]) == fragments_at(doc, ["missing"]) == [None]
+    assert fragments_at(doc, ["users", "*", "roles"]) == ['[ "a" ]', None, None, "{}"]
+    assert fragments_at('{"users": {}}', ["users", "*", "roles"]) == []
+
+
+def test_json_paths_count_every_value():
+    found = paths_of('{"a": [1, 2.5, "3", null], "b.c": {}, "d": [[true]], "e": ' + "9" * 5000 + "}")
+    assert found == {
+        ("$.a", "array"): 1, ("$.a[*]", "number"): 2, ("$.a[*]", "string"): 1, ("$.a[*]", "null"): 1,
+        ("$.b.c", "object"): 1, ("$.d", "array"): 1, ("$.d[*]", "array"): 1, ("$.d[*][*]", "boolean"): 1,
+        ("$.e", "number"): 1,
+    }
 
 
 def test_quoted_names_reach_columns(spark):
