@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import code_points
+from tablewright.sources.sinks import write_table
+from tablewright.sources.tables import new_run_dir
 
 
 class RuleViolationError(RuntimeError):
@@ -32,19 +34,21 @@ def key_check(df: DataFrame, key: str, batch_col: str | None = None) -> DataFram
     """Key values held by more than one row, plus the NULL key if present.
 
     ``row_count`` counts rows, ``distinct_versions`` distinct rows (NULL equal
-    to NULL) and, with ``batch_col``, ``batches`` distinct batches.
+    to NULL) and, with ``batch_col``, ``batches`` distinct batches.  Repeated
+    keys are found from the key column alone and written, so that Spark knows
+    their size; whole rows are then compared for those keys only.
     """
     aggs = [F.count(F.lit(1)).alias("row_count")]
     if batch_col:
         aggs.append(F.count_distinct(batch_col).alias("batches"))
-    counts = df.groupBy(key).agg(*aggs)
-    versions = df.dropDuplicates().groupBy(key).agg(F.count(F.lit(1)).alias("distinct_versions"))
-    bad = counts.where((F.col("row_count") > 1) | F.col(key).isNull())
-    joined = bad.join(versions, bad[key].eqNullSafe(versions[key]), "left")
-    cols = [bad[key], F.col("row_count"), F.col("distinct_versions")]
-    if batch_col:
-        cols.append(F.col("batches"))
-    return joined.select(*cols)
+    counts = df.groupBy(key).agg(*aggs).where((F.col("row_count") > 1) | F.col(key).isNull())
+    bad = write_table(counts, f"{new_run_dir(df.sparkSession, 'key_check')}/repeated_keys")
+    versions = (
+        df.join(bad.select(F.col(key).alias("__key")), F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+        .dropDuplicates().groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("distinct_versions"))
+    )
+    cols = [key, "row_count", "distinct_versions"] + (["batches"] if batch_col else [])
+    return bad.join(versions, F.col(key).eqNullSafe(F.col("__key"))).select(*cols)
 
 
 def column_checks(df: DataFrame, declared_lengths: Mapping[str, int], not_null: Sequence[str] = ()) -> DataFrame:

@@ -35,6 +35,8 @@ SEED_ROWS = [
 LITERAL_FOLDERS = ["(hello world)", "[backup]", "`[backup]`", "hello world space", "test%test", "folder%20to%20workspace"]
 
 # Marker written for NULL text in delimited files, so NULL and '' stay apart.
+# Text that starts with the marker's first character gets that character once more.
+CSV_ESCAPE = "␀"
 CSV_NULL_MARKER = "␀NULL␀"
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -116,19 +118,25 @@ def long_text_column_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- round trips
 
 
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    (df.write.option("header", True).option("quoteAll", True).option("escape", '"')
+    marked = _text_columns(df, lambda c: F.when(c.startswith(CSV_ESCAPE), F.concat(F.lit(CSV_ESCAPE), c)).otherwise(c))
+    (marked.write.option("header", True).option("quoteAll", True).option("escape", '"')
      .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("lineSep", "\n").option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+    marked = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
             .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("lineSep", "\n").option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT).option("mode", "FAILFAST")
             .csv(path))
+    return _text_columns(marked, lambda c: F.when(c.startswith(CSV_ESCAPE), F.substring(c, 2, 2**31 - 1)).otherwise(c))
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:

@@ -58,43 +58,25 @@ def message_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_summary(distinct_messages(_log(spark, tables_dir)))
 
 
-def sequence_gaps(log: DataFrame) -> DataFrame:
+GAP_BLOCK = 100_000
+
+
+def sequence_gaps(log: DataFrame, block: int = GAP_BLOCK) -> DataFrame:
     """Maximal ranges of sequence numbers 1..max(seq) missing from each run.
 
-    Gap boundaries are found with anti-joins on ``(run_id, seq ± 1)``, which
-    shuffle on the pair and so spread a large run over many tasks.  Only the
-    boundaries, one pair per gap, are then ranked per run to pair each start
-    with its end.
+    Numbers are compared with the one before them inside blocks of ``block``
+    numbers, so a large run spreads over many tasks.  Each block's first
+    number is then compared with the last one of the run's block before it,
+    which takes one row per block.
     """
-    seqs = log.where(F.col("seq").isNotNull() & (F.col("seq") >= 1)).select("run_id", "seq").distinct()
-    neighbours = seqs.select("run_id", F.col("seq").alias("present"))
-    # A gap starts after a present seq whose successor is missing (the last seq has none).
-    last = seqs.groupBy("run_id").agg(F.max("seq").alias("last_seq"))
-    after = seqs.select("run_id", (F.col("seq") + 1).alias("present"), F.col("seq").alias("prev"))
-    starts = (
-        after.join(neighbours, ["run_id", "present"], "left_anti")
-        .join(last, "run_id")
-        .where(F.col("present") < F.col("last_seq"))
-        .select("run_id", F.col("present").alias("gap_start"))
-    )
-    # A run whose first present seq is above 1 starts with a gap at 1.
-    first = seqs.groupBy("run_id").agg(F.min("seq").alias("first_seq"))
-    leading = first.where(F.col("first_seq") > 1).select("run_id", F.lit(1).cast("long").alias("gap_start"))
-    starts = starts.unionByName(leading)
-    # A gap ends before a present seq whose predecessor is missing (and is not 0).
-    before = seqs.select("run_id", (F.col("seq") - 1).alias("present"))
-    ends = (
-        before.where(F.col("present") >= 1)
-        .join(neighbours, ["run_id", "present"], "left_anti")
-        .select("run_id", F.col("present").alias("gap_end"))
-    )
-    w_start = Window.partitionBy("run_id").orderBy("gap_start")
-    w_end = Window.partitionBy("run_id").orderBy("gap_end")
-    ranked_starts = starts.withColumn("__k", F.row_number().over(w_start))
-    ranked_ends = ends.withColumn("__k", F.row_number().over(w_end))
-    gaps = ranked_starts.join(ranked_ends, ["run_id", "__k"])
-    return gaps.select(
-        "run_id", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("missing")
+    seqs = log.where(F.col("seq") >= 1).select("run_id", "seq", F.floor(F.col("seq") / block).alias("__block"))
+    inside = seqs.withColumn("__before", F.lag("seq").over(Window.partitionBy("run_id", "__block").orderBy("seq")))
+    ends = seqs.groupBy("run_id", "__block").agg(F.min("seq").alias("seq"), F.max("seq").alias("__last"))
+    between = ends.withColumn("__before", F.lag("__last", 1, 0).over(Window.partitionBy("run_id").orderBy("__block")))
+    steps = inside.select("run_id", "seq", "__before").unionByName(between.select("run_id", "seq", "__before"))
+    return steps.where(F.col("seq") - F.col("__before") > 1).select(
+        "run_id", (F.col("__before") + 1).alias("gap_start"), (F.col("seq") - 1).alias("gap_end"),
+        (F.col("seq") - F.col("__before") - 1).alias("missing"),
     )
 
 

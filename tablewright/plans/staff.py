@@ -24,7 +24,8 @@ from tablewright.operators.current import current_staff
 from tablewright.operators.relational import inline_rows, lookup_join, top_n_per_group
 from tablewright.operators.xml_publish import element, empty_element, ordered_fragments, raw_row_element, text_element
 from tablewright.plans.sqlparts import CURRENT_STAFF_CTE, dept_key, truncated_mean, xml_attr, xml_elem
-from tablewright.sources.tables import load
+from tablewright.sources.sinks import write_table
+from tablewright.sources.tables import load, new_run_dir
 
 def salary_order() -> list[F.Column]:
     """Salary descending with NULLs last, ties by lower id."""
@@ -226,8 +227,15 @@ def nested_employee_element() -> F.Column:
 
 
 def nested_report(current: DataFrame) -> DataFrame:
+    """One element per employee with its department's head count.
+
+    The head counts are written first: Spark then knows their size and, while
+    they are few, sends them to the employees instead of moving every employee
+    to its department.
+    """
     dept = current.withColumn("department", ci_key("department"))
-    counts = dept.groupBy("department").agg(F.count(F.lit(1)).alias("department_count"))
+    counts = write_table(dept.groupBy("department").agg(F.count(F.lit(1)).alias("department_count")),
+                         f"{new_run_dir(current.sparkSession, 'nested_report')}/head_counts")
     rows = dept.select("department", "id", salary_level("salary").alias("level"),
                        nested_employee_element().alias("employee_xml"))
     joined = rows.join(counts, rows["department"].eqNullSafe(counts["department"]), "inner")

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.functions.text import code_points
 from tablewright.functions.tsql import exact_mean_truncated, int_div, integer_mean_truncated
@@ -150,10 +151,9 @@ def wide_number_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wide_cross_product_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the four-way self product, computed from the row count alone."""
-    r = _wide(spark, tables_dir).agg(F.count(F.lit(1)).alias("base_rows"))
-    d = F.col("base_rows").cast("decimal(38,0)")
-    return r.select("base_rows", (d * d * d * d).cast("decimal(38,0)").alias("product_rows"))
+    """Rows of the four-way self product as decimal digits, computed from the row count alone."""
+    rows = _wide(spark, tables_dir).count()
+    return spark.createDataFrame([(rows, str(rows**4))], "base_rows bigint, product_rows string")
 
 
 def wide_row_numbering(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,13 +190,16 @@ def wide_rules() -> list[Rule]:
 def check_wide_rules(spark: SparkSession, wide: DataFrame, out_path: str, fail_on_error: bool = True) -> DataFrame:
     """Write every rule violation to ``out_path``; raise afterwards on any error-level one.
 
-    Severity 10 and below is a warning and only reported.
+    Severity 10 and below is a warning and only reported.  The run's outcome,
+    'passed' or 'failed', is written beside the violations, after them.
     """
     violations = rule_violations(wide, wide_rules(), carry=["row_id", "batch_id"]).select(
         "row_id", "batch_id", F.col("code").cast("int"), F.col("severity").cast("int"), "message"
     )
     written = write_table(violations, out_path)
-    if fail_on_error and not written.where(F.col("severity") > 10).isEmpty():
+    failed = not written.where(F.col("severity") > 10).isEmpty()
+    write_table(spark.createDataFrame([("failed" if failed else "passed",)], "outcome string"), f"{out_path}_outcome")
+    if fail_on_error and failed:
         raise RuleViolationError(f"error-level rule violations written to {out_path}")
     return written
 
@@ -271,9 +274,12 @@ def column_profile_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"))
         for c in df.columns
     ]
-    values = df.select(F.inline(F.array(*items)))
+    # One more entry per column, marked as no row, so that an empty table still has its columns.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string").select(
+        "column_name", F.lit(None).cast("long").alias("h"), F.lit(False).alias("is_row"))
+    values = df.select(F.inline(F.array(*items))).withColumn("is_row", F.lit(True)).unionByName(names)
     return values.groupBy("column_name").agg(
-        F.count_if(F.col("h").isNull()).alias("null_count"),
+        F.count_if(F.col("h").isNull() & F.col("is_row")).alias("null_count"),
         F.approx_count_distinct("h", rsd).alias("approx_distinct"),
     )
 
@@ -307,8 +313,15 @@ def wide_full_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def declare_external_table(spark: SparkSession, name: str, schema_ddl: str, location: str) -> DataFrame:
     """Declare a catalog table with an explicit schema over existing Parquet files.
 
-    No data is copied; dropping the declaration leaves the files in place.
+    No data is copied; dropping the declaration leaves the files in place.  A
+    declared column that the files lack reads as NULL; a declared type other
+    than the files' own is an error, since the reader would cast silently.
     """
+    stored = {f.name.lower(): f.dataType for f in spark.read.parquet(location).schema}
+    for field in StructType.fromDDL(schema_ddl):
+        found = stored.get(field.name.lower(), field.dataType)
+        if found != field.dataType:
+            raise TypeError(f"{field.name} is declared {field.dataType.simpleString()} but stored as {found.simpleString()}")
     spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING parquet LOCATION '{location}'")
     return spark.table(name)
 
@@ -322,7 +335,10 @@ def wide_external_table_declare(spark: SparkSession, tables_dir: str) -> DataFra
     import uuid
 
     name = f"wide_rows_external_{uuid.uuid4().hex[:12]}"
-    return declare_external_table(spark, name, WIDE_SCHEMA, table_path(tables_dir, "wide_rows"))
+    rows = declare_external_table(spark, name, WIDE_SCHEMA, table_path(tables_dir, "wide_rows"))
+    # The rows keep pointing at the files, so the declaration need not outlive this call.
+    drop_declaration(spark, name)
+    return rows
 
 
 def declared_valid(df: DataFrame) -> Column:
@@ -481,7 +497,7 @@ EMPTY_RESULT_SQL = "SELECT * FROM wide_rows WHERE 1 = 0"
 NUMBER_SERIES_SQL = "SELECT range AS n FROM range(1, (SELECT count(*) + 1 FROM wide_rows))"
 
 CROSS_PRODUCT_COUNT_SQL = """
-SELECT count(*) AS base_rows, CAST(CAST(count(*) AS HUGEINT) ** 4 AS DECIMAL(38,0)) AS product_rows FROM wide_rows
+SELECT count(*) AS base_rows, CAST(count(*)::HUGEINT * count(*) * count(*) * count(*) AS VARCHAR) AS product_rows FROM wide_rows
 """
 
 ROW_NUMBERING_SQL = f"SELECT row_number() OVER (ORDER BY {_FULL_ORDER_SQL}) AS row_number, * FROM wide_rows"

@@ -26,3 +26,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (a stage)."""
     fs, hpath = _fs_and_path(spark, path)
     fs.delete(hpath, True)
+
+
+def sub_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(hpath) or []]
+
+
+def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
+    """Make a finished hidden folder visible under its final name, in one step."""
+    fs, hpath = _fs_and_path(spark, staged)
+    if not fs.rename(hpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"{staged} could not be published as {target}")

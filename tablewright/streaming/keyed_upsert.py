@@ -1,64 +1,29 @@
 """A keyed table kept current from a stream of arriving rows.
 
-Per key the query keeps, in the streaming state store, only aggregate
-buffers: the latest version's row and two fingerprints that reveal whether
-all rows at that version are equal.  State therefore grows with the number
-of keys, not rows, and exact repeats need no deduplication state.  After
-every micro-batch the complete result is split into the kept table (keys
-whose latest version is a single distinct row) and the conflict quarantine;
-both snapshots are rewritten, which is idempotent under replay.  Rows with a
-NULL key go to their own quarantine through an append-only file sink, which
-is exactly-once through its own commit log.
+The table holds, per key, the distinct rows of its latest version: one row, or several when deliveries conflict.
+A micro-batch joins the stored rows of the buckets it touches and goes through the same version selection as a
+batch load.  No streaming state is kept, and work per micro-batch follows the touched buckets, not the table.
+Rows with a NULL key go to their own quarantine through an append-only file sink, which is exactly-once through
+its own commit log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.functions.tsql import micros_since_epoch
-from tablewright.sources.files import exists
-
-
-def row_fingerprint(columns: Sequence[str]) -> Column:
-    """A 96-bit, NULL-aware fingerprint of a row: (xxhash64, murmur3) over (is-NULL flag, value) pairs."""
-    parts: list[Column] = []
-    for c in columns:
-        parts += [F.col(c).isNull(), F.col(c)]
-    return F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
-
-
-def latest_per_key(rows: DataFrame, key: str, time_col: str) -> DataFrame:
-    """Per key: the latest row and whether every row at the latest time is equal.
-
-    ``max(struct(time, fp))`` and ``max(struct(time, bitwise_not(fp)))`` pick the largest
-    and smallest fingerprint among the rows at the latest time; they agree
-    exactly when those rows are all equal.  Works in batch and streaming.
-    """
-    columns = [c for c in rows.columns]
-    fp = row_fingerprint(columns)
-    t = micros_since_epoch(time_col)
-    inverted = F.struct(F.bitwise_not(fp["h1"]).alias("h1"), F.bitwise_not(fp["h2"]).alias("h2"))
-    agg = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.max(F.struct(t.alias("t"), fp.alias("fp"))).alias("__hi"),
-        F.max(F.struct(t.alias("t"), inverted.alias("fp"))).alias("__lo"),
-        F.max_by(F.struct(*[F.col(c) for c in columns if c != key]), F.struct(t, fp)).alias("__row"),
-    )
-    single = (F.col("__hi.fp.h1") == F.bitwise_not(F.col("__lo.fp.h1"))) & (
-        F.col("__hi.fp.h2") == F.bitwise_not(F.col("__lo.fp.h2")))
-    return agg.select(key, single.alias("single"), "__row")
+from tablewright.operators.current import latest_versions
+from tablewright.streaming.buckets import BUCKETS, publish_buckets, read_buckets, touched_buckets
 
 
 def start_keyed_upsert(spark: SparkSession, source: str, schema: str, key: str, time_col: str,
                        out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                       file_glob: str | None = None) -> list[StreamingQuery]:
+                       file_glob: str | None = None, buckets: int = BUCKETS) -> list[StreamingQuery]:
     """Start the keyed-table query and the NULL-key quarantine query (available-now triggers).
 
-    ``source`` is a folder of Parquet files; ``file_glob`` limits it to
-    matching file names.
+    ``source`` is a folder of Parquet files; ``file_glob`` limits it to matching file names.  ``buckets`` must
+    stay the same for the life of the table.
     """
     reader = spark.readStream.schema(schema)
     if file_glob:
@@ -66,20 +31,19 @@ def start_keyed_upsert(spark: SparkSession, source: str, schema: str, key: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)
-    columns = rows.columns
 
-    def write_snapshot(batch: DataFrame, epoch_id: int) -> None:
-        flat = batch.select(
-            "single", *[F.col(key) if c == key else F.col("__row").getField(c).alias(c) for c in columns]
-        )
-        flat.where(F.col("single")).drop("single").write.mode("overwrite").parquet(f"{out_dir}/table")
-        flat.where(~F.col("single")).drop("single").withColumn("reason", F.lit("conflict")).write.mode(
-            "overwrite").parquet(f"{out_dir}/quarantine_conflicts")
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        def content() -> DataFrame:
+            stored = read_buckets(batch.sparkSession, f"{out_dir}/table", schema, touched_buckets(batch, [key], buckets))
+            split = latest_versions(stored.unionByName(batch), key, time_col)
+            return split.kept.withColumn("conflict", F.lit(False)).unionByName(
+                split.conflicts.withColumn("conflict", F.lit(True)))
+
+        publish_buckets(f"{out_dir}/table", epoch_id, [key], buckets, content, batch.sparkSession)
 
     table_query = (
-        latest_per_key(rows, key, time_col).writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{checkpoint}/table").foreachBatch(write_snapshot)
-        .trigger(availableNow=True).start()
+        rows.where(F.col(key).isNotNull()).writeStream.option("checkpointLocation", f"{checkpoint}/table")
+        .foreachBatch(update).trigger(availableNow=True).start()
     )
     null_query = (
         rows.where(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
@@ -92,10 +56,10 @@ def start_keyed_upsert(spark: SparkSession, source: str, schema: str, key: str,
 
 def run_keyed_upsert(spark: SparkSession, source: str, schema: str, key: str, time_col: str, out_dir: str,
                      checkpoint: str, max_files_per_trigger: int | None = None,
-                     file_glob: str | None = None) -> DataFrame:
+                     file_glob: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Process everything available, stop, and return the kept keyed table."""
     queries = start_keyed_upsert(spark, source, schema, key, time_col, out_dir, checkpoint, max_files_per_trigger,
-                                 file_glob)
+                                 file_glob, buckets)
     for query in queries:
         query.awaitTermination()
         if query.exception() is not None:
@@ -103,7 +67,7 @@ def run_keyed_upsert(spark: SparkSession, source: str, schema: str, key: str, ti
     return read_table(spark, f"{out_dir}/table", schema)
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def read_table(spark: SparkSession, table: str, schema: str, conflicts: bool = False) -> DataFrame:
+    """The kept rows, one per key, or the rows of keys whose latest version is in conflict."""
+    rows = read_buckets(spark, table, f"{schema}, conflict boolean")
+    return rows.where(F.col("conflict") == conflicts).drop("conflict")

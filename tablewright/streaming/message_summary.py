@@ -1,17 +1,9 @@
 """Run summaries maintained from a stream of script messages.
 
-Messages arrive as Parquet files in any order, possibly more than once.  The
-query drops redelivered ``(run_id, seq)`` pairs with streaming
-deduplication, aggregates per run in the state store, and after every
-micro-batch replaces the summary snapshot with the complete result.  The
-checkpoint holds the source offsets and the state, so a stopped query that is
-started again with the same checkpoint neither loses nor re-counts a message;
-rewriting a complete snapshot is idempotent, so a replayed micro-batch is
-harmless.
-
-Deduplication state grows with the number of distinct messages; on a cluster
-set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider
-so that state lives on local disk rather than in executor memory.
+Messages arrive as Parquet files in any order, possibly more than once.  Each micro-batch adds its messages to a
+stored table that holds every ``(run_id, seq)`` once, in buckets of runs, and then summarises the runs of the
+touched buckets anew.  Both tables are published by version, so a stopped query that is started again with the
+same checkpoint neither loses nor re-counts a message, and no streaming state is kept.
 """
 
 from __future__ import annotations
@@ -20,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.plans.messages import SUMMARY_COLUMNS, run_summary
-from tablewright.sources.files import exists
+from tablewright.streaming.buckets import BUCKETS, publish_buckets, read_buckets, touched_buckets
 
 MESSAGE_SCHEMA = "run_id bigint, seq bigint, logged_at timestamp_ntz, severity int, code int, message string"
 SUMMARY_SCHEMA = (
@@ -29,43 +21,40 @@ SUMMARY_SCHEMA = (
 )
 
 
-def summary_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                   file_glob: str | None = None) -> DataFrame:
-    """The streaming run summary over the Parquet files in folder ``source``.
+def start_summary(spark: SparkSession, source: str, checkpoint: str, summary_path: str,
+                  max_files_per_trigger: int | None = None, available_now: bool = True,
+                  file_glob: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+    """Start the summary query over the Parquet files in folder ``source``.
 
-    ``file_glob`` limits the stream to matching file names, so a landing
-    folder shared by several tables can feed it.
+    ``file_glob`` limits the stream to matching file names, so a landing folder shared by several tables can feed
+    it.  The summary is kept in ``<summary_path>/runs``, the messages in ``<summary_path>/messages``.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    messages = reader.parquet(source).select(*SUMMARY_COLUMNS).dropDuplicates(["run_id", "seq"])
-    return run_summary(messages)
+    arriving = reader.parquet(source).select(*SUMMARY_COLUMNS)
 
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        touched = touched_buckets(batch, ["run_id"], buckets)
 
-def start_summary(spark: SparkSession, source: str, checkpoint: str, summary_path: str,
-                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                  file_glob: str | None = None) -> StreamingQuery:
-    """Start the summary query; each micro-batch rewrites the summary snapshot."""
-
-    def write_snapshot(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(summary_path)
-
-    writer = (
-        summary_stream(spark, source, max_files_per_trigger, file_glob)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_snapshot)
-    )
+        def stored() -> DataFrame:
+            return read_buckets(session, f"{summary_path}/messages", batch.schema, touched)
+
+        publish_buckets(f"{summary_path}/messages", epoch_id, ["run_id"], buckets,
+                        lambda: stored().unionByName(batch).dropDuplicates(["run_id", "seq"]), session)
+        publish_buckets(f"{summary_path}/runs", epoch_id, ["run_id"], buckets, lambda: run_summary(stored()), session)
+
+    writer = arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, summary_path: str,
                         max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
-    """Process everything available, stop, and return the summary snapshot."""
+    """Process everything available, stop, and return the summary."""
     query = start_summary(spark, source, checkpoint, summary_path, max_files_per_trigger, file_glob=file_glob)
     query.awaitTermination()
     if query.exception() is not None:
@@ -74,6 +63,5 @@ def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, summa
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    if not exists(spark, summary_path):
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
+    """One row per run, from the last published state."""
+    return read_buckets(spark, f"{summary_path}/runs", SUMMARY_SCHEMA)

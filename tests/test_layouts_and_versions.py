@@ -9,6 +9,7 @@ from tablewright.operators.current import latest_versions
 from tablewright.plans import messages, streams, wide
 from tablewright.sources import catalog
 from tablewright.sources.tables import load
+from tablewright.streaming.buckets import publish_buckets, read_buckets, touched_buckets
 
 
 def test_streams_read_tables_of_several_files(spark, small_dir, scratch):
@@ -45,3 +46,21 @@ def test_managed_tables_are_never_replaced(spark, small_dir):
     with pytest.raises(ValueError):
         catalog.register_workspace(spark, "kept_tables", small_dir, ["staff"])
     assert spark.table("kept_tables.staff").count() == 3
+
+
+def test_a_stop_before_publishing_leaves_the_last_version(spark, scratch):
+    rows = spark.createDataFrame([(i, i) for i in range(50)], "k long, v long")
+    publish_buckets(f"{scratch}/t", 0, ["k"], 4, lambda: rows, spark)
+    # A later version that was written but never published.
+    rows.limit(1).withColumn("__bucket", F.lit(0)).write.partitionBy("__bucket").parquet(f"{scratch}/t/_staged-x")
+    assert read_buckets(spark, f"{scratch}/t", rows.schema).count() == 50
+    one = rows.where("k = 7").withColumn("v", F.lit(-1).cast("long"))
+    only = touched_buckets(one, ["k"], 4)
+
+    def changed():
+        return read_buckets(spark, f"{scratch}/t", rows.schema, only).where("k <> 7").unionByName(one)
+
+    for _ in range(2):   # the second run repeats a published version
+        publish_buckets(f"{scratch}/t", 1, ["k"], 4, changed, spark)
+    got = {r.k: r.v for r in read_buckets(spark, f"{scratch}/t", rows.schema).collect()}
+    assert got == {i: -1 if i == 7 else i for i in range(50)}

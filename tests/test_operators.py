@@ -173,8 +173,8 @@ def test_forms_disagreement_fields(spark):
 def test_text_round_trip_keeps_every_character(spark, scratch):
     # Made-up awkward values for the test.
     awkward = ["", None, " lead and trail ", "a\r\nb\nc\td", "non-ASCII: 日本語 ✓ café", "x" * 70000, '"quoted", comma',
-               "␀NULL", "\\back\\slash"]
-    rows = [(i, label, textv, t(i)) for i, (label, textv) in enumerate(itertools.product(["", None, "L"], awkward))]
+               "␀NULL", "␀NULL␀", "␀", "\\back\\slash"]
+    rows = [(i, label, textv, t(i)) for i, (label, textv) in enumerate(itertools.product(["", None, "␀NULL␀"], awkward))]
     rows += rows[:3]
     df = spark.createDataFrame(rows, long_texts.LONG_TEXT_SCHEMA)
     result = {r.format: (r.rows_written, r.rows_matching) for r in long_texts.roundtrip(spark, df, scratch).collect()}
