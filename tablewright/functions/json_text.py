@@ -20,21 +20,24 @@ from pyspark.sql import functions as F
 from tablewright.functions.tsql import col_of
 
 _SKIP = re.compile(r"[\s,:]*")
-# Numbers are only recognised, never converted, so their length does not matter.
-_DECODER = JSONDecoder(parse_int=lambda _: 0, parse_float=lambda _: 0)
+
+
+def _decoder() -> JSONDecoder:
+    """Numbers are only recognised, never converted, so their length does not matter."""
+    return JSONDecoder(parse_int=lambda _: 0, parse_float=lambda _: 0)
 
 
 def _parts(text: str) -> list[tuple[str | None, str]]:
     """Members of an object as (key, text) or elements of an array as (None, text)."""
     at = _SKIP.match(text).end()
-    keyed = text[at] == "{"
+    keyed, decoder = text[at] == "{", _decoder()
     at, parts = _SKIP.match(text, at + 1).end(), []
     while text[at] not in "]}":
         key = None
         if keyed:
             key, at = scanstring(text, at + 1)
             at = _SKIP.match(text, at).end()
-        end = _DECODER.raw_decode(text, at)[1]
+        end = decoder.raw_decode(text, at)[1]
         parts.append((key, text[at:end]))
         at = _SKIP.match(text, end).end()
     return parts
@@ -76,7 +79,7 @@ def _type_name(value) -> str:
 def paths_of(text: str) -> Counter:
     """How often each (path, value type) below the root occurs in one document."""
     found: Counter = Counter()
-    pending = [("$", _DECODER.decode(text))]
+    pending = [("$", _decoder().decode(text))]
     while pending:
         path, value = pending.pop()
         if isinstance(value, dict):

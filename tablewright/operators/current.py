@@ -71,7 +71,9 @@ def version_order(time_col: str, tiebreak_col: str | None = None) -> Column:
     micros = F.coalesce(micros_since_epoch(time_col), F.lit(-(10**17))).cast("decimal(38,0)")
     if tiebreak_col is None:
         return micros
-    shifted = F.col(tiebreak_col).cast("decimal(38,0)") + F.lit("9223372036854775808").cast("decimal(38,0)")
+    # Likewise for a row without a tiebreak: the others start at 1.
+    shifted = F.coalesce(
+        F.col(tiebreak_col).cast("decimal(38,0)") + F.lit("9223372036854775809").cast("decimal(38,0)"), F.lit(0))
     return (micros * F.lit(str(10**20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
 
 

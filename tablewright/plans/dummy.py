@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tablewright.operators import generate
 from tablewright.operators.checks import key_check
 from tablewright.operators.relational import union_by_position
-from tablewright.sources.sinks import insert_select
-from tablewright.sources.tables import load
+from tablewright.sources.sinks import ensure_table, insert_select, read_loads, write_table
+from tablewright.sources.tables import load, new_run_dir
 
 TOP_UP_TARGET = 1_000_000
 CROSS_TOP_ROWS = 1000
@@ -43,25 +43,46 @@ def dummy_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_check(df, "id").where(F.col("id").isNotNull())
 
 
+DUMMY_SCHEMA = "id bigint, name string, created_date timestamp_ntz"
+
+
 def top_up(spark: SparkSession, table: str, target: int) -> DataFrame:
     """Append ``target - count`` generated rows to the Parquet table at ``table``.
 
-    Keys continue from the current maximum and times restart at the base
-    time.  The append is a single Spark write: its files appear only when the
-    job commits, so a stopped run leaves the table as it was.  Count and
-    maximum are read again on every run, so a rerun after success appends
-    nothing and a rerun after a stop cannot reuse an id.  Returns the rows
-    appended by this run.
+    An absent table is created first.  Keys continue from the current maximum
+    and times restart at the base time.  The rows appear in one step, so a
+    stopped run leaves the table as it was.  Count and maximum are read again
+    on every run, so a rerun after success appends nothing and a rerun after a
+    stop cannot reuse an id.  Returns the rows appended by this run.
     """
-    stats = high_water_mark(spark.read.parquet(table)).first()
+    ensure_table(spark, table, DUMMY_SCHEMA)
+    stats = high_water_mark(read_loads(spark, table)).first()
     missing = target - stats["row_count"]
     if missing <= 0:
-        return spark.createDataFrame([], "id bigint, name string, created_date timestamp_ntz")
-    rows = generate.timestamped(spark, missing, start=stats["max_id"])
-    insert_select(rows, table)
-    return spark.read.parquet(table).where(F.col("id") > F.lit(stats["max_id"]))
+        return spark.createDataFrame([], DUMMY_SCHEMA)
+    insert_select(generate.timestamped(spark, missing, start=stats["max_id"]), table)
+    return read_loads(spark, table).where(F.col("id") > F.lit(stats["max_id"]))
+
+
+# Columns of the five scans written from the topped-up table.
+SCANS = [["id", "name", "created_date"]] * 3 + [["id", "created_date"], ["id", "name", "created_date"]]
 
 
+def repeated_scans(spark: SparkSession, rows: DataFrame, out_dir: str, target: int) -> DataFrame:
+    """Write the topped-up table once, then each scan from it; one row per scan written."""
+    rows.write.parquet(f"{out_dir}/table")
+    top_up(spark, f"{out_dir}/table", target)
+    table = read_loads(spark, f"{out_dir}/table")
+    written = []
+    for scan, columns in enumerate(SCANS, start=1):
+        stats = high_water_mark(write_table(table.select(*columns), f"{out_dir}/scan_{scan}")).first()
+        written.append((scan, ",".join(columns), stats["row_count"], stats["max_id"]))
+    return spark.createDataFrame(written, "scan int, column_names string, row_count bigint, max_id bigint")
+
+
+def dummy_repeated_scans(spark: SparkSession, tables_dir: str, target: int = TOP_UP_TARGET) -> DataFrame:
+    """Compute the topped-up dummy table once and write five full scans of it."""
+    return repeated_scans(spark, _dummy(spark, tables_dir), new_run_dir(spark, "dummy_repeated_scans"), target)
 
 
 def dummy_gen_timestamped(spark: SparkSession, tables_dir: str, start: int = 0) -> DataFrame:
@@ -151,3 +172,10 @@ WHERE p < n * n * n
 UNION_ALL_NAMES_SQL = """
 SELECT 'dummy_rows' AS source, id, name FROM dummy_rows UNION ALL SELECT 'staff', id, name FROM staff
 """
+
+REPEATED_SCANS_SQL = f"""
+WITH s AS (SELECT count(*) AS c, coalesce(max(id), 0) AS h FROM dummy_rows)
+SELECT CAST(n AS INTEGER) AS scan, CASE WHEN n = 4 THEN 'id,created_date' ELSE 'id,name,created_date' END AS column_names,
+       greatest(c, {TOP_UP_TARGET}) AS row_count, h + greatest({TOP_UP_TARGET} - c, 0) AS max_id
+FROM s, range(1, 6) AS t(n)
+"""

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import code_points, is_blank
 from tablewright.functions.tsql import replicate, round_to_second
+from tablewright.operators.numbering import number_rows
 from tablewright.sources.files import exists
-from tablewright.sources.sinks import write_table
+from tablewright.sources.sinks import ensure_table, insert_select, read_loads, write_table
 from tablewright.sources.tables import load, new_run_dir
 
 LONG_TEXT_SCHEMA = "id bigint, label string, long_text string, created_date timestamp_ntz"
@@ -26,9 +27,9 @@ TEXT_CAST_LENGTH = 8000
 
 # Seed rows of an empty long-text table: (label, phrase, repeat count).
 SEED_ROWS = [
-    ("short", "Short sample. ", 25),
-    ("medium", "Medium length sample text for result-grid wrapping. ", 250),
-    ("large", "Large long-varchar sample text for stress testing display and export. ", 1000),
+    ("short", "A few words. ", 25),
+    ("medium", "Enough words to fill several lines of a cell. ", 250),
+    ("large", "Many words that show whether long values survive being stored and read. ", 1000),
 ]
 
 # Folder names that must be taken literally by writers and readers.
@@ -76,6 +77,25 @@ def ensure_seeded(spark: SparkSession, table: str, now: dt.datetime | None = Non
 
 
 
+def archive_documents(spark: SparkSession, docs: DataFrame, table: str, out_dir: str, now: dt.datetime) -> DataFrame:
+    """Append user documents to the long-text table and return the inserted rows.
+
+    Ids continue the table's own without gaps in order of arrival, and every row is stamped with ``now``, the
+    run's UTC time, in whole seconds.  Documents without a body go to ``<out_dir>/quarantine``.  The rows appear in
+    one step, so a stopped run leaves the table as it was.
+    """
+    ensure_table(spark, table, LONG_TEXT_SCHEMA)
+    write_table(docs.where(F.col("body").isNull()), f"{out_dir}/quarantine")
+    last_id = read_loads(spark, table).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    rows = number_rows(docs.where(F.col("body").isNotNull()), [F.col("received_at").asc(), F.col("doc_id").asc()],
+                       out="id", start=last_id + 1)
+    insert_select(rows.select(
+        "id", F.concat(F.lit("Document "), F.col("doc_id").cast("string")).alias("label"), F.col("body").alias("long_text"),
+        F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("created_date"),
+    ), table)
+    return read_loads(spark, table).where(F.col("id") > last_id)
+
+
 # ---------------------------------------------------------------- casts and checks
 
 

@@ -113,6 +113,31 @@ def message_sparse_label_nulls(spark: SparkSession, tables_dir: str) -> DataFram
     return sparse_label_nulls(message_gen_sparse_labels(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- recurring patterns
+
+_GUID = "[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}"
+
+
+def patterns(log: DataFrame) -> DataFrame:
+    """Messages grouped by their text with GUIDs and numbers replaced by placeholders.
+
+    Messages are first grouped per pattern and run, so that a pattern printed
+    by every run is counted in parallel.
+    """
+    text = F.regexp_replace(F.regexp_replace("message", _GUID, "<guid>"), "[0-9]+", "<n>")
+    per_run = log.dropDuplicates(["run_id", "seq"]).groupBy(text.alias("pattern"), "run_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.max("severity").alias("max_severity"),
+        F.min("logged_at").alias("first_logged_at"), F.max("logged_at").alias("last_logged_at"))
+    return per_run.groupBy("pattern").agg(
+        F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("runs"), F.max("max_severity").alias("max_severity"),
+        F.min("first_logged_at").alias("first_logged_at"), F.max("last_logged_at").alias("last_logged_at"))
+
+
+def message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recurring message patterns of all script runs."""
+    return patterns(_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- waits between messages
 
 # A pause longer than this between consecutive messages counts as a wait.
@@ -191,3 +216,11 @@ SELECT run_id, count(*) AS intervals, CAST(max(w) AS DECIMAL(18,6)) AS longest_w
        count(*) FILTER (WHERE w > 5) AS waits_over_threshold
 FROM p GROUP BY run_id
 """
+
+MESSAGE_PATTERNS_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (run_id, seq) * FROM message_log)
+SELECT regexp_replace(regexp_replace(message, '{_GUID}', '<guid>', 'g'), '[0-9]+', '<n>', 'g') AS pattern,
+       count(*) AS messages, count(DISTINCT run_id) AS runs, max(severity) AS max_severity,
+       min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
+FROM m GROUP BY 1
+"""

@@ -145,6 +145,33 @@ def user_docs_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs_load(spark, _docs(spark, tables_dir), out)
 
 
+# ---------------------------------------------------------------- directory
+
+def directory(docs: DataFrame) -> DataFrame:
+    """Each user's latest known state over all documents, late ones included.
+
+    The document with the latest event time wins, then the one received last,
+    then the higher doc_id and position.  The best mention is found per user
+    and document first, which also makes repeated documents count once and
+    spreads a user that most documents mention.
+    """
+    times = metadata(docs).select("doc_id", "event_time", "received_at").dropDuplicates(["doc_id"])
+    fields = ["user_name", "email", "is_active", "roles"]
+    mentions = users(docs).where(F.col("user_id").isNotNull())
+    per_doc = mentions.groupBy("user_id", "doc_id").agg(F.max(F.struct("position", *fields)).alias("m")).join(times, "doc_id")
+    latest = F.max(F.struct("event_time", "received_at", "doc_id", "m"))
+    merged = per_doc.groupBy("user_id").agg(latest.alias("k"), F.count(F.lit(1)).alias("documents"))
+    return merged.select("user_id", *[F.col(f"k.m.{f}") for f in fields], "k.event_time", "k.doc_id", "documents")
+
+
+def user_directory_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the user directory, keyed by user, and a quarantine of unreadable documents."""
+    out = new_run_dir(spark, "user_directory_load")
+    docs = with_document(_docs(spark, tables_dir), "body")
+    write_table(docs.where(F.col("__doc").isNull()).drop("__doc"), f"{out}/quarantine")
+    return write_table(directory(_docs(spark, tables_dir)), f"{out}/directory")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _DOCS_CTE = """WITH p0 AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS j0 FROM user_docs),
@@ -191,3 +218,12 @@ SELECT doc_id, received_at, {_s('j', '$.metadata.timestamp')} AS meta_timestamp,
                   AS TIMESTAMPTZ) AT TIME ZONE 'UTC') + INTERVAL 500 MILLISECOND) AS event_time
 FROM p
 """
+
+DIRECTORY_SQL = f"""
+WITH us AS ({USERS_SQL}), meta AS (SELECT DISTINCT ON (doc_id) * FROM ({METADATA_SQL})),
+m AS (SELECT * FROM us JOIN meta USING (doc_id) WHERE user_id IS NOT NULL)
+SELECT user_id, user_name, email, is_active, roles, event_time, doc_id,
+       (SELECT count(DISTINCT x.doc_id) FROM m x WHERE x.user_id = m.user_id) AS documents
+FROM m QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC NULLS LAST, received_at DESC, doc_id DESC,
+                                  position DESC) = 1
+"""

@@ -1,12 +1,16 @@
 """Tables of several part files, rows without load times and documents at the edge of validity."""
 
+import json
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.functions.json_text import paths_of
 from tablewright.functions.tsql import iso8601_to_utc_second
 from tablewright.functions.xml_doc import parse_document
 from tablewright.operators.current import latest_versions
-from tablewright.plans import messages, streams, wide
+from tablewright.plans import documents, messages, streams, wide
 from tablewright.sources import catalog
 from tablewright.sources.tables import load
 from tablewright.streaming.buckets import publish_buckets, read_buckets, touched_buckets
@@ -64,3 +68,21 @@ def test_a_stop_before_publishing_leaves_the_last_version(spark, scratch):
         publish_buckets(f"{scratch}/t", 1, ["k"], 4, changed, spark)
     got = {r.k: r.v for r in read_buckets(spark, f"{scratch}/t", rows.schema).collect()}
     assert got == {i: -1 if i == 7 else i for i in range(50)}
+
+
+def test_document_jobs_agree_with_reading_each_document(spark, odd_dir):
+    profile = Counter()
+    texts = {}
+    for table, key, text in (("product_docs", "product_id", "json_data"), ("user_docs", "doc_id", "body")):
+        for row in load(spark, odd_dir, table).select(key, text).collect():
+            try:
+                if isinstance(json.loads(row[1] or ""), dict):
+                    texts.setdefault((table, row[0]), set()).add(row[1])
+                    profile.update((table, *found) for found in paths_of(row[1]).elements())
+            except ValueError:
+                pass
+    got = documents.document_path_profile(spark, odd_dir).collect()
+    assert {(r.table_name, r.path, r.value_type): r.value_count for r in got} == profile
+    fragments = documents.document_fragments(spark, odd_dir).where("fragment IS NOT NULL").collect()
+    assert {r.path for r in fragments} == {"$.specs", "$.users[*].roles"}
+    assert all(any(r.fragment in text for text in texts[r.table_name, r.document_id]) for r in fragments)

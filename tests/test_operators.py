@@ -10,6 +10,7 @@ import itertools
 import os
 import xml.etree.ElementTree as ET
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -19,6 +20,7 @@ from tablewright.operators.checks import RuleViolationError
 from tablewright.operators.current import latest_versions
 from tablewright.operators.numbering import number_rows
 from tablewright.plans import dummy, long_texts, messages, products, staff_jobs, wide
+from tablewright.sources.sinks import read_loads
 from tablewright.sources.tables import load
 from tablewright.streaming.keyed_upsert import run_keyed_upsert
 from tablewright.streaming.message_summary import run_until_caught_up
@@ -241,7 +243,7 @@ def test_top_up_rerun_appends_nothing(spark, scratch):
     added = dummy.top_up(spark, table, 10)
     assert sorted(r.id for r in added.collect()) == list(range(10, 17))
     assert dummy.top_up(spark, table, 10).count() == 0
-    ids = [r.id for r in spark.read.parquet(table).collect()]
+    ids = [r.id for r in read_loads(spark, table).collect()]
     assert len(ids) == 10 and len(set(ids)) == 9
 
 
@@ -254,6 +256,34 @@ def test_reseed_only_when_short(spark, scratch):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
 
 
+def test_absent_tables_are_created_and_seeded(spark, scratch):
+    assert dummy.top_up(spark, f"{scratch}/dummy", 10).count() == 10
+    assert staff_jobs.reseed_if_short(spark, f"{scratch}/staff", 5, 5).count() == 5
+    counts = {r.output: r.row_count for r in staff_jobs.xml_reports(spark, f"{scratch}/none", f"{scratch}/out").collect()}
+    assert counts["auto"] == counts["nested_report"] == staff_jobs.REPORT_SEED_ROWS
+
+
+def test_archived_documents_continue_the_ids(spark, scratch):
+    # Made-up documents: one without a body, one delivered twice.
+    docs = spark.createDataFrame([(7, "{b}", t(2)), (5, "", t(2)), (9, None, t(0)), (8, "{a}", t(1)), (8, "{a}", t(1))],
+                                 "doc_id long, body string, received_at timestamp_ntz")
+    spark.createDataFrame([(41, "x", "y", T0)], long_texts.LONG_TEXT_SCHEMA).write.parquet(f"{scratch}/texts")
+    got = long_texts.archive_documents(spark, docs, f"{scratch}/texts", scratch, t(3)).orderBy("id").collect()
+    want = [(42, 8, "{a}"), (43, 8, "{a}"), (44, 5, ""), (45, 7, "{b}")]
+    assert [tuple(r) for r in got] == [(i, f"Document {d}", body, t(3)) for i, d, body in want]
+    assert read_loads(spark, f"{scratch}/texts").count() == 5
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+
+
+def test_history_starts_versions_at_changes_only(spark):
+    rows = [(1, "Ann", None, "Ops", 5, 1, t(0)), (1, "ANN ", None, "ops", 5, 2, t(1)), (1, "Ann", "a@b", "Ops", 6, 3, t(2)),
+            (1, "x", None, "y", 1, 4, t(3)), (1, "z", None, "y", 1, 4, t(3))]   # the last load is in conflict
+    delivered = spark.createDataFrame([(*r[:4], Decimal(r[4]), *r[5:]) for r in rows + rows[:1]], staff_jobs.STAFF_SCHEMA)
+    got = [(r.version, r.name, r.valid_from, r.valid_to, r.changed)
+           for r in staff_jobs.change_history(delivered).orderBy("version").collect()]
+    assert got == [(1, "Ann", t(0), t(2), None), (2, "Ann", t(2), None, "email,salary")]
+
+
 def test_conform_refuses_damaged_rows_without_writing(spark, scratch):
     rows = spark.createDataFrame([(1, "n", None, "d", None, 1, T0)], staff_jobs.STAFF_SCHEMA)
     with pytest.raises(staff_jobs.ConformRefused):
@@ -304,7 +334,7 @@ def test_insert_select_aligns_by_name_and_casts(spark, scratch):
     table = f"{scratch}/t"
     spark.createDataFrame([(1, "a", None)], "id long, name string, note string").write.parquet(table)
     insert_select(spark.createDataFrame([("b", 2)], "name string, id int"), table)
-    rows = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    rows = sorted(tuple(r) for r in read_loads(spark, table).collect())
     assert rows == [(1, "a", None), (2, "b", None)]
     with pytest.raises(ValueError):
         insert_select(spark.createDataFrame([(3,)], "other int"), table)
@@ -326,6 +356,9 @@ def test_external_declaration_reads_files_and_drops_without_deleting(spark, smal
     assert declared.count() == load(spark, small_dir, "wide_rows").count()
     wide.drop_declaration(spark, name)
     assert not spark.catalog.tableExists(name)
+    for wrong in ("column8 bigint", "column3 decimal(12,3)"):
+        with pytest.raises(TypeError):
+            wide.declare_external_table(spark, name, wrong, table_path(small_dir, "wide_rows"))
     assert os.path.exists(table_path(small_dir, "wide_rows"))
 
 
