@@ -173,12 +173,14 @@ def verdict(rules: list[list[Condition]]) -> Column:
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "quality") -> DataFrame:
+                    label_col: str = "quality", taught_rows: int = 200_000) -> DataFrame:
     """Statistics of every document and whether the learned rules keep it.
 
     ``labels`` holds ``id_col`` and ``label_col`` (0 for bad); ids with differing labels or none teach
     nothing.  ``base_failed`` marks texts under 50 words or with more than half of their words in repeated
-    windows; they are not kept and do not teach.  Returns one row per input row.
+    windows; they are not kept and do not teach.  The rules are fitted on at most about ``taught_rows``
+    labelled documents, chosen by a hash of the id, so fitting needs the same memory at any table size;
+    every document is judged.  Returns one row per input row.
     """
     run = new_run_dir(docs.sparkSession, "quality")
     text_statistics(docs, id_col, text_col).write.parquet(f"{run}/statistics")
@@ -187,5 +189,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     known = labels.groupBy(id_col).agg(F.min(label_col).alias("__low"), F.max(label_col).alias("__high")).where(
         "__low = __high").select(id_col, (F.col("__low") == 0).alias("bad"))
     found.where(~F.col("base_failed")).join(known, id_col).write.parquet(f"{run}/labelled")
-    rules = learn_rules(docs.sparkSession.read.parquet(f"{run}/labelled").drop(id_col, "base_failed"))
+    labelled = docs.sparkSession.read.parquet(f"{run}/labelled")
+    share = taught_rows / max(labelled.count(), taught_rows)
+    taught = labelled.where(F.shiftrightunsigned(F.xxhash64(id_col), 1) / float(2**63) <= share)
+    rules = learn_rules(taught.drop(id_col, "base_failed"))
     return found.withColumn("kept", ~F.col("base_failed") & verdict(rules))

@@ -220,7 +220,9 @@ def test_quality_rules_are_learned(spark):
     judged = {r.doc_id: r.kept for r in quality.judge_documents(docs, labels).collect()}
     assert judged == {i: i < 100 for i, _ in good + bad}
     none = quality.judge_documents(docs, labels.limit(0))
-    assert none.where("kept").count() == 150
+    # Without labels only the base rule speaks: document 100 repeats a single word.
+    assert [r.doc_id for r in none.where("not kept").collect()] == [100]
+    assert {r.doc_id: r.kept for r in quality.judge_documents(docs, labels, taught_rows=120).collect()} == judged
 
 
 def test_page_text(spark):
