@@ -191,14 +191,14 @@ def check_wide_rules(spark: SparkSession, wide: DataFrame, out_path: str, fail_o
     """Write every rule violation to ``out_path``; raise afterwards on any error-level one.
 
     Severity 10 and below is a warning and only reported.  The run's outcome,
-    'passed' or 'failed', is written beside the violations, after them.
+    'succeeded' or 'failed', is written beside the violations, after them.
     """
     violations = rule_violations(wide, wide_rules(), carry=["row_id", "batch_id"]).select(
         "row_id", "batch_id", F.col("code").cast("int"), F.col("severity").cast("int"), "message"
     )
     written = write_table(violations, out_path)
     failed = not written.where(F.col("severity") > 10).isEmpty()
-    write_table(spark.createDataFrame([("failed" if failed else "passed",)], "outcome string"), f"{out_path}_outcome")
+    write_table(spark.createDataFrame([("failed" if failed else "succeeded",)], "outcome string"), f"{out_path}_outcome")
     if fail_on_error and failed:
         raise RuleViolationError(f"error-level rule violations written to {out_path}")
     return written

@@ -295,6 +295,15 @@ def test_rule_check_fails_after_writing(spark, scratch, odd_dir):
     with pytest.raises(RuleViolationError):
         wide.check_wide_rules(spark, load(spark, odd_dir, "wide_rows"), f"{scratch}/violations")
     assert spark.read.parquet(f"{scratch}/violations").count() > 0
+    assert spark.read.parquet(f"{scratch}/violations_outcome").first().outcome == "failed"
+
+
+def test_rule_check_passes_with_warnings_only(spark, scratch, small_dir):
+    warned = load(spark, small_dir, "wide_rows").where("row_id is not null and length(column2) <= 50").limit(3).withColumns(
+        {"column1": F.lit(-1), "column10": F.lit("short")})
+    found = wide.check_wide_rules(spark, warned, f"{scratch}/violations")
+    assert found.where("code = 50004").count() == 3
+    assert spark.read.parquet(f"{scratch}/violations_outcome").first().outcome == "succeeded"
 
 
 def test_strict_division_fails_on_zero(spark):
