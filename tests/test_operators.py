@@ -330,11 +330,11 @@ def test_plan_keeps_aggregates_on_hash_path(spark, small_dir):
     assert "SortAggregate" not in plan
 
 
-def test_numbering_plan_has_no_single_partition_exchange_of_rows(spark, small_dir):
-    df = number_rows(load(spark, small_dir, "wide_rows"), wide.full_row_order(), partitions=4)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" not in plan.lower() or "SinglePartition" not in plan.split("BroadcastExchange")[0]
-    assert pd.Series([r.row_number for r in df.collect()]).is_unique
+def test_numbering_never_gathers_the_rows(spark, small_dir):
+    out = number_rows(load(spark, small_dir, "wide_rows"), wide.full_row_order(), partitions=4)
+    held = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(held) == 4 and max(held) < sum(held) / 2
+    assert pd.Series([r.row_number for r in out.collect()]).is_unique
 
 
 def test_insert_select_aligns_by_name_and_casts(spark, scratch):
