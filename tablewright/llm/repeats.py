@@ -193,6 +193,8 @@ def _anchor_places(docs: DataFrame, length: int) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, data, offsets in text_chunks(batch.column(1), _SEGMENT):
+                if not len(data):
+                    continue
                 # A text beyond the segment size is read in overlapping segments.
                 for at in range(0, len(data), _SEGMENT if len(offsets) == 2 else len(data)):
                     part = data[at: at + _SEGMENT + length - 1] if len(offsets) == 2 else data

@@ -95,6 +95,12 @@ def test_repeated_strings_match_every_window(spark, texts, empty, monkeypatch, c
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeated_strings_take_partitions_of_empty_texts(spark):
+    rows = [(0, None), (1, ""), (2, ""), (3, None)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in found) == [(i, 0, 0) for i in range(4)]
+
+
 def test_vectors_link_as_all_cosines_do(spark, monkeypatch):
     monkeypatch.setattr(vectors, "_BLOCK_ROWS", 7)
     rng = np.random.default_rng(1)
