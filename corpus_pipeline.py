@@ -35,7 +35,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages of 50 words or more that an earlier document has; documents left without a word go."""
     found = drop_repeated_lines(docs)
-    changed = F.size("removed") > 0
+    changed = F.col("changed")
     left = found.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("doc", F.when(
         changed, F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long")),

@@ -1,95 +1,147 @@
-"""Removing runs of lines that an earlier document already has."""
+"""Removing passages that an earlier place in the corpus already has."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.textwork import computed_once, row_key, word_count
+from tablewright.llm.textwork import WORD, computed_once, row_key
 from tablewright.sources.tables import new_run_dir
 
+_SPACE = r"[\x20\x09-\x0D]"
+_PLACE = 2**31 - 1  # bits of a packed value that hold a position
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
-    """Positions of the lines in runs of at least ``min_words`` words that stand earlier in the corpus.
 
-    Returns (key, removed): ``row_key`` of the row and the sorted 0-based line numbers.
+def _windowed(df: DataFrame, name: str, width: int, combine: Callable[..., Column]) -> DataFrame:
+    """Replace the array ``name`` by ``combine`` over every ``width`` neighbours.
 
-    Lines without a word are not compared.  Each line begins a window, the shortest run of lines with
-    ``min_words`` words, so a shared run that long holds a whole window.  The smallest line hash of every
-    window, told apart by the window's other lines, is its fingerprint.  Fingerprints are joined to their
-    first place in the corpus (by id, then position), matches extend from there both ways line by line,
-    and runs that reach ``min_words`` go.  The first copy stays.
+    Windows grow up to fourfold at a time from up to four overlapping smaller ones, so ``combine`` must give
+    equal values for equal neighbours however they overlap.
+    """
+    have = 1
+    while have < width:
+        wide = min(width, 4 * have)
+        others = [*range(have, wide - have, have), wide - have]
+        windows = F.transform(
+            F.slice(name, F.lit(1), F.greatest(F.size(name) - (wide - have), F.lit(0))),
+            lambda x, i: combine(x, *[F.get(F.col(name), i + o) for o in others]))
+        df = computed_once(df, __wide=windows).drop(name).withColumnRenamed("__wide", name)
+        have = wide
+    return df
+
+
+def _with_grams(df: DataFrame, width: int) -> DataFrame:
+    """Add ``grams``, the hash of every ``width`` neighbouring words, and drop ``text``."""
+    words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), f"{_SPACE}+")
+    hashed = computed_once(df, grams=F.transform(words, lambda w: F.xxhash64(w))).drop("text")
+    return _windowed(hashed, "grams", width, F.xxhash64)
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
+    """Runs of at least ``min_words`` words that stand earlier in the corpus, wherever in a line they begin or end.
+
+    Returns (key, opens, closes): ``row_key`` of the row and, per run, its first word and the one after its last.
+
+    A word goes if a window of ``min_words`` words around it has an equal one at an earlier place (by id, then
+    position) that it does not overlap.  Each window has an anchor, its word run with the smallest hash, so
+    equal windows share their anchor, and only windows with a repeated anchor are compared.  Texts that are
+    equal as a whole are compared once; all but the first go.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "lines")
-    line = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
-    docs.select(
-        row_key(id_col, text_col).alias("key"), F.col(id_col).alias("id"),
-        F.posexplode(F.transform(line, lambda x: F.struct(F.xxhash64(x).alias("hash"), word_count(x).alias("words")))),
-    ).where("col.words > 0").select("key", "id", "pos", "col.hash", "col.words").distinct().withColumns({
-        "before": F.sum("words").over(
-            Window.partitionBy("key").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)) - F.col("words"),
-        "n": F.row_number().over(Window.partitionBy("key").orderBy("pos")),
-    }).write.parquet(f"{run}/lines")
-    lines = spark.read.parquet(f"{run}/lines")
-
-    # Words before a line rise by at least one per line, so a range of them is a run of lines.
-    window = Window.partitionBy("key").orderBy("before").rangeBetween(0, min_words - 1)
-    prints = (
-        lines.withColumns({
-            "least": F.min("hash").over(window),
-            "content": F.xxhash64(F.collect_list("hash").over(window)),
-            "span": F.sum("words").over(window),
-        })
-        .where(F.col("span") >= min_words)
-        .select("key", "id", "n", "least", "content")
-    )
-    prints.write.parquet(f"{run}/prints")
-    prints = spark.read.parquet(f"{run}/prints")
-    first = prints.groupBy("least", "content").agg(
-        F.min(F.struct("id", "key", "n")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    pairs = (
-        prints.join(first, ["least", "content"])
-        .where((F.col("key") != F.col("first.key")) | (F.col("n") != F.col("first.n")))
-        .select("key", F.col("first.key").alias("source"), (F.col("first.n") - F.col("n")).alias("shift"))
-        .distinct()
-    )
-    # Lines that agree at one shift, in unbroken runs.
-    theirs = lines.select(F.col("key").alias("source"), F.col("n").alias("there"), "hash")
-    agree = (
-        pairs.join(lines.select("key", "n", "pos", "hash", "words"), "key")
-        .withColumn("there", F.col("n") + F.col("shift"))
-        .join(theirs, ["source", "there", "hash"])
-    )
-    alignment = ["key", "source", "shift"]
-    island = F.col("n") - F.row_number().over(Window.partitionBy(*alignment).orderBy("n"))
-    runs = (
-        agree.withColumn("island", island)
-        .withColumn("total", F.sum("words").over(Window.partitionBy(*alignment, "island")))
-        .where(F.col("total") >= min_words)
+    gram = 1
+    while gram * 8 <= min_words:
+        gram *= 4
+    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
+        F.regexp_count("text", F.lit(WORD)) >= min_words)
+
+    grams = _with_grams(texts.withColumn("whole", F.xxhash64("text")), gram)
+    ranked = computed_once(grams, least=F.transform(
+        "grams", lambda g, i: g.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(i.cast("long"))))
+    ranked = _windowed(ranked, "least", min_words - gram + 1, F.least)
+    # Neighbouring windows mostly share their anchor: one entry for each run of them.
+    begins = computed_once(ranked, begins=F.filter(F.transform("least", lambda x, i: F.when(
+        (i == 0) | (x != F.get(F.col("least"), i - 1)),
+        F.struct(F.get(F.col("grams"), x.bitwiseAND(F.lit(_PLACE)).cast("int")).alias("gram"), i.alias("start")),
+    )), lambda x: x.isNotNull()))
+    begins.select("key", "id", "whole", F.transform("begins", lambda x, i: F.struct(
+        x.gram.alias("gram"), x.start.alias("start"),
+        (F.coalesce(F.get(F.col("begins"), i + 1).start, F.size("least")) - 1).alias("last"),
+    )).alias("anchors")).write.parquet(f"{run}/anchors")
+    rows = spark.read.parquet(f"{run}/anchors")
+
+    first = rows.groupBy("whole").agg(F.min(F.struct("id", "key")).alias("first")).select("whole", F.col("first.key").alias("first"))
+    rows.select("key", "whole").join(first, "whole").select("key", (F.col("key") == F.col("first")).alias("first")).distinct(
+    ).write.parquet(f"{run}/texts")
+    distinct = spark.read.parquet(f"{run}/texts")
+
+    anchors = rows.select("key", "whole", F.explode("anchors").alias("at")).select("key", "whole", "at.*")
+    place = F.xxhash64("whole", "start")
+    shared = anchors.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("gram")
+    marks = anchors.join(shared, "gram").groupBy("key").agg(F.collect_set(F.struct("start", "last")).alias("marks"))
+    marked = texts.join(marks.join(distinct.where("first"), "key").select("key", "marks"), "key")
+    window = _with_grams(marked, min_words)
+    window.select("key", "id", "grams", F.explode("marks").alias("mark")).select(
+        "key", "id", F.posexplode(F.slice("grams", F.col("mark.start") + 1, F.col("mark.last") - F.col("mark.start") + 1)),
+        "mark.start",
+    ).select("key", "id", (F.col("start") + F.col("pos")).alias("start"), F.col("col").alias("window")).write.parquet(f"{run}/windows")
+    windows = spark.read.parquet(f"{run}/windows")
+
+    earliest = windows.groupBy("window").agg(
+        F.min(F.struct("id", "key", "start")).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
+    later = windows.join(earliest, "window").where(
+        (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.start") + min_words))
+    starts = computed_once(later.groupBy("key").agg(F.collect_set("start").alias("found")), starts=F.sort_array("found"))
+    at = F.col("starts")
+    runs = starts.select(
+        "key",
+        F.filter(at, lambda x, i: (i == 0) | (x > F.get(at, i - 1) + min_words)).alias("opens"),
+        F.transform(F.filter(at, lambda x, i: F.coalesce(F.get(at, i + 1) > x + min_words, F.lit(True))),
+                    lambda x: x + min_words).alias("closes"),
     )
-    return runs.groupBy("key").agg(F.sort_array(F.collect_set("pos")).alias("removed"))
+    copies = distinct.where("not first").select(
+        "key", F.array(F.lit(0)).alias("opens"), F.array(F.lit(_PLACE)).alias("closes"))
+    return runs.unionByName(copies)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_words: int = 50) -> DataFrame:
-    """Every document without the runs of lines that an earlier place in the corpus already has.
+    """Every document without the passages of ``min_words`` words or more that an earlier place in the corpus has.
 
-    Returns ``doc`` (the input row as a struct), ``n_lines``, ``removed`` (0-based line numbers) and
-    ``text``, the lines left, joined again.  Untouched texts come back unchanged, NULL stays NULL, exact
-    repeats of a whole row count as one document and are treated alike.
+    Returns ``doc`` (the input row as a struct), ``n_lines``, ``removed`` (0-based numbers of the lines that
+    lost all their words), ``changed`` (whether any word went) and ``text``, what is left.  A line that lost
+    all its words goes with its line end; other lines keep the rest of their words.  Untouched texts come
+    back unchanged, NULL stays NULL, exact repeats of a whole row count as one document and are treated alike.
     """
-    removed = repeated_lines(docs, id_col, text_col, min_words)
+    passages = repeated_passages(docs, id_col, text_col, min_words)
     rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("key"))
-    split = computed_once(
-        rows.join(removed, "key", "left"), lines=F.split("text", "\n"),
-        gone=F.coalesce("removed", F.array().cast("array<int>")),
+    # Every piece is a word with the white space after it; white space before the first word is a piece too.
+    found = computed_once(
+        rows.join(passages, "key", "left"), changed=F.col("opens").isNotNull(), lines=F.split("text", "\n"),
+        pieces=F.when(F.col("opens").isNotNull(), F.split("text", f"(?<={_SPACE})(?!{_SPACE})")),
+        lead=F.col("text").rlike(f"^{_SPACE}").cast("int"),
+    )
+    edges = computed_once(
+        found, opens_=F.concat(F.transform("opens", lambda x: x + F.col("lead")), F.array(F.size("pieces"))),
+        closes_=F.concat(F.array(F.lit(0)), F.transform("closes", lambda x: F.least(x, F.size("pieces") - F.col("lead")) + F.col("lead"))),
     )
-    # What is left are the slices between removed lines.
-    marks = computed_once(split, edges=F.concat(F.array(F.lit(-1)), F.col("gone"), F.array(F.size("lines"))))
-    left = F.flatten(F.transform(F.sequence(F.lit(0), F.size("gone")), lambda i: F.slice(
-        "lines", F.get("edges", i) + 2, F.get("edges", i + 1) - F.get("edges", i) - 1)))
-    return marks.select(
-        "doc", F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.col("gone").alias("removed"),
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
+
+    def between(start: Column, end: Column) -> Column:
+        return F.array_join(F.slice("pieces", start + 1, F.greatest(end - start, F.lit(0))), "")
+
+    # Line ends within removed passages stay for now, so that lines keep their numbers.
+    rest = F.array_join(F.transform("opens_", lambda x, i: F.concat(
+        between(F.get(F.col("closes_"), i), x),
+        F.coalesce(F.regexp_replace(between(x, F.get(F.col("closes_"), i + 1)), r"[^\n]+", ""), F.lit("")),
+    )), "")
+    left = computed_once(edges, left=F.when(F.col("changed"), F.split(rest, "\n")))
+    compared = computed_once(left, after=F.zip_with("lines", "left", lambda old, new: F.when(
+        (old == new) | ~old.rlike(WORD), old).when(new.rlike(WORD), F.rtrim(new))))
+    gone = F.filter(F.transform("after", lambda x, i: F.when(x.isNull(), i)), lambda i: i.isNotNull())
+    return compared.select(
+        "doc", F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
+        F.coalesce(gone, F.array().cast("array<int>")).alias("removed"), "changed",
+        F.when(F.col("changed"), F.array_join("after", "\n")).otherwise(F.col("text")).alias("text"),
     )

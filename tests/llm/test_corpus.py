@@ -196,6 +196,34 @@ def test_later_passages_go_and_the_first_stays(docs, texts, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_passages_go_wherever_they_begin_and_end(spark):
+    rnd = random.Random(8)
+    prose = lambda n: [f"w{rnd.randrange(10**6)}" for _ in range(n)]
+    lay = lambda words, width: "\n".join(" ".join(words[i: i + width]) for i in range(0, len(words), width))
+    passage, long = prose(50), prose(400)
+    edited = [f"edit{i}" if i % 60 == 7 else w for i, w in enumerate(long)]
+    texts = [
+        lay(prose(30) + passage + prose(30), 200), lay(prose(13) + passage + prose(20), 9), lay(passage[1:] + prose(40), 7),
+        lay(long, 60), lay(edited, 60), " \n" + lay(prose(5) + passage, 11), "same " * 300, lay(long, 60), None, "",
+    ]
+    seen, gone = set(), []
+    for text in texts:
+        words = WORD.findall(text or "")
+        lost = set()
+        here = {}
+        for i in range(len(words) - 49):
+            window = tuple(words[i: i + 50])
+            if window in seen or here.setdefault(window, i) <= i - 50:
+                lost.update(range(i, i + 50))
+        seen.update(here)
+        gone.append([w for i, w in enumerate(words) if i not in lost])
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    left = {r.doc.doc_id: r.text for r in found}
+    assert [WORD.findall(left[i] or "") for i in range(len(texts))] == gone
+    assert len(gone[1]) == 33 and len(gone[4]) < 60 and len(gone[6]) == 50 and not gone[7]
+    assert left[1].split("\n")[0] == texts[1].split("\n")[0] and left[8] is None
+
+
 def test_licence_notices(spark, empty):
     text = "Some prose here.\nReleased under the MIT License.\nThis work is licensed under the GNU General Public License, version 2."
     rows = [(1, text), (2, "The license to publish this work under a new name."), (3, None), (4, "")]
