@@ -274,6 +274,21 @@ def test_page_text(spark):
     assert pages.main_text(pages.text_blocks(html[1]), pages.text_blocks(html[2])) == "Only here"
 
 
+@pytest.mark.parametrize("ranges", ["1", "7"])
+def test_page_frames_go_from_copies_and_at_range_edges(spark, ranges):
+    frame = "<div>Site name</div><p>Story {}</p><div>Imprint</div>"
+    rows = [(i, f"https://h.example/{i:02}", frame.format(i // 3)) for i in range(24)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i // 3}" for i in range(24)}
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty):
     import corpus_pipeline
 
