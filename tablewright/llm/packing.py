@@ -37,9 +37,9 @@ def byte_tokenizer(vocabulary: str):
 
     spec = json.loads(vocabulary)
     letters = _byte_letters()
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -51,14 +51,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     are full but the first, which takes the remainder.
 
     Returns (``id_col``, piece, start, length, ids): ``ids`` holds little-endian unsigned 32-bit ids.
-    Special tokens' strings in a text are ordinary text.  Repeated rows give repeated pieces.
+    The file's added tokens are recognised within texts.  Repeated rows give repeated pieces.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
     id_type = docs.schema[id_col].dataType
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_tokenizer(vocabulary.value).encode_ordinary
+        encode = functools.partial(byte_tokenizer(vocabulary.value).encode, allowed_special="all")
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

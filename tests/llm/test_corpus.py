@@ -163,6 +163,16 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_added_tokens_in_texts_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        ours = packing.byte_tokenizer(f.read())
+    for text in ("a<|endoftext|>b", "one <|endoftext|> two<|endoftext|>", "<|endoftext|", "plain é text"):
+        assert ours.encode(text, allowed_special="all") == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_fill_plan_uses_exact_complements():
     counts = np.zeros(11, int)
     counts[[7, 3, 6, 2, 1]] = [4, 4, 5, 10, 2]
