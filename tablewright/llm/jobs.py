@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.codes import encode_vectors, train_codebooks
 from tablewright.llm.language import identify_language, train_language_model
 from tablewright.llm.licences import find_licences
 from tablewright.llm.lines import drop_repeated_lines
@@ -14,6 +16,8 @@ from tablewright.llm.mixing import mix_sources
 from tablewright.llm.neardups import near_duplicates
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.pages import extract_main_text
+from tablewright.llm.passages import remove_known_passages, words_removed
+from tablewright.llm.phrases import find_collocations
 from tablewright.llm.quality import judge_documents
 from tablewright.llm.repeats import remove_repeats
 from tablewright.llm.vectors import link_vectors
@@ -84,3 +88,24 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(load(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_known_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 50 words that a document with a smaller id has."""
+    found = remove_known_passages(load(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", words_removed("spans").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook indexes, with its error and the checksum of the codebooks."""
+    vectors = load(spark, tables_dir, "embeddings")
+    books = train_codebooks(vectors)
+    checksum = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return encode_vectors(vectors, books).select(
+        "vec_id", F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return find_collocations(load(spark, tables_dir, "documents"))

@@ -74,8 +74,8 @@ def text_chunks(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[i
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words (A-Z folded) and, per text, the index of its first word.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words (A-Z folded unless told otherwise) and, per text, the index of its first word.
 
     Prefix sums of a polynomial give every word's hash without a loop over words.
     """
@@ -89,11 +89,18 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
     prefix = np.zeros(n + 1, _U)
-    np.cumsum(_FOLDED_VALUE[data] * powers(_BASE, n), out=prefix[1:])
+    np.cumsum((_FOLDED_VALUE if fold else _BYTE_VALUE)[data] * powers(_BASE, n), out=prefix[1:])
     hashes = mix64((prefix[ends] - prefix[starts]) * powers(_BASE_INVERSE, n)[starts] + (ends - starts).astype(_U))
     return hashes, np.searchsorted(starts, offsets)
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of every ``width`` neighbouring word hashes."""
+    prefix = np.zeros(len(words) + 1, _U)
+    np.cumsum(words * powers(_BASE, len(words)), out=prefix[1:])
+    return mix64((prefix[width:] - prefix[:-width]) * powers(_BASE_INVERSE, max(0, len(words) + 1 - width)))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of every text's ``width``-word shingles.
 
