@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,8 @@ from tablewright.sources.tables import new_run_dir
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
-_CHUNK_BYTES = 8_000_000
+_CHUNK_BYTES = 3_000_000
+_ROWS = 100_000
 # A filter has at most 2**28 bits (32 MB), whatever the corpus size.  A full filter only means more counting.
 _FILTER_BITS = 28
 
@@ -45,25 +46,10 @@ def _holds(filter_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (filter_[slot >> _U(6)] >> (slot & _U(63))) & _U(1) == 1
 
 
-class _Phrases:
-    """The distinct phrases of one length in a chunk: language and word hashes, and which filters hold them."""
+class _Words:
+    """The words of a chunk of texts in order: piece of text, number of the distinct word and its (language, text, hash)."""
 
-    def __init__(self, lang: np.ndarray, text: pa.Array | None, hashes: np.ndarray, counts: np.ndarray):
-        self.lang, self.text, self.hashes, self.counts = lang, text, hashes, counts
-
-
-def _levels(texts: pa.Array, langs: pa.Array, longest: int, filters: Sequence[np.ndarray], every: int,
-            ) -> Iterator[tuple[pa.Array, int, _Phrases, np.ndarray]]:
-    """Count phrases chunk by chunk: yields (language names, words in a phrase, phrases, whether they may grow).
-
-    A phrase is counted if the last filter lets both phrases inside it grow and no earlier filter did, so
-    successive filters never count a phrase twice.  A filter lets a phrase grow if it holds the phrase and lets
-    both phrases inside it grow.  Without filters everything is counted, in every ``every``-th piece of text.
-    """
-    langs = langs.cast(pa.string()).fill_null("und").dictionary_encode()
-    lang_of_text, lang_names = langs.indices.to_numpy(), langs.dictionary
-    lang_hashes = _string_hashes(lang_names)
-    for first, data, offsets in text_chunks(texts, _CHUNK_BYTES):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lang_of_text: np.ndarray, lang_hashes: np.ndarray, every: int):
         kind = _KIND[data]
         inside = np.zeros(len(data) + 2, bool)
         inside[1:-1] = kind == 0
@@ -72,78 +58,119 @@ def _levels(texts: pa.Array, langs: pa.Array, longest: int, filters: Sequence[np
         starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
         ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
         owner = np.searchsorted(offsets, starts, "right") - 1
-        piece = np.cumsum(kind == _STOP)[starts] + owner if len(starts) else starts
-        if not filters:
+        piece = np.cumsum(kind == _STOP, dtype=np.int32)[np.minimum(starts, len(data) - 1)] + owner
+        if every > 1:
             taken = piece % every == 0
             starts, ends, owner, piece = starts[taken], ends[taken], owner[taken], piece[taken]
-        if not len(starts):
-            continue
+        self.piece = piece
         # Every other string is a word, the ones between are the gaps.
         cuts = np.stack([starts, ends], axis=1).ravel()
-        strings = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(_FOLD[data]))
+        strings = pa.LargeStringArray.from_buffers(max(0, len(cuts) - 1), pa.py_buffer(cuts), pa.py_buffer(_FOLD[data]))
         coded = strings.take(pa.array(np.arange(0, len(cuts) - 1, 2))).dictionary_encode()
-        vocabulary = coded.dictionary
-        lang = lang_of_text[first + owner].astype(np.int64)
-
-        word, distinct = pd.factorize(lang * len(vocabulary) + coded.indices.to_numpy())
-        found_lang, found_word = np.divmod(distinct, len(vocabulary))
-        words = _Phrases(found_lang, vocabulary.take(pa.array(found_word)),
-                         mix64(_string_hashes(vocabulary)[found_word] + lang_hashes[found_lang]), np.bincount(word))
-        grows = [_holds(f, words.hashes) for f in filters]
-        if len(filters) < 2:
-            yield lang_names, 1, words, grows[-1] if filters else None
-        level, at = words, np.arange(len(word))
-        phrase = word.astype(np.int64)
+        vocabulary = max(1, len(coded.dictionary))
+        self.number, distinct = pd.factorize(lang_of_text[owner] * vocabulary + coded.indices.to_numpy())
+        self.lang, word = np.divmod(distinct, vocabulary)
+        self.text = coded.dictionary.take(pa.array(word))
+        self.hashes = mix64(_string_hashes(coded.dictionary)[word] + lang_hashes[self.lang])
+
+    def joined(self, at: np.ndarray, length: int) -> pa.Array:
+        """The phrases of ``length`` words that begin at the given words."""
+        words = [self.text.take(pa.array(self.number[at + i])) for i in range(length)]
+        return pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
+    def near(self, filter_: np.ndarray, longest: int) -> np.ndarray:
+        """The words that a phrase of ``longest`` words around a phrase held by the filter may have."""
+        change = np.zeros(len(self.number) + 1, np.int64)
+        hashes = self.hashes[self.number]
+        for length in range(1, longest):
+            found = np.flatnonzero(_holds(filter_, hashes))
+            np.add.at(change, np.maximum(found - longest + length, 0), 1)
+            np.add.at(change, np.minimum(found + longest, len(self.number)), -1)
+            hashes = _extended(hashes[:-1], self.hashes[self.number[length:]])
+        return np.cumsum(change)[:-1] > 0
+
+
+def _phrases(batch: pa.RecordBatch, longest: int, proposed: np.ndarray | None = None, missed: np.ndarray | None = None,
+             every: int = 1) -> Iterator[tuple[pa.Array, _Words, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Count the phrases in a batch of (lang, text) chunk by chunk.
+
+    Yields (language names, words of the chunk, length of the phrases, a word at which each begins, their hashes,
+    their counts, whether they grow).  A phrase grows if the filter ``proposed`` holds it and both phrases
+    inside it grow; phrases are counted if both phrases inside them grow.  With ``missed``, a filter of phrases that
+    should have grown, the others that contain one of these are counted instead.
+    """
+    langs = batch.column(0).cast(pa.string()).fill_null("und").dictionary_encode()
+    lang_of_text, lang_hashes = langs.indices.to_numpy().astype(np.int64), _string_hashes(langs.dictionary)
+    for first, data, offsets in text_chunks(batch.column(1), _CHUNK_BYTES):
+        words = _Words(data, offsets, lang_of_text[first: first + len(offsets) - 1], lang_hashes, every)
+        size = len(words.number)
+        if not size:
+            continue
+
+        def judged(hashes: np.ndarray, inner: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Which phrases grow, and which are, or contain, a missed one."""
+            return (inner & _holds(proposed, hashes) if proposed is not None else inner,
+                    around | _holds(missed, hashes) if missed is not None else around)
+
+        hashes = words.hashes
+        grows, around = judged(hashes, np.ones(len(hashes), bool), np.zeros(len(hashes), bool))
+        if missed is None:
+            example = np.empty(len(hashes), np.int64)
+            example[words.number[::-1]] = np.arange(size)[::-1]
+            yield langs.dictionary, words, 1, example, hashes, np.bincount(words.number), grows
+            phrase, at = words.number, np.arange(size)
+        else:
+            at = np.flatnonzero(words.near(missed, longest))
+            phrase = np.full(size, -1)
+            phrase[at] = words.number[at]
         for length in range(2, longest + 1):
-            # ``phrase`` holds the number of the phrase that begins at each word, -1 where none may grow.
-            if filters:
-                phrase = np.where((phrase >= 0) & grows[-1][phrase], phrase, -1)
-            at = at[(at + length <= len(word))]
-            at = at[(phrase[at] >= 0) & (phrase[np.minimum(at + 1, len(word) - 1)] >= 0)]
-            at = at[piece[at] == piece[at + length - 1]]
+            # ``phrase`` numbers the phrase that begins at each word; it is -1 where none can be part of a counted one.
+            phrase = np.where((phrase >= 0) & (grows | around)[phrase], phrase, -1)
+            at = at[at + length <= size]
+            at = at[(phrase[at] >= 0) & (words.piece[at] == words.piece[at + length - 1])]
+            at = at[phrase[at + 1] >= 0]
             if not len(at):
                 break
-            number, distinct = pd.factorize(phrase[at] * len(words.hashes) + word[at + length - 1])
+            number, distinct = pd.factorize(phrase[at] * len(words.hashes) + words.number[at + length - 1])
             example = np.empty(len(distinct), np.int64)
             example[number[::-1]] = at[::-1]
-            before, after, last = phrase[example], phrase[example + 1], word[example + length - 1]
-            inner = [g[before] & g[after] for g in grows]
-            hashes = _extended(level.hashes[before], words.hashes[last])
-            text = pc.binary_join_element_wise(
-                level.text.take(pa.array(before)), words.text.take(pa.array(last)), pa.scalar(" ", pa.large_string()),
-            ) if filters else None
-            level = _Phrases(words.lang[last], text, hashes, np.bincount(number))
-            grows = [i & _holds(f, hashes) for i, f in zip(inner, filters)]
-            phrase = np.full(len(word), -1)
+            before, after = phrase[example], phrase[example + 1]
+            hashes = _extended(hashes[before], words.hashes[words.number[example + length - 1]])
+            inner = grows[before] & grows[after]
+            grows, around = judged(hashes, inner, around[before] | around[after])
+            new = np.flatnonzero(~inner) if missed is not None else slice(None)
+            yield langs.dictionary, words, length, example[new], hashes[new], np.bincount(number)[new], grows[new]
+            phrase = np.full(size, -1)
             phrase[at] = number
-            new = np.flatnonzero(~np.any(inner[:-1], axis=0)) if len(filters) > 1 else slice(None)
-            yield lang_names, length, _Phrases(
-                level.lang[new], text.take(pa.array(new)) if len(filters) > 1 else text, hashes[new], level.counts[new],
-            ), grows[-1][new] if filters else None
 
 
 def _sampled(docs: DataFrame, longest: int, every: int) -> DataFrame:
-    """Phrase hashes and counts in a sample of the text pieces."""
+    """Hashes and counts of the phrases in every ``every``-th piece of text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, found, _ in _levels(batch.column(1), batch.column(0), longest, [], every):
-                yield pa.RecordBatch.from_arrays([pa.array(found.hashes.view(np.int64)), pa.array(found.counts)], ["hash", "n"])
+            for _, _, _, _, hashes, counts, _ in _phrases(batch, longest, every=every):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
     return docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _counted(docs: DataFrame, longest: int, filters: list[Broadcast]) -> DataFrame:
-    """Exact counts of the phrases that the last filter lets in: (lang, phrase, words, n, grows)."""
+def _counted(docs: DataFrame, longest: int, proposed: Broadcast, missed: Broadcast | None = None) -> DataFrame:
+    """Exact counts of the phrases that the filters ask for: (lang, phrase, words, grows, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for langs, words, found, grows in _levels(batch.column(1), batch.column(0), longest, [f.value for f in filters], 1):
-                yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(found.lang)), found.text.cast(pa.string()), pa.array(np.full(len(found.lang), words, np.int32)),
-                     pa.array(found.counts), pa.array(grows)], ["lang", "phrase", "words", "n", "grows"])
-
-    return docs.mapInArrow(count, "lang string, phrase string, words int, n long, grows boolean").groupBy(
+            for langs, words, length, example, _, counts, grows in _phrases(
+                    batch, longest, proposed.value, missed.value if missed else None):
+                for i in range(0, len(example), _ROWS):
+                    part = slice(i, i + _ROWS)
+                    at = example[part]
+                    yield pa.RecordBatch.from_arrays(
+                        [langs.take(pa.array(words.lang[words.number[at]])), words.joined(at, length),
+                         pa.array(np.full(len(at), length, np.int32)), pa.array(grows[part]), pa.array(counts[part])],
+                        ["lang", "phrase", "words", "grows", "n"])
+
+    return docs.mapInArrow(count, "lang string, phrase string, words int, grows boolean, n long").groupBy(
         "lang", "phrase", "words", "grows").agg(F.sum("n").alias("n"))
 
 
@@ -170,7 +197,7 @@ def _filter(spark: SparkSession, hashes: DataFrame) -> Broadcast:
     """A bit per hash value, in a table of bounded size that every task gets."""
     bits = min(_FILTER_BITS, max(16, math.ceil(math.log2(hashes.count() + 1)) + 5))
     slot = F.col("hash").bitwiseAND(F.lit(2**bits - 1))
-    rows = hashes.select(F.shiftright(slot, 6).cast("int").alias("at"), F.expr(f"shiftleft(1L, cast(hash & 63 as int))").alias("bit")).groupBy(
+    rows = hashes.select(F.shiftright(slot, 6).cast("int").alias("at"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit")).groupBy(
         "at").agg(F.bit_or("bit").alias("bits")).toArrow()
     filter_ = np.zeros(2 ** (bits - 6), _U)
     filter_[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(_U)
@@ -185,8 +212,8 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
 
     A sample of every ``every``-th piece of text proposes phrases, with a lowered count so that few are missed.  One
     pass over all texts counts them and their negative border: phrases that were not proposed although both
-    phrases inside them were.  If a border phrase turns out frequent, longer ones around it may have been
-    overlooked, so another pass counts those, until no frequent phrase is left that was not allowed to grow.
+    phrases inside them were.  Any frequent phrase still uncounted contains a border phrase that is frequent too, so if
+    there are such, another pass counts every phrase around them, and none can be missing after that.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "phrases")
@@ -194,25 +221,17 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     expected = min_count / every
     _sampled(rows, longest, every).where(F.col("n") >= max(1, math.floor(expected - 1.5 * math.sqrt(expected)))).write.parquet(
         f"{run}/proposed")
-    filters = [_filter(spark, spark.read.parquet(f"{run}/proposed"))]
-    found: DataFrame | None = None
-    while True:
-        name = f"{run}/pass{len(filters)}"
-        counts = _counted(rows, longest, filters)
-        if found is None:
-            # Word counts give the size of each language, so all of them are kept here.
-            counts.where((F.col("n") >= min_count) | (F.col("words") == 1)).write.parquet(name)
-            words = spark.read.parquet(name)
-            totals = words.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-            found = new = words.where(F.col("n") >= min_count)
-        else:
-            counts.where(F.col("n") >= min_count).write.parquet(name)
-            new = spark.read.parquet(name)
-            found = found.unionByName(new)
-        if new.where(~F.col("grows") & (F.col("words") < longest)).isEmpty():
-            break
-        filters.append(_filter(spark, _phrase_hashes(found.where(F.col("words") < longest))))
-    totals.write.parquet(f"{run}/totals")
+    proposed = _filter(spark, spark.read.parquet(f"{run}/proposed"))
+    # Word counts give the size of each language, so all of them are kept.
+    _counted(rows, longest, proposed).where((F.col("n") >= min_count) | (F.col("words") == 1)).write.parquet(f"{run}/counts")
+    counts = spark.read.parquet(f"{run}/counts")
+    counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total")).write.parquet(f"{run}/totals")
+    found = counts.where(F.col("n") >= min_count)
+    missed = found.where(~F.col("grows") & (F.col("words") < longest))
+    if not missed.isEmpty():
+        _counted(rows, longest, proposed, _filter(spark, _phrase_hashes(missed))).where(F.col("n") >= min_count).write.parquet(
+            f"{run}/expansion")
+        found = found.unionByName(spark.read.parquet(f"{run}/expansion"))
     # A language's phrases are limited by its words, so its share of the words tells whether it is a frequent key.
     return lookup(found.drop("grows"), spark.read.parquet(f"{run}/totals"), ["lang"], "total")
 
