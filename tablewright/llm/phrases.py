@@ -19,8 +19,7 @@ from tablewright.sources.tables import new_run_dir
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
-_CHUNK_BYTES = 3_000_000
-_ROWS = 100_000
+_CHUNK_BYTES = 1_500_000
 # A filter has at most 2**28 bits (32 MB), whatever the corpus size.  A full filter only means more counting.
 _FILTER_BITS = 28
 
@@ -78,51 +77,36 @@ class _Words:
         words = [self.text.take(pa.array(self.number[at + i])) for i in range(length)]
         return pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
-    def near(self, filter_: np.ndarray, longest: int) -> np.ndarray:
-        """The words that a phrase of ``longest`` words around a phrase held by the filter may have."""
-        change = np.zeros(len(self.number) + 1, np.int64)
-        hashes = self.hashes[self.number]
-        for length in range(1, longest):
-            found = np.flatnonzero(_holds(filter_, hashes))
-            np.add.at(change, np.maximum(found - longest + length, 0), 1)
-            np.add.at(change, np.minimum(found + longest, len(self.number)), -1)
-            hashes = _extended(hashes[:-1], self.hashes[self.number[length:]])
-        return np.cumsum(change)[:-1] > 0
 
-
-def _phrases(batch: pa.RecordBatch, longest: int, proposed: np.ndarray | None = None, missed: np.ndarray | None = None,
-             every: int = 1) -> Iterator[tuple[pa.Array, _Words, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _phrases(batch: pa.RecordBatch, longest: int, proposed: np.ndarray | None = None, frequent: np.ndarray | None = None,
+             missed: np.ndarray | None = None, every: int = 1) -> Iterator[tuple[pa.Array, _Words, int, np.ndarray, np.ndarray, np.ndarray]]:
     """Count the phrases in a batch of (lang, text) chunk by chunk.
 
-    Yields (language names, words of the chunk, length of the phrases, a word at which each begins, their hashes,
-    their counts, whether they grow).  A phrase grows if the filter ``proposed`` holds it and both phrases
-    inside it grow; phrases are counted if both phrases inside them grow.  With ``missed``, a filter of phrases that
-    should have grown, the others that contain one of these are counted instead.
+    Yields (language names, words of the chunk, length of the phrases, a word at which each begins, their hashes, their
+    counts).  All three filters are optional and hold phrase hashes:
+
+    * A phrase grows if ``proposed`` holds it and both phrases inside it grow; a phrase is counted if both phrases inside
+      it grow.
+    * With ``frequent``, only phrases that it holds are counted,
+    * and all that contain one of ``missed``, phrases that should have grown.
     """
     langs = batch.column(0).cast(pa.string()).fill_null("und").dictionary_encode()
     lang_of_text, lang_hashes = langs.indices.to_numpy().astype(np.int64), _string_hashes(langs.dictionary)
+
+    def within(filter_: np.ndarray | None, hashes: np.ndarray, otherwise: bool) -> np.ndarray:
+        return np.full(len(hashes), otherwise) if filter_ is None else _holds(filter_, hashes)
+
     for first, data, offsets in text_chunks(batch.column(1), _CHUNK_BYTES):
         words = _Words(data, offsets, lang_of_text[first: first + len(offsets) - 1], lang_hashes, every)
         size = len(words.number)
         if not size:
             continue
-
-        def judged(hashes: np.ndarray, inner: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Which phrases grow, and which are, or contain, a missed one."""
-            return (inner & _holds(proposed, hashes) if proposed is not None else inner,
-                    around | _holds(missed, hashes) if missed is not None else around)
-
         hashes = words.hashes
-        grows, around = judged(hashes, np.ones(len(hashes), bool), np.zeros(len(hashes), bool))
-        if missed is None:
-            example = np.empty(len(hashes), np.int64)
-            example[words.number[::-1]] = np.arange(size)[::-1]
-            yield langs.dictionary, words, 1, example, hashes, np.bincount(words.number), grows
-            phrase, at = words.number, np.arange(size)
-        else:
-            at = np.flatnonzero(words.near(missed, longest))
-            phrase = np.full(size, -1)
-            phrase[at] = words.number[at]
+        grows, around = within(proposed, hashes, True), within(missed, hashes, False)
+        example = np.empty(len(hashes), np.int64)
+        example[words.number[::-1]] = np.arange(size)[::-1]
+        yield langs.dictionary, words, 1, example, hashes, np.bincount(words.number)
+        phrase, at = words.number, np.arange(size)
         for length in range(2, longest + 1):
             # ``phrase`` numbers the phrase that begins at each word; it is -1 where none can be part of a counted one.
             phrase = np.where((phrase >= 0) & (grows | around)[phrase], phrase, -1)
@@ -136,61 +120,46 @@ def _phrases(batch: pa.RecordBatch, longest: int, proposed: np.ndarray | None =
             example[number[::-1]] = at[::-1]
             before, after = phrase[example], phrase[example + 1]
             hashes = _extended(hashes[before], words.hashes[words.number[example + length - 1]])
-            inner = grows[before] & grows[after]
-            grows, around = judged(hashes, inner, around[before] | around[after])
-            new = np.flatnonzero(~inner) if missed is not None else slice(None)
-            yield langs.dictionary, words, length, example[new], hashes[new], np.bincount(number)[new], grows[new]
+            inside = around[before] | around[after]
+            asked = np.flatnonzero(within(frequent, hashes, True) | inside)
+            yield langs.dictionary, words, length, example[asked], hashes[asked], np.bincount(number)[asked]
+            grows, around = grows[before] & grows[after] & within(proposed, hashes, True), inside | within(missed, hashes, False)
             phrase = np.full(size, -1)
             phrase[at] = number
 
 
-def _sampled(docs: DataFrame, longest: int, every: int) -> DataFrame:
-    """Hashes and counts of the phrases in every ``every``-th piece of text."""
+def _hash_counts(docs: DataFrame, longest: int, proposed: Broadcast | None = None, every: int = 1) -> DataFrame:
+    """Counts of phrases by hash: all of them in every ``every``-th piece of text, or those that ``proposed`` lets in."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, _, _, hashes, counts, _ in _phrases(batch, longest, every=every):
+            for _, _, _, _, hashes, counts in _phrases(batch, longest, proposed.value if proposed else None, every=every):
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
     return docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _counted(docs: DataFrame, longest: int, proposed: Broadcast, missed: Broadcast | None = None) -> DataFrame:
-    """Exact counts of the phrases that the filters ask for: (lang, phrase, words, grows, n)."""
+def _text_counts(docs: DataFrame, longest: int, proposed: Broadcast, frequent: Broadcast, missed: Broadcast) -> DataFrame:
+    """Counts of the phrases that the filters ask for: (lang, phrase, words, n); ``words`` is 0 for all words of a language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for langs, words, length, example, _, counts, grows in _phrases(
-                    batch, longest, proposed.value, missed.value if missed else None):
-                for i in range(0, len(example), _ROWS):
-                    part = slice(i, i + _ROWS)
-                    at = example[part]
+            for langs, words, length, at, hashes, counts in _phrases(
+                    batch, longest, proposed.value, frequent.value, missed.value):
+                lang = words.lang[words.number[at]]
+                if length == 1:
+                    total = np.bincount(lang, counts).astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [langs.take(pa.array(words.lang[words.number[at]])), words.joined(at, length),
-                         pa.array(np.full(len(at), length, np.int32)), pa.array(grows[part]), pa.array(counts[part])],
-                        ["lang", "phrase", "words", "grows", "n"])
-
-    return docs.mapInArrow(count, "lang string, phrase string, words int, grows boolean, n long").groupBy(
-        "lang", "phrase", "words", "grows").agg(F.sum("n").alias("n"))
-
-
-def _phrase_hashes(phrases: DataFrame) -> DataFrame:
-    """Hashes of (lang, phrase) rows, as ``_levels`` makes them."""
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang = _string_hashes(batch.column(0))
-            words = pc.split_pattern(batch.column(1), " ")
-            lengths = pc.list_value_length(words).to_numpy()
-            begin = np.r_[0, np.cumsum(lengths)[:-1]]
-            single = mix64(_string_hashes(words.flatten()) + np.repeat(lang, lengths)) if len(words) else lang
-            found = single[begin]
-            for i in range(1, lengths.max(initial=0)):
-                longer = lengths > i
-                found[longer] = _extended(found[longer], single[begin[longer] + i])
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+                        [langs.take(pa.array(np.arange(len(total)))), pa.array([""] * len(total)),
+                         pa.array(np.zeros(len(total), np.int32)), pa.array(total)], ["lang", "phrase", "words", "n"])
+                    asked = np.flatnonzero(_holds(frequent.value, hashes))
+                    lang, at, counts = lang[asked], at[asked], counts[asked]
+                yield pa.RecordBatch.from_arrays(
+                    [langs.take(pa.array(lang)), words.joined(at, length), pa.array(np.full(len(at), length, np.int32)),
+                     pa.array(counts)], ["lang", "phrase", "words", "n"])
 
-    return phrases.select("lang", "phrase").mapInArrow(hashed, "hash long")
+    return docs.mapInArrow(count, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(
+        F.sum("n").alias("n"))
 
 
 def _filter(spark: SparkSession, hashes: DataFrame) -> Broadcast:
@@ -211,29 +180,26 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     Returns (lang, phrase, words, n, total), with the number of all words of the language as ``total``.
 
     A sample of every ``every``-th piece of text proposes phrases, with a lowered count so that few are missed.  One
-    pass over all texts counts them and their negative border: phrases that were not proposed although both
-    phrases inside them were.  Any frequent phrase still uncounted contains a border phrase that is frequent too, so if
-    there are such, another pass counts every phrase around them, and none can be missing after that.
+    pass over all texts counts them and their negative border by hash: the border are phrases that were not proposed
+    although both phrases inside them were.  Any frequent phrase still uncounted contains a border phrase that is frequent
+    too.  A last pass counts by text all phrases found frequent and all around such border phrases, so none is missing.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "phrases")
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     expected = min_count / every
-    _sampled(rows, longest, every).where(F.col("n") >= max(1, math.floor(expected - 1.5 * math.sqrt(expected)))).write.parquet(
-        f"{run}/proposed")
-    proposed = _filter(spark, spark.read.parquet(f"{run}/proposed"))
-    # Word counts give the size of each language, so all of them are kept.
-    _counted(rows, longest, proposed).where((F.col("n") >= min_count) | (F.col("words") == 1)).write.parquet(f"{run}/counts")
+    lowered = max(1, math.floor(expected - 1.5 * math.sqrt(expected)))
+    _hash_counts(rows, longest, every=every).where(F.col("n") >= lowered).write.parquet(f"{run}/proposed")
+    sample = spark.read.parquet(f"{run}/proposed")
+    proposed = _filter(spark, sample)
+    _hash_counts(rows, longest, proposed).where(F.col("n") >= min_count).write.parquet(f"{run}/frequent")
+    frequent = spark.read.parquet(f"{run}/frequent")
+    missed = frequent.join(sample, "hash", "left_anti")
+    _text_counts(rows, longest, proposed, _filter(spark, frequent), _filter(spark, missed)).where(
+        (F.col("n") >= min_count) | (F.col("words") == 0)).write.parquet(f"{run}/counts")
     counts = spark.read.parquet(f"{run}/counts")
-    counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total")).write.parquet(f"{run}/totals")
-    found = counts.where(F.col("n") >= min_count)
-    missed = found.where(~F.col("grows") & (F.col("words") < longest))
-    if not missed.isEmpty():
-        _counted(rows, longest, proposed, _filter(spark, _phrase_hashes(missed))).where(F.col("n") >= min_count).write.parquet(
-            f"{run}/expansion")
-        found = found.unionByName(spark.read.parquet(f"{run}/expansion"))
     # A language's phrases are limited by its words, so its share of the words tells whether it is a frequent key.
-    return lookup(found.drop("grows"), spark.read.parquet(f"{run}/totals"), ["lang"], "total")
+    return lookup(counts.where("words > 0"), counts.where("words = 0").select("lang", F.col("n").alias("total")), ["lang"], "total")
 
 
 def _joined(words: Column, start: int | Column, length: int | Column) -> Column:
