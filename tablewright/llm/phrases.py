@@ -206,6 +206,12 @@ def _joined(words: Column, start: int | Column, length: int | Column) -> Column:
     return F.array_join(F.slice(words, start, length), " ")
 
 
+def association(a: Column, n: Column, l: Column, r: Column) -> Column:
+    """``1000 * a * n / (l * r)`` rounded down, exact for counts of up to 17 digits."""
+    a, n, l, r = (x.cast("decimal(17,0)") for x in (a, n, l, r))
+    return F.call_function("div", F.lit(1000).cast("decimal(4,0)") * a * n, l * r)
+
+
 def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 5, min_count: int = 100,
                       top: int = 2000, every: int = 12) -> DataFrame:
     """The ``top`` phrases of every language whose words occur together most often beyond chance.
@@ -239,7 +245,7 @@ def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     sizes = written(uses.join(known.select("lang", F.col("phrase").alias("part"), F.col("n").alias("size")), ["lang", "part"]), "sizes")
     scored = lookup(parts, sizes, ["lang", "part"], "uses").groupBy("lang", "phrase", "a", "n", "cut").agg(
         F.max(F.when(F.col("side") == "l", F.col("size"))).alias("l"), F.max(F.when(F.col("side") == "r", F.col("size"))).alias("r"),
-    ).withColumn("score", F.expr("cast((1000 * cast(a as decimal(18,0)) * cast(n as decimal(18,0))) div (cast(l as decimal(18,0)) * r) as long)"))
+    ).withColumn("score", association(F.col("a"), F.col("n"), F.col("l"), F.col("r")))
     lowest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
     order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
     return lowest.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top).select(
