@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tablewright.operators import generate
 from tablewright.operators.checks import key_check
 from tablewright.operators.relational import union_by_position
-from tablewright.sources.sinks import ensure_table, insert_select, read_loads, write_table
+from tablewright.sources.loads import append_rows, create_table
+from tablewright.sources.sinks import write_table
 from tablewright.sources.tables import load, new_run_dir
 
 TOP_UP_TARGET = 1_000_000
@@ -46,22 +47,27 @@ def dummy_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 DUMMY_SCHEMA = "id bigint, name string, created_date timestamp_ntz"
 
 
+def missing_rows(spark: SparkSession, rows: DataFrame, target: int) -> DataFrame | None:
+    """Generated rows that bring ``rows`` to the target count, with ids after the largest; None when it is reached."""
+    stats = high_water_mark(rows).first()
+    missing = target - stats["row_count"]
+    return generate.timestamped(spark, missing, start=stats["max_id"]) if missing > 0 else None
+
+
 def top_up(spark: SparkSession, table: str, target: int) -> DataFrame:
-    """Append ``target - count`` generated rows to the Parquet table at ``table``.
+    """Append ``target - count`` generated rows to the catalog table ``ns.name``, which is created if absent.
 
-    An absent table is created first.  Keys continue from the current maximum
-    and times restart at the base time.  The rows appear in one step, so a
-    stopped run leaves the table as it was.  Count and maximum are read again
-    on every run, so a rerun after success appends nothing and a rerun after a
-    stop cannot reuse an id.  Returns the rows appended by this run.
+    The rows appear in one step, so a stopped run leaves the table as it was.  Count and maximum are read on
+    every run, so a rerun after success appends nothing and a rerun after a stop cannot reuse an id.
+    Returns the rows appended by this run.
     """
-    ensure_table(spark, table, DUMMY_SCHEMA)
-    stats = high_water_mark(read_loads(spark, table)).first()
-    missing = target - stats["row_count"]
-    if missing <= 0:
+    create_table(spark, table, DUMMY_SCHEMA)
+    last_id = high_water_mark(spark.table(table)).first()["max_id"]
+    missing = missing_rows(spark, spark.table(table), target)
+    if missing is None:
         return spark.createDataFrame([], DUMMY_SCHEMA)
-    insert_select(generate.timestamped(spark, missing, start=stats["max_id"]), table)
-    return read_loads(spark, table).where(F.col("id") > F.lit(stats["max_id"]))
+    append_rows(missing, table)
+    return spark.table(table).where(F.col("id") > F.lit(last_id))
 
 
 # Columns of the five scans written from the topped-up table.
@@ -70,9 +76,10 @@ SCANS = [["id", "name", "created_date"]] * 3 + [["id", "created_date"], ["id", "
 
 def repeated_scans(spark: SparkSession, rows: DataFrame, out_dir: str, target: int) -> DataFrame:
     """Write the topped-up table once, then each scan from it; one row per scan written."""
-    rows.write.parquet(f"{out_dir}/table")
-    top_up(spark, f"{out_dir}/table", target)
-    table = read_loads(spark, f"{out_dir}/table")
+    missing = missing_rows(spark, write_table(rows, f"{out_dir}/table"), target)
+    if missing is not None:
+        missing.write.mode("append").parquet(f"{out_dir}/table")
+    table = spark.read.parquet(f"{out_dir}/table")
     written = []
     for scan, columns in enumerate(SCANS, start=1):
         stats = high_water_mark(write_table(table.select(*columns), f"{out_dir}/scan_{scan}")).first()

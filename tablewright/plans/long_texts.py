@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import code_points, is_blank
-from tablewright.functions.tsql import replicate, round_to_second
+from tablewright.functions.tsql import replicate
 from tablewright.operators.numbering import number_rows
-from tablewright.sources.files import exists
-from tablewright.sources.sinks import ensure_table, insert_select, read_loads, write_table
+from tablewright.sources.loads import append_rows, create_table
+from tablewright.sources.sinks import write_table
 from tablewright.sources.tables import load, new_run_dir
 
 LONG_TEXT_SCHEMA = "id bigint, label string, long_text string, created_date timestamp_ntz"
+# The table's declaration: a row that leaves out its creation time gets the run's UTC time.
+LONG_TEXT_TABLE = (LONG_TEXT_SCHEMA + " DEFAULT date_trunc('SECOND', convert_timezone('UTC', localtimestamp()))")
 LABEL_LENGTH = 50
 TEXT_CAST_LENGTH = 8000
 
@@ -49,51 +51,44 @@ def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- seed and read
 
 
-def seed_rows(spark: SparkSession, first_id: int, now: dt.datetime) -> DataFrame:
-    """The three seed rows with identity ids from ``first_id`` and the run's UTC time."""
-    base = spark.createDataFrame([(label, phrase, n) for label, phrase, n in SEED_ROWS],
-                                 "label string, phrase string, times int")
-    stamp = round_to_second(F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
-    ordinal = F.when(F.col("label") == "short", 0).when(F.col("label") == "medium", 1).otherwise(2)
-    return base.select(
-        (F.lit(first_id) + ordinal).cast("long").alias("id"),
-        "label",
-        replicate(F.col("phrase"), F.col("times")).alias("long_text"),
-        stamp.alias("created_date"),
-    )
+def _stamped(rows: DataFrame, now: dt.datetime | None) -> DataFrame:
+    """Rows with ``now`` as creation time; without it the column is left to its default."""
+    return rows if now is None else rows.withColumn(
+        "created_date", F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
 
 
-def ensure_seeded(spark: SparkSession, table: str, now: dt.datetime | None = None) -> DataFrame:
-    """Create the table if absent, insert the seed rows only when it is empty, read it back."""
-    if not exists(spark, table):
-        spark.createDataFrame([], LONG_TEXT_SCHEMA).write.parquet(table)
-    current = spark.read.schema(LONG_TEXT_SCHEMA).parquet(table)
-    if current.isEmpty():
-        start = current.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
-        seed_rows(spark, start, now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).write.mode(
-            "append").parquet(table)
-    return spark.read.schema(LONG_TEXT_SCHEMA).parquet(table)
+def seed_rows(spark: SparkSession) -> DataFrame:
+    """The three seed rows with ids from 1."""
+    base = spark.createDataFrame([(i, *row) for i, row in enumerate(SEED_ROWS, start=1)],
+                                 "id long, label string, phrase string, times int")
+    return base.select("id", "label", replicate(F.col("phrase"), F.col("times")).alias("long_text"))
 
 
+def ensure_seeded(spark: SparkSession, table: str, now: dt.datetime | None = None) -> DataFrame:
+    """Create the catalog table if absent, insert the seed rows only when it has no rows, and read it."""
+    create_table(spark, table, LONG_TEXT_TABLE)
+    if spark.table(table).isEmpty():
+        append_rows(_stamped(seed_rows(spark), now), table)
+    return spark.table(table)
 
 
-def archive_documents(spark: SparkSession, docs: DataFrame, table: str, out_dir: str, now: dt.datetime) -> DataFrame:
+def archive_documents(spark: SparkSession, docs: DataFrame, table: str, out_dir: str,
+                      now: dt.datetime | None = None) -> DataFrame:
     """Append user documents to the long-text table and return the inserted rows.
 
-    Ids continue the table's own without gaps in order of arrival, and every row is stamped with ``now``, the
-    run's UTC time, in whole seconds.  Documents without a body go to ``<out_dir>/quarantine``.  The rows appear in
-    one step, so a stopped run leaves the table as it was.
+    Ids continue the table's own without gaps in order of arrival, and every row is stamped with the run's UTC time in
+    whole seconds, or with ``now``.  Documents without a body go to ``<out_dir>/quarantine``.  The rows appear in one
+    step, so a stopped run leaves the table as it was.
     """
-    ensure_table(spark, table, LONG_TEXT_SCHEMA)
+    create_table(spark, table, LONG_TEXT_TABLE)
     write_table(docs.where(F.col("body").isNull()), f"{out_dir}/quarantine")
-    last_id = read_loads(spark, table).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    last_id = spark.table(table).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     rows = number_rows(docs.where(F.col("body").isNotNull()), [F.col("received_at").asc(), F.col("doc_id").asc()],
                        out="id", start=last_id + 1)
-    insert_select(rows.select(
+    append_rows(_stamped(rows.select(
         "id", F.concat(F.lit("Document "), F.col("doc_id").cast("string")).alias("label"), F.col("body").alias("long_text"),
-        F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("created_date"),
-    ), table)
-    return read_loads(spark, table).where(F.col("id") > last_id)
+    ), now), table)
+    return spark.table(table).where(F.col("id") > last_id)
 
 
 # ---------------------------------------------------------------- casts and checks

@@ -8,14 +8,9 @@ re-running the query.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tablewright.functions.text import quoted
-from tablewright.sources.files import exists, publish_folder
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", max_records_per_file: int | None = None) -> DataFrame:
@@ -30,37 +25,3 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", max_recor
 def manifest(spark: SparkSession, entries: Sequence[tuple[str, int]], name_col: str = "output") -> DataFrame:
     """A small DataFrame of (output name, row count written)."""
     return spark.createDataFrame([(n, int(c)) for n, c in entries], f"{name_col} string, row_count bigint")
-
-
-def ensure_table(spark: SparkSession, table: str, schema: str) -> None:
-    """Create an empty Parquet table at ``table`` unless something is there."""
-    if not exists(spark, table):
-        spark.createDataFrame([], schema).write.parquet(table)
-
-
-def read_loads(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    """All rows of a table that ``insert_select`` appends to: its own files and every appended load."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    return (reader.schema(schema) if schema else reader).parquet(table)
-
-
-def insert_select(df: DataFrame, table: str) -> None:
-    """``INSERT INTO t (cols) SELECT ..``: align columns by name and cast to the table's types.
-
-    All or nothing: the rows are written to a hidden folder inside the table
-    and appear with one rename, as a load folder that ``read_loads`` reads.
-
-    Columns of the table that the query does not produce are filled with
-    NULL; query columns the table lacks are an error.
-    """
-    target = read_loads(df.sparkSession, table).schema
-    extra = set(df.columns) - {f.name for f in target.fields}
-    if extra:
-        raise ValueError(f"columns not in the target table: {sorted(extra)}")
-    aligned = df.select(*[
-        (F.col(quoted(f.name)) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in target.fields
-    ])
-    load = uuid.uuid4().hex
-    aligned.write.parquet(f"{table}/_load-{load}")
-    publish_folder(df.sparkSession, f"{table}/_load-{load}", f"{table}/load-{load}")

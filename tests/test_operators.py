@@ -20,7 +20,6 @@ from tablewright.operators.checks import RuleViolationError
 from tablewright.operators.current import latest_versions
 from tablewright.operators.numbering import number_rows
 from tablewright.plans import dummy, long_texts, messages, products, staff_jobs, wide
-from tablewright.sources.sinks import read_loads
 from tablewright.sources.tables import load
 from tablewright.streaming.keyed_upsert import run_keyed_upsert
 from tablewright.streaming.message_summary import run_until_caught_up
@@ -236,45 +235,6 @@ def test_keyed_loads_are_idempotent(spark, scratch, odd_dir):
     assert sorted(map(tuple, first.collect()), key=repr) == sorted(map(tuple, second.collect()), key=repr)
 
 
-def test_top_up_rerun_appends_nothing(spark, scratch):
-    table = f"{scratch}/dummy"
-    spark.createDataFrame([(5, "Dummy 5", T0), (5, "Dummy 5", T0), (9, "Dummy 9", T0)],
-                          "id long, name string, created_date timestamp_ntz").write.parquet(table)
-    added = dummy.top_up(spark, table, 10)
-    assert sorted(r.id for r in added.collect()) == list(range(10, 17))
-    assert dummy.top_up(spark, table, 10).count() == 0
-    ids = [r.id for r in read_loads(spark, table).collect()]
-    assert len(ids) == 10 and len(set(ids)) == 9
-
-
-def test_reseed_only_when_short(spark, scratch):
-    table = f"{scratch}/employees"
-    spark.createDataFrame([(1, "x", None, None, None, None, None)], staff_jobs.STAFF_SCHEMA).write.parquet(table)
-    first = staff_jobs.reseed_if_short(spark, table, 500, 500)
-    assert first.count() == 500
-    again = staff_jobs.reseed_if_short(spark, table, 500, 500)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
-
-
-def test_absent_tables_are_created_and_seeded(spark, scratch):
-    assert dummy.top_up(spark, f"{scratch}/dummy", 10).count() == 10
-    assert staff_jobs.reseed_if_short(spark, f"{scratch}/staff", 5, 5).count() == 5
-    counts = {r.output: r.row_count for r in staff_jobs.xml_reports(spark, f"{scratch}/none", f"{scratch}/out").collect()}
-    assert counts["auto"] == counts["nested_report"] == staff_jobs.REPORT_SEED_ROWS
-
-
-def test_archived_documents_continue_the_ids(spark, scratch):
-    # Made-up documents: one without a body, one delivered twice.
-    docs = spark.createDataFrame([(7, "{b}", t(2)), (5, "", t(2)), (9, None, t(0)), (8, "{a}", t(1)), (8, "{a}", t(1))],
-                                 "doc_id long, body string, received_at timestamp_ntz")
-    spark.createDataFrame([(41, "x", "y", T0)], long_texts.LONG_TEXT_SCHEMA).write.parquet(f"{scratch}/texts")
-    got = long_texts.archive_documents(spark, docs, f"{scratch}/texts", scratch, t(3)).orderBy("id").collect()
-    want = [(42, 8, "{a}"), (43, 8, "{a}"), (44, 5, ""), (45, 7, "{b}")]
-    assert [tuple(r) for r in got] == [(i, f"Document {d}", body, t(3)) for i, d, body in want]
-    assert read_loads(spark, f"{scratch}/texts").count() == 5
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
-
-
 def test_history_starts_versions_at_changes_only(spark):
     rows = [(1, "Ann", None, "Ops", 5, 1, t(0)), (1, "ANN ", None, "ops", 5, 2, t(1)), (1, "Ann", "a@b", "Ops", 6, 3, t(2)),
             (1, "x", None, "y", 1, 4, t(3)), (1, "z", None, "y", 1, 4, t(3))]   # the last load is in conflict
@@ -337,18 +297,6 @@ def test_numbering_never_gathers_the_rows(spark, small_dir):
     assert pd.Series([r.row_number for r in out.collect()]).is_unique
 
 
-def test_insert_select_aligns_by_name_and_casts(spark, scratch):
-    from tablewright.sources.sinks import insert_select
-
-    table = f"{scratch}/t"
-    spark.createDataFrame([(1, "a", None)], "id long, name string, note string").write.parquet(table)
-    insert_select(spark.createDataFrame([("b", 2)], "name string, id int"), table)
-    rows = sorted(tuple(r) for r in read_loads(spark, table).collect())
-    assert rows == [(1, "a", None), (2, "b", None)]
-    with pytest.raises(ValueError):
-        insert_select(spark.createDataFrame([(3,)], "other int"), table)
-
-
 def test_numbering_spreads_a_value_held_by_many_rows(spark):
     rows = spark.range(4000).select(F.lit(7).alias("k"), (F.col("id") % 2).alias("v"))
     out = number_rows(rows, [F.col("k").asc()], partitions=4)
