@@ -22,7 +22,7 @@ from tablewright.functions.tsql import (
 )
 from tablewright.operators.current import current_staff
 from tablewright.operators.relational import inline_rows, lookup_join, top_n_per_group
-from tablewright.operators.xml_publish import element, empty_element, ordered_fragments, raw_row_element, text_element
+from tablewright.operators.xml_publish import ordered_fragments, path_element, rows_as_xml
 from tablewright.plans.sqlparts import CURRENT_STAFF_CTE, dept_key, truncated_mean, xml_attr, xml_elem
 from tablewright.sources.sinks import write_table
 from tablewright.sources.tables import load, new_run_dir
@@ -57,10 +57,7 @@ def department_xml_report(current: DataFrame) -> DataFrame:
         F.sum("salary").alias("__sum"),
         F.count("salary").alias("__n"),
     )
-    fragment = empty_element(
-        "Employee",
-        [("Name", F.col("name")), ("Email", F.col("email")), ("Salary", F.col("salary").cast("string"))],
-    )
+    fragment = path_element("Employee", [("@Name", F.col("name")), ("@Email", F.col("email")), ("@Salary", F.col("salary"))])
     top = ordered_fragments(dept, ["department"], salary_order(), fragment, limit=3, out="top_employees")
     joined = stats.join(top, stats["department"].eqNullSafe(top["department"]), "left")
     return joined.select(
@@ -157,17 +154,9 @@ def department_lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def auto_element(table: str = "staff") -> F.Column:
-    """``FOR XML AUTO``: one element named after the table, columns as attributes."""
-    return empty_element(
-        table,
-        [
-            ("ID", F.col("id").cast("string")),
-            ("Name", F.col("name")),
-            ("Email", F.col("email")),
-            ("Department", F.col("department")),
-            ("Salary", F.col("salary").cast("string")),
-        ],
-    )
+    """One element named after the table, with its columns as attributes."""
+    return path_element(table, [("@ID", F.col("id")), ("@Name", F.col("name")), ("@Email", F.col("email")),
+                                ("@Department", F.col("department")), ("@Salary", F.col("salary"))])
 
 
 def staff_xml_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,37 +164,38 @@ def staff_xml_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _current(spark, tables_dir).select("id", auto_element("staff").alias("xml"))
 
 
-def directory_element() -> F.Column:
-    """Directory entry laid out by path aliases: attribute, description, contact, position."""
-    description = concat_skip_nulls(F.lit("Employee: "), F.col("name"), F.lit(" works in "), F.col("department"))
-    salary_text = F.concat(F.lit("$"), F.coalesce(format_n2("salary"), F.lit("")))
-    contact = element("Contact", children=[text_element("Name", "name"), text_element("Email", "email")],
-                      omit_when_empty=True)
-    position = element("Position", children=[text_element("Department", "department"),
-                                             text_element("Salary", salary_text)], omit_when_empty=True)
-    return element(
-        "Employee",
-        attributes=[("EmployeeID", F.col("id").cast("string"))],
-        children=[text_element("Description", description), contact, position],
+def directory_columns(current: DataFrame) -> DataFrame:
+    """The directory's columns, named by their place in a directory entry."""
+    return current.select(
+        "id",
+        F.col("id").alias("@EmployeeID"),
+        concat_skip_nulls(F.lit("Employee: "), F.col("name"), F.lit(" works in "), F.col("department")).alias("Description"),
+        F.col("name").alias("Contact/Name"),
+        F.col("email").alias("Contact/Email"),
+        F.col("department").alias("Position/Department"),
+        F.concat(F.lit("$"), F.coalesce(format_n2("salary"), F.lit(""))).alias("Position/Salary"),
     )
 
 
+def directory(current: DataFrame) -> DataFrame:
+    """One directory entry per employee."""
+    return rows_as_xml(directory_columns(current), "Employee", keep=["id"])
+
+
+def staff_directory_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employee directory as a table whose columns are named by their XML paths, for use in other layouts."""
+    return directory_columns(_current(spark, tables_dir)).drop("id")
+
+
 def staff_xml_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee directory in XML whose nesting follows the column aliases."""
-    return _current(spark, tables_dir).select("id", directory_element().alias("xml"))
+    return directory(_current(spark, tables_dir))
 
 
 def raw_engineering_element() -> F.Column:
-    return raw_row_element(
-        "EngineeringEmployee",
-        [
-            ("ID", F.col("id").cast("string")),
-            ("Name", F.col("name")),
-            ("Email", F.col("email")),
-            ("Department", F.col("department")),
-            ("Salary", F.col("salary").cast("string")),
-        ],
-    )
+    return path_element("EngineeringEmployee", [
+        ("ID", F.col("id")), ("Name", F.col("name")), ("Email", F.col("email")), ("Department", F.col("department")),
+        ("Salary", F.col("salary"))])
 
 
 def engineering_raw(current: DataFrame, department: str = "Engineering") -> DataFrame:
@@ -219,11 +209,9 @@ def staff_engineering_xml_raw(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def nested_employee_element() -> F.Column:
-    personal = empty_element("PersonalInfo", [("FullName", F.col("name")), ("Email", F.col("email"))])
-    employment = empty_element(
-        "EmploymentInfo", [("Salary", F.col("salary").cast("string")), ("Level", salary_level("salary"))]
-    )
-    return element("Employee", attributes=[("ID", F.col("id").cast("string"))], children=[personal, employment])
+    return path_element("Employee", [
+        ("@ID", F.col("id")), ("PersonalInfo/@FullName", F.col("name")), ("PersonalInfo/@Email", F.col("email")),
+        ("EmploymentInfo/@Salary", F.col("salary")), ("EmploymentInfo/@Level", salary_level("salary"))])
 
 
 def nested_report(current: DataFrame) -> DataFrame:
@@ -248,16 +236,9 @@ def staff_nested_xml_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def root_document_fragment() -> F.Column:
-    return element(
-        "Employee",
-        attributes=[("EmployeeID", F.col("id").cast("string"))],
-        children=[
-            text_element("FullName", "name"),
-            text_element("EmailAddress", "email"),
-            text_element("Department", "department"),
-            text_element("Salary", F.col("salary").cast("string")),
-        ],
-    )
+    return path_element("Employee", [
+        ("@EmployeeID", F.col("id")), ("FullName", F.col("name")), ("EmailAddress", F.col("email")),
+        ("Department", F.col("department")), ("Salary", F.col("salary"))])
 
 
 def staff_data_loss_counts(staff: DataFrame) -> DataFrame:
