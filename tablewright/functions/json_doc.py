@@ -25,6 +25,9 @@ from tablewright.functions.tsql import col_of
 # Marker placed after the document inside the wrapper array.
 SENTINEL = "␞ tablewright end of document ␞"
 
+# Marks numbers that are quoted for reading only.
+_MARK = "\u241f"
+
 # What precedes a number (strings are skipped whole), then the number, which is neither followed by more of
 # a number nor used as a key.
 _NUMBER = (
@@ -61,6 +64,19 @@ def with_document(df: DataFrame, text, out: str = "__doc") -> DataFrame:
     return parsed.withColumn(out, F.when(ok, _vget(w, "$[0]"))).drop("__wrapped")
 
 
+def as_strings(text, schema: str) -> Column:
+    """Read a document by ``schema``, in which a string may stand for any value.
+
+    Objects and arrays read so keep their key order and, after ``written_numbers``, the spelling of their numbers.
+    """
+    return F.from_json(F.regexp_replace(col_of(text), F.lit(_NUMBER), F.lit(f'$1"{_MARK}$2"')), schema)
+
+
+def written_numbers(text) -> Column:
+    """Text from ``as_strings`` with its numbers as they stand in the document."""
+    return F.regexp_replace(col_of(text), f'"{_MARK}([^"]*)"', "$1")
+
+
 def is_container(v, path: str) -> Column:
     """True when the value at ``path`` is an object or an array."""
     v = col_of(v)

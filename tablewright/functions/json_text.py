@@ -71,6 +71,11 @@ def json_fragments(text, path: list[str]) -> Column:
     return read.asNondeterministic()(col_of(text))
 
 
+def _storable(key: str) -> str:
+    """The key with every half of a surrogate pair that stands alone replaced, as no text can hold one."""
+    return key if key.isascii() else key.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _type_name(value) -> str:
     names = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number"}
     return names.get(type(value), "null")
@@ -83,7 +88,7 @@ def paths_of(text: str) -> Counter:
     while pending:
         path, value = pending.pop()
         if isinstance(value, dict):
-            inner = [(f"{path}.{key}", member) for key, member in value.items()]
+            inner = [(f"{path}.{_storable(key)}", member) for key, member in value.items()]
         elif isinstance(value, list):
             inner = [(f"{path}[*]", element) for element in value]
         else:

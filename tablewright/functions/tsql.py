@@ -123,19 +123,26 @@ def round_to_second(ts) -> Column:
     return seconds_to_ntz(seconds)
 
 
+# Date, optionally with a time and a zone, in the extended or the basic ISO 8601 format.
+_ISO8601 = (r"^(\d{4})-?(\d{2})-?(\d{2})(?:[Tt ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
+            r"(?:[Zz]|([+-]\d{2})(?::?(\d{2}))?)?)?$")
+
+
 def iso8601_to_utc_second(text) -> Column:
     """ISO 8601 text to a UTC wall-clock time rounded to the second.
 
-    Text carrying ``Z`` or an offset is converted to UTC; text without one is
-    taken as UTC already.  Unreadable text gives NULL.  The session time zone
-    plays no part: the instant is read with an explicit zone and turned into
-    epoch microseconds.
+    Text carrying ``Z`` or an offset is converted to UTC; text without one is taken as UTC already, and a date alone as its
+    first second.  Unreadable text gives NULL.  The session time zone plays no part: the instant is read with an
+    explicit zone and turned into epoch microseconds.
     """
     text = F.trim(col_of(text))
-    has_zone = text.rlike(r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    # A time alone has no instant; the cast would take today's date.
-    instant = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), zoned.try_cast("timestamp"))
-    micros = F.unix_micros(instant)
-    seconds = F.floor((micros + F.lit(500000)) / F.lit(1000000))
-    return seconds_to_ntz(seconds)
+
+    def part(i: int, missing: str) -> Column:
+        found = F.regexp_extract(text, _ISO8601, i)
+        return F.when(found == "", missing).otherwise(found)
+
+    written = F.concat(part(1, ""), F.lit("-"), part(2, ""), F.lit("-"), part(3, ""), F.lit("T"), part(4, "00"), F.lit(":"),
+                       part(5, "00"), F.lit(":"), part(6, "00"), F.lit("."), F.substring(part(7, "0"), 1, 6), part(8, "+00"),
+                       F.lit(":"), part(9, "00"))
+    micros = F.unix_micros(F.when(text.rlike(_ISO8601), written.try_cast("timestamp")))
+    return seconds_to_ntz(F.floor((micros + F.lit(500000)) / F.lit(1000000)))

@@ -51,6 +51,28 @@ def key_check(df: DataFrame, key: str, batch_col: str | None = None) -> DataFram
     return bad.join(versions, F.col(key).eqNullSafe(F.col("__key"))).select(*cols)
 
 
+def store_by_key(df: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
+    """Store rows as the catalog table ``ns.name``, dealt and sorted by ``key``, for joins that need not move them again."""
+    df.write.bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def new_key_check(batch: DataFrame, stored: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Keys of a new batch that the declared primary key would refuse: (key, batch_rows, stored_rows).
+
+    A key is refused if it is NULL, repeats within the batch or is stored already.  With ``stored`` from
+    ``store_by_key`` in as many ``buckets`` only the batch's keys are shuffled, so a check costs what the batch costs, not
+    what the table does.
+    """
+    keys = batch.select(F.col(key).alias("__key")).repartition(buckets, "__key")
+    counts = keys.groupBy("__key").agg(F.count(F.lit(1)).alias("batch_rows"))
+    # One row per stored match of a key; no row of the stored side is dealt anew.
+    held = stored.select(key).join(counts, F.col(key) == F.col("__key"), "right")
+    return held.groupBy("__key", "batch_rows").agg(F.count(key).alias("stored_rows")).where(
+        F.col("__key").isNull() | (F.col("batch_rows") > 1) | (F.col("stored_rows") > 0)
+    ).select(F.col("__key").alias(key), "batch_rows", "stored_rows")
+
+
 def column_checks(df: DataFrame, declared_lengths: Mapping[str, int], not_null: Sequence[str] = ()) -> DataFrame:
     """Per column: NULL count, declared length, over-length count, declared NOT NULL."""
     checks = []

@@ -14,7 +14,7 @@ from tablewright.operators import generate
 from tablewright.operators.checks import key_check
 from tablewright.operators.relational import union_by_position
 from tablewright.sources.loads import append_rows, create_table
-from tablewright.sources.sinks import write_table
+from tablewright.sources.sinks import write_observed, write_table
 from tablewright.sources.tables import load, new_run_dir
 
 TOP_UP_TARGET = 1_000_000
@@ -82,8 +82,9 @@ def repeated_scans(spark: SparkSession, rows: DataFrame, out_dir: str, target: i
     table = spark.read.parquet(f"{out_dir}/table")
     written = []
     for scan, columns in enumerate(SCANS, start=1):
-        stats = high_water_mark(write_table(table.select(*columns), f"{out_dir}/scan_{scan}")).first()
-        written.append((scan, ",".join(columns), stats["row_count"], stats["max_id"]))
+        stats = write_observed(table.select(*columns), f"{out_dir}/scan_{scan}",
+                               row_count=F.count(F.lit(1)), max_id=F.max("id"))
+        written.append((scan, ",".join(columns), stats["row_count"], stats["max_id"] or 0))
     return spark.createDataFrame(written, "scan int, column_names string, row_count bigint, max_id bigint")
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.json_doc import array_at, scalar_text, with_document
+from tablewright.functions.json_doc import array_at, as_strings, is_container, scalar_text, with_document, written_numbers
 from tablewright.functions.tsql import iso8601_to_utc_second
-from tablewright.sources.sinks import manifest, write_table
+from tablewright.sources.sinks import write_outputs, write_table
 from tablewright.sources.tables import load, new_run_dir
 
 
@@ -22,25 +22,32 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_docs(docs: DataFrame) -> DataFrame:
-    """Rows whose body is one JSON object, with ``__doc`` the parsed variant."""
-    return with_document(docs, "body").where(F.col("__doc").isNotNull())
-
-
-def _element_text(x: Column) -> Column:
-    return F.try_variant_get(x, "$", "string")
+    """Rows whose body is one JSON object, with ``__doc`` the parsed variant; stored ones are not parsed again."""
+    return (docs if "__doc" in docs.columns else with_document(docs, "body")).where(F.col("__doc").isNotNull())
 
 
 def user_rows(docs: DataFrame) -> DataFrame:
-    """One row per element of ``$.users`` with the element as ``__u``."""
+    """One row per element of ``$.users`` with the element as ``__u``.
+
+    ``__written`` holds the texts of its roles, for documents with an object or array
+    among the roles; in all others it is NULL, as scalars need no second reading.
+    """
     parsed = parsed_docs(docs)
-    return parsed.select(
-        "doc_id", "received_at", F.posexplode(array_at(F.col("__doc"), "$.users")).alias("position", "__u")
-    )
+    elements = array_at(F.col("__doc"), "$.users")
+    nested = F.exists(elements, lambda u: F.exists(array_at(u, "$.roles"), lambda role: is_container(role, "$")))
+    written = F.when(nested, as_strings("body", "users array<struct<roles: array<string>>>")["users"]["roles"])
+    return parsed.select("doc_id", "received_at", written.alias("__all"), F.posexplode(elements).alias("position", "__u")).select(
+        "doc_id", "received_at", "position", "__u", F.get("__all", F.col("position")).alias("__written"))
+
+
+def role_texts() -> Column:
+    """The texts of the roles in ``__u``: a string's content, anything else as written; NULL without a list of roles."""
+    return F.transform(array_at(F.col("__u"), "$.roles"), lambda role, i: F.when(
+        is_container(role, "$"), written_numbers(F.get("__written", i))).otherwise(F.try_variant_get(role, "$", "string")))
 
 
 def users(docs: DataFrame) -> DataFrame:
     u = F.col("__u")
-    roles = array_at(u, "$.roles")
     return user_rows(docs).select(
         "doc_id",
         F.col("position").cast("int").alias("position"),
@@ -48,7 +55,7 @@ def users(docs: DataFrame) -> DataFrame:
         scalar_text(u, "$.name").alias("user_name"),
         scalar_text(u, "$.email").alias("email"),
         scalar_text(u, "$.active").alias("is_active"),
-        F.transform(roles, _element_text).alias("roles"),
+        role_texts().alias("roles"),
     )
 
 
@@ -63,9 +70,9 @@ def user_roles(docs: DataFrame) -> DataFrame:
         "doc_id",
         scalar_text(u, "$.id").try_cast("bigint").alias("user_id"),
         scalar_text(u, "$.name").alias("user_name"),
-        F.explode(array_at(u, "$.roles")).alias("__r"),
+        F.explode(role_texts()).alias("role_name"),
     )
-    return rows.select("doc_id", "user_id", "user_name", _element_text(F.col("__r")).alias("role_name"))
+    return rows
 
 
 def user_json_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,19 +131,19 @@ def user_role_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def docs_load(spark: SparkSession, docs: DataFrame, out_dir: str) -> DataFrame:
-    """Validate documents, quarantine bad ones and write the four shredded tables."""
-    judged = with_document(docs, "body").withColumn("__valid", F.col("__doc").isNotNull()).drop("__doc")
-    staged = write_table(judged, f"{out_dir}/documents")
-    good = staged.where(F.col("__valid")).drop("__valid")
-    outputs = {
+    """Validate documents, quarantine bad ones and write the four shredded tables.
+
+    The documents are stored parsed, so all outputs come from one parse of each.
+    """
+    parsed = write_table(with_document(docs, "body"), f"{out_dir}/documents")
+    good = parsed.where(F.col("__doc").isNotNull())
+    return write_outputs(spark, out_dir, {
         "users": users(good),
         "roles": user_roles(good),
         "metadata": metadata(good),
         "active_users": active_users(good),
-        "quarantine": staged.where(~F.col("__valid")).drop("__valid"),
-    }
-    counts = [(name, write_table(frame, f"{out_dir}/{name}").count()) for name, frame in outputs.items()]
-    return manifest(spark, counts)
+        "quarantine": parsed.where(F.col("__doc").isNull()).drop("__doc"),
+    })
 
 
 def user_docs_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,9 +174,9 @@ def directory(docs: DataFrame) -> DataFrame:
 def user_directory_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the user directory, keyed by user, and a quarantine of unreadable documents."""
     out = new_run_dir(spark, "user_directory_load")
-    docs = with_document(_docs(spark, tables_dir), "body")
+    docs = write_table(with_document(_docs(spark, tables_dir), "body"), f"{out}/documents")
     write_table(docs.where(F.col("__doc").isNull()).drop("__doc"), f"{out}/quarantine")
-    return write_table(directory(_docs(spark, tables_dir)), f"{out}/directory")
+    return write_table(directory(docs), f"{out}/directory")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -9,6 +9,7 @@ lengths of 50, 100 and 255 characters.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,14 +27,16 @@ from tablewright.operators.checks import (
     key_check,
     length_damage,
     narrowing_damage,
+    new_key_check,
     not_null_damage,
     rule_violations,
+    store_by_key,
 )
 from tablewright.operators.current import latest_versions
 from tablewright.operators.numbering import number_rows
 from tablewright.operators.relational import always_false
 from tablewright.plans.sqlparts import latest_rows, truncated_mean
-from tablewright.sources.sinks import manifest, write_table
+from tablewright.sources.sinks import manifest, write_observed, write_table
 from tablewright.sources.tables import load, new_run_dir, table_path
 
 # Declared text lengths of the wide table, in characters.
@@ -169,6 +172,22 @@ def wide_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_check(_wide(spark, tables_dir), KEY, batch_col="batch_id")
 
 
+def wide_new_batch_keys(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+    """Keys of the latest load batch that the rows stored before it, or the batch itself, already have.
+
+    The earlier batches are stored by key once; checking a batch then moves only the batch.
+    """
+    rows = _wide(spark, tables_dir)
+    latest = rows.agg(F.max("batch_id")).first()[0]
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS wide_checks")
+    table = f"wide_checks.stored_{uuid.uuid4().hex}"
+    stored = store_by_key(rows.where(F.col("batch_id") < F.lit(latest)), table, KEY, buckets)
+    refused = write_table(new_key_check(rows.where(F.col("batch_id") == F.lit(latest)), stored, KEY, buckets),
+                          f"{new_run_dir(spark, 'wide_new_batch_keys')}/refused")
+    spark.sql(f"DROP TABLE {table}")
+    return refused
+
+
 def wide_column_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL and over-length counts of every column against the declared schema."""
     return column_checks(_wide(spark, tables_dir), DECLARED_LENGTHS, not_null=[KEY])
@@ -372,7 +391,8 @@ def load_and_report(spark: SparkSession, delivered: DataFrame, out_dir: str) ->
     good = delivered.where(valid)
     split = latest_versions(good, KEY, "loaded_at").staged(f"{out_dir}/_candidates")
     conflicts = split.conflicts_as_delivered(good, KEY, "loaded_at")
-    quarantine = write_table(bad.unionByName(conflicts), f"{out_dir}/quarantine")
+    rows = F.count(F.lit(1))
+    quarantined = write_observed(bad.unionByName(conflicts), f"{out_dir}/quarantine", n=rows)["n"]
     stored = write_table(split.kept, f"{out_dir}/stored")
     outputs = {
         "counts": count_cells(stored),
@@ -382,9 +402,9 @@ def load_and_report(spark: SparkSession, delivered: DataFrame, out_dir: str) ->
     }
     entries = []
     for name, frame in outputs.items():
-        entries.append((name, write_table(frame, f"{out_dir}/{name}").count()))
+        entries.append((name, write_observed(frame, f"{out_dir}/{name}", n=rows)["n"]))
     entries.append(("full_export", full_export(stored, f"{out_dir}/full_export").count()))
-    entries.append(("quarantine", quarantine.count()))
+    entries.append(("quarantine", quarantined))
     return manifest(spark, entries)
 
 
@@ -502,6 +522,14 @@ SELECT count(*) AS base_rows, CAST(count(*)::HUGEINT * count(*) * count(*) * cou
 
 ROW_NUMBERING_SQL = f"SELECT row_number() OVER (ORDER BY {_FULL_ORDER_SQL}) AS row_number, * FROM wide_rows"
 
+NEW_BATCH_KEYS_SQL = """
+WITH l AS (SELECT max(batch_id) AS b FROM wide_rows),
+n AS (SELECT row_id, count(*) AS batch_rows FROM wide_rows, l WHERE batch_id = b GROUP BY row_id),
+s AS (SELECT row_id, count(*) AS stored_rows FROM wide_rows, l WHERE batch_id < b GROUP BY row_id)
+SELECT row_id, batch_rows, coalesce(stored_rows, 0) AS stored_rows FROM n LEFT JOIN s USING (row_id)
+WHERE row_id IS NULL OR batch_rows > 1 OR stored_rows > 0
+"""
+
 KEY_CHECK_SQL = """
 WITH c AS (SELECT row_id, count(*) AS row_count, count(DISTINCT batch_id) AS batches FROM wide_rows GROUP BY row_id),
 v AS (SELECT row_id, count(*) AS distinct_versions FROM (SELECT DISTINCT * FROM wide_rows) GROUP BY row_id)
