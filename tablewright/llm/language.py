@@ -38,6 +38,16 @@ class LanguageModel:
         return np.zeros(len(self.languages))
 
 
+def words_of(text: str) -> Counter:
+    """Runs of letters in lower case with their counts; fractions and raised digits are no letters."""
+    words = Counter(_LETTERS.findall(text.lower()))
+    for mixed in [word for word in words if not word.isalpha()]:
+        times = words.pop(mixed)
+        for word in "".join(c if c.isalpha() else " " for c in mixed).split():
+            words[word] += times
+    return words
+
+
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                          docs_per_language: int = 4000, max_words: int = 40_000, max_grams: int = 40_000,
                          longest: int = 4) -> LanguageModel:
@@ -108,7 +118,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         for batch in batches:
             languages, scores = [], []
             for text in batch.column(1):
-                words = Counter(_LETTERS.findall((text.as_py() or "").lower()))
+                words = words_of(text.as_py() or "")
                 if not words or not m.languages:
                     languages.append(UNKNOWN)
                     scores.append(0.0)

@@ -2,41 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.passages import known_passages
 from tablewright.llm.textwork import WORD, computed_once, row_key
-from tablewright.sources.tables import new_run_dir
 
 _SPACE = r"[\x20\x09-\x0D]"
-_PLACE = 2**31 - 1  # bits of a packed value that hold a position
-
-
-def _windowed(df: DataFrame, name: str, width: int, combine: Callable[..., Column]) -> DataFrame:
-    """Replace the array ``name`` by ``combine`` over every ``width`` neighbours.
-
-    Windows grow up to fourfold at a time from up to four overlapping smaller ones, so ``combine`` must give
-    equal values for equal neighbours however they overlap.
-    """
-    have = 1
-    while have < width:
-        wide = min(width, 4 * have)
-        others = [*range(have, wide - have, have), wide - have]
-        windows = F.transform(
-            F.slice(name, F.lit(1), F.greatest(F.size(name) - (wide - have), F.lit(0))),
-            lambda x, i: combine(x, *[F.get(F.col(name), i + o) for o in others]))
-        df = computed_once(df, __wide=windows).drop(name).withColumnRenamed("__wide", name)
-        have = wide
-    return df
-
-
-def _with_grams(df: DataFrame, width: int) -> DataFrame:
-    """Add ``grams``, the hash of every ``width`` neighbouring words, and drop ``text``."""
-    words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), f"{_SPACE}+")
-    hashed = computed_once(df, grams=F.transform(words, lambda w: F.xxhash64(w))).drop("text")
-    return _windowed(hashed, "grams", width, F.xxhash64)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -44,66 +20,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Returns (key, opens, closes): ``row_key`` of the row and, per run, its first word and the one after its last.
 
-    A word goes if a window of ``min_words`` words around it has an equal one at an earlier place (by id, then
-    position) that it does not overlap.  Each window has an anchor, its word run with the smallest hash, so
-    equal windows share their anchor, and only windows with a repeated anchor are compared.  Texts that are
-    equal as a whole are compared once; all but the first go.
+    A word goes if a window of ``min_words`` words around it has an equal one in a document with a smaller id, or
+    earlier in its own text without overlap.  Fingerprints are the minima of the windows' short word runs, so equal
+    windows always share theirs; matches are extended from shared fingerprints as far as the texts agree.
     """
-    spark = docs.sparkSession
-    run = new_run_dir(spark, "lines")
-    gram = 1
-    while gram * 8 <= min_words:
-        gram *= 4
-    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
-        F.regexp_count("text", F.lit(WORD)) >= min_words)
-
-    grams = _with_grams(texts.withColumn("whole", F.xxhash64("text")), gram)
-    ranked = computed_once(grams, least=F.transform(
-        "grams", lambda g, i: g.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(i.cast("long"))))
-    ranked = _windowed(ranked, "least", min_words - gram + 1, F.least)
-    # Neighbouring windows mostly share their anchor: one entry for each run of them.
-    begins = computed_once(ranked, begins=F.filter(F.transform("least", lambda x, i: F.when(
-        (i == 0) | (x != F.get(F.col("least"), i - 1)),
-        F.struct(F.get(F.col("grams"), x.bitwiseAND(F.lit(_PLACE)).cast("int")).alias("gram"), i.alias("start")),
-    )), lambda x: x.isNotNull()))
-    begins.select("key", "id", "whole", F.transform("begins", lambda x, i: F.struct(
-        x.gram.alias("gram"), x.start.alias("start"),
-        (F.coalesce(F.get(F.col("begins"), i + 1).start, F.size("least")) - 1).alias("last"),
-    )).alias("anchors")).write.parquet(f"{run}/anchors")
-    rows = spark.read.parquet(f"{run}/anchors")
-
-    first = rows.groupBy("whole").agg(F.min(F.struct("id", "key")).alias("first")).select("whole", F.col("first.key").alias("first"))
-    rows.select("key", "whole").join(first, "whole").select("key", (F.col("key") == F.col("first")).alias("first")).distinct(
-    ).write.parquet(f"{run}/texts")
-    distinct = spark.read.parquet(f"{run}/texts")
-
-    anchors = rows.select("key", "whole", F.explode("anchors").alias("at")).select("key", "whole", "at.*")
-    place = F.xxhash64("whole", "start")
-    shared = anchors.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("gram")
-    marks = anchors.join(shared, "gram").groupBy("key").agg(F.collect_set(F.struct("start", "last")).alias("marks"))
-    marked = texts.join(marks.join(distinct.where("first"), "key").select("key", "marks"), "key")
-    window = _with_grams(marked, min_words)
-    window.select("key", "id", "grams", F.explode("marks").alias("mark")).select(
-        "key", "id", F.posexplode(F.slice("grams", F.col("mark.start") + 1, F.col("mark.last") - F.col("mark.start") + 1)),
-        "mark.start",
-    ).select("key", "id", (F.col("start") + F.col("pos")).alias("start"), F.col("col").alias("window")).write.parquet(f"{run}/windows")
-    windows = spark.read.parquet(f"{run}/windows")
-
-    earliest = windows.groupBy("window").agg(
-        F.min(F.struct("id", "key", "start")).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
-    later = windows.join(earliest, "window").where(
-        (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.start") + min_words))
-    starts = computed_once(later.groupBy("key").agg(F.collect_set("start").alias("found")), starts=F.sort_array("found"))
-    at = F.col("starts")
-    runs = starts.select(
-        "key",
-        F.filter(at, lambda x, i: (i == 0) | (x > F.get(at, i - 1) + min_words)).alias("opens"),
-        F.transform(F.filter(at, lambda x, i: F.coalesce(F.get(at, i + 1) > x + min_words, F.lit(True))),
-                    lambda x: x + min_words).alias("closes"),
-    )
-    copies = distinct.where("not first").select(
-        "key", F.array(F.lit(0)).alias("opens"), F.array(F.lit(_PLACE)).alias("closes"))
-    return runs.unionByName(copies)
+    ranges = known_passages(docs, id_col, text_col, min_words, own_repeats=True).groupBy("key").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("last").alias("lasts"))
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            opens, closes = [], []
+            for starts, lasts in zip(batch.column(1), batch.column(2)):
+                start, end = starts.values.to_numpy(), lasts.values.to_numpy() + min_words
+                order = np.argsort(start)
+                reach = np.maximum.accumulate(end[order])
+                new = np.r_[True, start[order][1:] > reach[:-1]]
+                opens.append(start[order][new])
+                closes.append(reach[np.r_[np.flatnonzero(new)[1:] - 1, len(reach) - 1]])
+            kind = pa.list_(pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(opens, kind), pa.array(closes, kind)], ["key", "opens", "closes"])
+
+    return ranges.mapInArrow(merged, "key long, opens array<int>, closes array<int>")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

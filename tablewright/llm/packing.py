@@ -42,6 +42,26 @@ def byte_tokenizer(vocabulary: str):
     return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encoded(vocabulary: str, text: str) -> list[int]:
+    """The ids of a text of any kind.
+
+    The fast encoder gives up on very long runs of white space, which the slower library reads.
+    """
+    try:
+        return byte_tokenizer(vocabulary).encode(text, allowed_special="all")
+    except BaseException as stopped:  # a panic of the encoder is no Exception
+        if isinstance(stopped, (KeyboardInterrupt, SystemExit, MemoryError)):
+            raise
+        return plain_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
+@functools.cache
+def plain_tokenizer(vocabulary: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(vocabulary)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenise every whole text and cut only documents longer than ``capacity``.
@@ -58,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     id_type = docs.schema[id_col].dataType
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(byte_tokenizer(vocabulary.value).encode, allowed_special="all")
+        encode = functools.partial(encoded, vocabulary.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

@@ -51,10 +51,22 @@ def _windows(texts: pa.Array, min_words: int) -> Iterator[tuple[int, np.ndarray,
         yield first, owner[at], at - firsts[owner[at]], anchors[at], run_hashes(words, min_words)[at]
 
 
-def _blocks(min_words: int):
+def _own_repeats(text: np.ndarray, at: np.ndarray, window: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of runs of windows that their own text has before, without overlap."""
+    order = np.lexsort((at, window, text))
+    new = np.r_[True, (text[order][1:] != text[order][:-1]) | (window[order][1:] != window[order][:-1])][: len(order)]
+    first = at[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    again = np.zeros(len(at) + 2, bool)
+    again[1:-1][order] = at[order] >= first + min_words
+    # Windows of two texts are never neighbours in one run: the first window of a text has nothing before it.
+    return np.flatnonzero(again[1:-1] & ~again[:-2]), np.flatnonzero(again[1:-1] & ~again[2:])
+
+
+def _blocks(min_words: int, own_repeats: bool):
     """Arrow mapper from (key, id, text) to the text's blocks: runs of windows with one anchor.
 
-    A block has at most ``min_words`` windows, so its first and last window and their distance tell its words.
+    A block has at most ``min_words`` windows, so its first and last window and their distance tell its words.  With
+    ``own_repeats`` there are also rows without anchor and block for runs that the same text has before.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,6 +83,13 @@ def _blocks(min_words: int):
                     [batch.column(0).take(row), batch.column(1).take(row), pa.array(anchor[begin].view(np.int64)),
                      pa.array(content.view(np.int64)), pa.array(at[begin].astype(np.int32)), pa.array(at[end].astype(np.int32))],
                     ["key", "id", "anchor", "block", "start", "last"])
+                if own_repeats:
+                    begin, end = _own_repeats(text, at, window, min_words)
+                    row, nothing = pa.array(text[begin] + first), pa.nulls(len(begin), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(row), batch.column(1).take(row), nothing, nothing,
+                         pa.array(at[begin].astype(np.int32)), pa.array(at[end].astype(np.int32))],
+                        ["key", "id", "anchor", "block", "start", "last"])
 
     return blocks
 
@@ -98,11 +117,13 @@ def _marked_windows(min_words: int):
     return windows
 
 
-def known_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
+def known_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
+                   own_repeats: bool = False) -> DataFrame:
     """Windows of ``min_words`` words that a document with a smaller id has, as rows (key, start, last).
 
     ``key`` is the ``row_key`` of the document; ``start`` and ``last`` are the first words of the first and last
     window of a range.  A NULL id counts as the largest.  Blocks and windows are compared by 128 bits of hashes.
+    With ``own_repeats`` windows count too that begin in the same text at least ``min_words`` words before.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "passages")
@@ -113,8 +134,9 @@ def known_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     texts = docs.select(row_key(id_col, text_col).alias("key"),
                         F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
-    blocks = written(texts.mapInArrow(
-        _blocks(min_words), "key long, id long, anchor long, block long, start int, last int"), "blocks")
+    found = written(texts.mapInArrow(
+        _blocks(min_words, own_repeats), "key long, id long, anchor long, block long, start int, last int"), "blocks")
+    blocks = found.where("block is not null")
     index = written(blocks.groupBy("anchor", "block").agg(
         F.min("id").alias("first"), (F.max("id") > F.min("id")).alias("again"), F.count(F.lit(1)).alias("places")), "index")
     # Different blocks with one anchor may share windows if they come from different documents.
@@ -132,8 +154,9 @@ def known_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     seen = written(windows.groupBy("anchor", "window").agg(
         F.min("id").alias("first"), F.max("id").alias("high"), F.count(F.lit(1)).alias("places"),
     ).where("first < high").drop("high"), "seen")
-    return factors.unionByName(lookup(windows, seen, ["anchor", "window"], "places").where("first < id").select(
+    passages = factors.unionByName(lookup(windows, seen, ["anchor", "window"], "places").where("first < id").select(
         "key", "start", F.col("start").alias("last")))
+    return passages.unionByName(found.where("block is null").select("key", "start", "last")) if own_repeats else passages
 
 
 def remove_known_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
