@@ -53,10 +53,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     back unchanged, NULL stays NULL, exact repeats of a whole row count as one document and are treated alike.
     """
     passages = repeated_passages(docs, id_col, text_col, min_words)
-    rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("key"))
+    rows = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("key"))
     # Every piece is a word with the white space after it; white space before the first word is a piece too.
     found = computed_once(
-        rows.join(passages, "key", "left"), changed=F.col("opens").isNotNull(), lines=F.split("text", "\n"),
+        rows.join(passages, "key", "left").withColumn("text", F.col("doc")[text_col]), changed=F.col("opens").isNotNull(), lines=F.split("text", "\n"),
         pieces=F.when(F.col("opens").isNotNull(), F.split("text", f"(?<={_SPACE})(?!{_SPACE})")),
         lead=F.col("text").rlike(f"^{_SPACE}").cast("int"),
     )

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -284,6 +285,35 @@ def test_page_text(spark):
     assert pages.main_text(pages.text_blocks(html[1]), pages.text_blocks(html[2])) == "Only here"
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<form><article><p>A</p></article></form>', "A"),
+    ('<div class="page with-sidebar"><article><p>A</p></article><div class="sidebar">s</div></div>', "A"),
+    ('<article><h2 id="related-work">R</h2><p id="comment-on-method">C</p><div class="ad">x</div></article>', "R\nC"),
+    ('<main>M</main><section id="comments"><article class="comment">c</article></section>', "M"),
+    ('<p id="notice">A</p><p class="cookie-notice">b</p>a < b <a href="', "A\na < b"),
+])
+def test_only_marked_parts_are_hidden(html, text):
+    assert pages.main_text(pages.text_blocks(html), []) == text
+
+
+@pytest.mark.parametrize("part", ["<div><span></p></i>", "<b>", "<!--", "<a x='", "<li><b>x"])
+def test_broken_pages_take_linear_time(part):
+    start = time.process_time()
+    pages.text_blocks(part * (10**6 // len(part)))
+    assert time.process_time() - start < 30
+
+
+def test_long_white_space_is_tokenised():
+    vocabulary = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read()
+    text = "a" + " " * 1_200_000 + "b"
+    assert packing.encoded(vocabulary, text) == packing.plain_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
+def test_fractions_and_raised_digits_are_no_letters():
+    assert language.words_of("½ ² 3") == {}
+    assert language.words_of("a½b A x1") == {"a": 2, "b": 1, "x": 1}
+
+
 @pytest.mark.parametrize("ranges", ["1", "7"])
 def test_page_frames_go_from_copies_and_at_range_edges(spark, ranges):
     frame = "<div>Site name</div><p>Story {}</p><div>Imprint</div>"
