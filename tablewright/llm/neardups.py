@@ -78,8 +78,8 @@ def candidate_groups(sets: DataFrame, similarity: float, trees: int, depth: int)
     """
     spark = sets.sparkSession
     run = new_run_dir(spark, "paths")
-    # A pair at the threshold shares this many tokens but for a chance below one in ten million.
-    enough = POSITIONS * similarity - 6.4 * (POSITIONS * similarity * (1 - similarity)) ** 0.5
+    # A pair at the threshold shares this many tokens but for a chance of about one in 10,000.
+    enough = POSITIONS * similarity - 4.3 * (POSITIONS * similarity * (1 - similarity)) ** 0.5
 
     def compare(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         tokens = fixed_rows(table.column("tokens"), "<u4")
