@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,19 @@ def _branch(rows: DataFrame, similarity: float) -> DataFrame:
     return rows.select("node", "set", "tokens").mapInArrow(children, "node long, set long")
 
 
+def least_shared_tokens(similarity: float, missed: float = 1e-7) -> int:
+    """Fewest equal minwise tokens of a pair at ``similarity``, but for a chance of ``missed``.
+
+    Each of the tokens is equal with a chance of ``similarity``, so their number is binomial.
+    """
+    below = 0.0
+    for n in range(POSITIONS + 1):
+        below += comb(POSITIONS, n) * similarity**n * (1 - similarity) ** (POSITIONS - n)
+        if below > missed:
+            return n
+    return POSITIONS
+
+
 def candidate_groups(sets: DataFrame, similarity: float, trees: int, depth: int) -> DataFrame:
     """Groups that hold every pair of similar sets, found by chosen paths: rows (node, component).
 
@@ -78,8 +92,7 @@ def candidate_groups(sets: DataFrame, similarity: float, trees: int, depth: int)
     """
     spark = sets.sparkSession
     run = new_run_dir(spark, "paths")
-    # A pair at the threshold shares this many tokens but for a chance of about one in 10,000.
-    enough = POSITIONS * similarity - 4.3 * (POSITIONS * similarity * (1 - similarity)) ** 0.5
+    enough = least_shared_tokens(similarity)
 
     def compare(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         tokens = fixed_rows(table.column("tokens"), "<u4")
