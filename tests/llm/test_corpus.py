@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm import language, licences, lines, mixing, neardups, packing, pages, quality, repeats, vectors
+from tablewright.llm import language, licence_texts, licences, lines, mixing, neardups, packing, pages, quality, repeats, vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, key string, component int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -236,13 +236,60 @@ def test_passages_go_wherever_they_begin_and_end(spark):
 
 
 def test_licence_notices(spark, empty):
-    text = "Some prose here.\nReleased under the MIT License.\nThis work is licensed under the GNU General Public License, version 2."
-    rows = [(1, text), (2, "The license to publish this work under a new name."), (3, None), (4, "")]
-    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.line, r.licence) for r in found) == [(1, 2, "MIT"), (1, 3, "GPL-2.0")]
+    mit = licence_texts.TEXTS["MIT"]
+    commented = "\n".join(f"# {line}" for line in mit.strip().split("\n"))
+    rows = [
+        (1, "Some prose here.\nReleased under the MIT License.\n"
+            "This work is licensed under the GNU General Public License, version 2."),
+        (2, "The license to publish this work under a new name."), (3, None), (4, ""), (5, "licensed"),
+        (6, "x = 1\n# SPDX-License-Identifier: GPL-3.0-only\ny = 2"),
+        (7, "This file is released under the MIT License, see LICENSE."),
+        (8, "Copyright (c) 2024 Acme Inc. All rights reserved."),
+        (9, f"#!/bin/sh\n# Copyright Acme\n{commented}\nexit 0"),
+        (10, "Released under\nthe BSD 3-Clause\nLicense"),
+        (11, licence_texts.TEXTS["BSD-2-Clause"] + "\n" + licence_texts.TEXTS["BSD-3-Clause"]),
+        (12, "prose " * 50_000 + mit.replace("publish, ", "") + "prose of the software " * 20_000),
+        (13, licence_texts.GNU_HEADER.format(name="GNU General Public License", version="2")),
+    ]
+    found = licences.find_licences(spark.createDataFrame(rows + rows[:1], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.licence) for r in found) == [
+        (1, 2, "MIT"), (1, 2, "MIT"), (1, 3, "GPL-2.0"), (1, 3, "GPL-2.0"), (6, 2, "GPL-3.0"), (7, 1, "MIT"),
+        (8, 1, "all-rights-reserved"), (9, 3, "MIT"), (10, 1, "BSD-3-Clause"), (11, 2, "BSD-2-Clause"),
+        (11, 18, "BSD-3-Clause"), (12, 2, "MIT"), (13, 2, "GPL-2.0")]
     assert licences.find_licences(empty).count() == 0
 
 
+def test_licences_match_a_comparison_of_all_runs(spark):
+    templates = {"A": ["a b c d e f g", "b c"], "B": ["a b c d x y", "c d c d c e 1.0"], "C": ["1 2 3"]}
+
+    def plain(text):
+        words = [w.rstrip(".") for w in re.findall(r"[\w.]+", text.lower()) if w.strip(".")]
+        lines = [i for i, line in enumerate(text.split("\n"), 1) for w in re.findall(r"[\w.]+", line) if w.strip(".")]
+        pairs, runs = list(zip(words, words[1:])), []
+        for licence, theirs in ((k, t.split()) for k, texts in templates.items() for t in texts):
+            theirs = list(zip(theirs, theirs[1:]))
+            for i in range(len(pairs)):
+                ours = set(pairs[i: i + len(theirs)])
+                shared = len(ours & set(theirs))
+                dice = 2 * shared / (len(ours) + len(set(theirs)))
+                if pairs[i] in theirs and dice >= 0.8:
+                    runs.append((-shared, -dice, licence, i, i + len(theirs)))
+        kept = []
+        for run in sorted(runs):
+            if all(run[3] > k[4] or k[3] > run[4] for k in kept):
+                kept.append(run)
+        return [(lines[run[3]], run[2], round(-run[1], 9)) for run in kept]
+
+    rnd = random.Random(8)
+    texts = ["".join(rnd.choice("abcdefgxy") + rnd.choice([" ", " ", " ", "\n", ". "]) for _ in range(60)) for _ in range(60)]
+    texts += ["q a b c d e f g a b c D, e f\ng", "a b c d x y a b c d e f g", "c d c d c e 1.0.", "1 2\n3", "1 2 4"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = licences.find_licences(docs, templates).collect()
+    expected = sorted((i, *notice) for i, text in enumerate(texts) for notice in plain(text))
+    assert len(expected) > 20
+    assert sorted((r.doc_id, r.line, r.licence, round(r.dice, 9)) for r in found) == expected
+
+
 def test_text_statistics_match_a_plain_count(docs, empty):
     def plain(text):
         text = text or ""
