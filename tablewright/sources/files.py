@@ -34,6 +34,12 @@ def sub_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [s.getPath().toString() for s in fs.globStatus(hpath) or []]
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Make a finished hidden folder visible under its final name, in one step."""
     fs, hpath = _fs_and_path(spark, staged)

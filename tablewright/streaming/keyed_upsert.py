@@ -1,8 +1,8 @@
 """A keyed table kept current from a stream of arriving rows.
 
-The table holds, per key, the distinct rows of its latest version: one row, or several when deliveries conflict.
-A micro-batch joins the stored rows of the buckets it touches and goes through the same version selection as a
-batch load.  No streaming state is kept, and work per micro-batch follows the touched buckets, not the table.
+A micro-batch adds its rows to the stored ones; readers pick the latest version of every key by the same selection
+as a batch load.  Older versions go when a bucket is merged.  No streaming state is kept, and what a micro-batch
+writes follows its own rows, not the table.
 Rows with a NULL key go to their own quarantine through an append-only file sink, which is exactly-once through
 its own commit log.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.current import latest_versions
-from tablewright.streaming.buckets import BUCKETS, publish_buckets, read_buckets, touched_buckets
+from tablewright.streaming.buckets import BUCKETS, add_rows, read_buckets
 
 
 def start_keyed_upsert(spark: SparkSession, source: str, schema: str, key: str, time_col: str,
@@ -33,13 +33,9 @@ def start_keyed_upsert(spark: SparkSession, source: str, schema: str, key: str,
     rows = reader.parquet(source)
 
     def update(batch: DataFrame, epoch_id: int) -> None:
-        def content() -> DataFrame:
-            stored = read_buckets(batch.sparkSession, f"{out_dir}/table", schema, touched_buckets(batch, [key], buckets))
-            split = latest_versions(stored.unionByName(batch), key, time_col)
-            return split.kept.withColumn("conflict", F.lit(False)).unionByName(
-                split.conflicts.withColumn("conflict", F.lit(True)))
-
-        publish_buckets(f"{out_dir}/table", epoch_id, [key], buckets, content, batch.sparkSession)
+        # All distinct rows of a key's latest version stay, so that conflicts remain visible.
+        add_rows(f"{out_dir}/table", epoch_id, [key], buckets, batch,
+                 lambda found: latest_versions(found, key, time_col).counted.select(*batch.columns))
 
     table_query = (
         rows.where(F.col(key).isNotNull()).writeStream.option("checkpointLocation", f"{checkpoint}/table")
@@ -64,10 +60,10 @@ def run_keyed_upsert(spark: SparkSession, source: str, schema: str, key: str, ti
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
-    return read_table(spark, f"{out_dir}/table", schema)
+    return read_table(spark, f"{out_dir}/table", schema, key, time_col)
 
 
-def read_table(spark: SparkSession, table: str, schema: str, conflicts: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, table: str, schema: str, key: str, time_col: str, conflicts: bool = False) -> DataFrame:
     """The kept rows, one per key, or the rows of keys whose latest version is in conflict."""
-    rows = read_buckets(spark, table, f"{schema}, conflict boolean")
-    return rows.where(F.col("conflict") == conflicts).drop("conflict")
+    split = latest_versions(read_buckets(spark, table, schema), key, time_col)
+    return split.conflicts if conflicts else split.kept

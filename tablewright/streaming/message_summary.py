@@ -1,18 +1,19 @@
 """Run summaries maintained from a stream of script messages.
 
 Messages arrive as Parquet files in any order, possibly more than once.  Each micro-batch adds its messages to a
-stored table that holds every ``(run_id, seq)`` once, in buckets of runs, and then summarises the runs of the
-touched buckets anew.  Both tables are published by version, so a stopped query that is started again with the
+stored table in buckets of runs, and then summarises the runs that it brought messages of, each ``(run_id, seq)``
+once.  Both tables are published by version, so a stopped query that is started again with the
 same checkpoint neither loses nor re-counts a message, and no streaming state is kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.plans.messages import SUMMARY_COLUMNS, run_summary
-from tablewright.streaming.buckets import BUCKETS, publish_buckets, read_buckets, touched_buckets
+from tablewright.streaming.buckets import BUCKETS, add_rows, read_buckets, touched_buckets
 
 MESSAGE_SCHEMA = "run_id bigint, seq bigint, logged_at timestamp_ntz, severity int, code int, message string"
 SUMMARY_SCHEMA = (
@@ -21,6 +22,15 @@ SUMMARY_SCHEMA = (
 )
 
 
+def _each_message_once(messages: DataFrame) -> DataFrame:
+    return messages.dropDuplicates(["run_id", "seq"])
+
+
+def _newest_summaries(runs: DataFrame) -> DataFrame:
+    newest = runs.groupBy("run_id").agg(F.max_by(F.struct(*runs.columns), "version").alias("newest"))
+    return newest.select("newest.*")
+
+
 def start_summary(spark: SparkSession, source: str, checkpoint: str, summary_path: str,
                   max_files_per_trigger: int | None = None, available_now: bool = True,
                   file_glob: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
@@ -38,14 +48,12 @@ def start_summary(spark: SparkSession, source: str, checkpoint: str, summary_pat
 
     def update(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        touched = touched_buckets(batch, ["run_id"], buckets)
-
-        def stored() -> DataFrame:
-            return read_buckets(session, f"{summary_path}/messages", batch.schema, touched)
-
-        publish_buckets(f"{summary_path}/messages", epoch_id, ["run_id"], buckets,
-                        lambda: stored().unionByName(batch).dropDuplicates(["run_id", "seq"]), session)
-        publish_buckets(f"{summary_path}/runs", epoch_id, ["run_id"], buckets, lambda: run_summary(stored()), session)
+        add_rows(f"{summary_path}/messages", epoch_id, ["run_id"], buckets, batch, _each_message_once)
+        stored = read_buckets(session, f"{summary_path}/messages", batch.schema, touched_buckets(batch, ["run_id"], buckets))
+        runs = batch.select(F.col("run_id").alias("changed")).distinct()
+        changed = stored.join(runs, F.col("run_id").eqNullSafe(F.col("changed")), "left_semi")
+        summary = run_summary(_each_message_once(changed)).withColumn("version", F.lit(epoch_id).cast("long"))
+        add_rows(f"{summary_path}/runs", epoch_id, ["run_id"], buckets, summary, _newest_summaries)
 
     writer = arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -64,4 +72,4 @@ def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, summa
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     """One row per run, from the last published state."""
-    return read_buckets(spark, f"{summary_path}/runs", SUMMARY_SCHEMA)
+    return _newest_summaries(read_buckets(spark, f"{summary_path}/runs", f"{SUMMARY_SCHEMA}, version bigint")).drop("version")

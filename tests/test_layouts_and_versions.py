@@ -1,5 +1,6 @@
 """Tables of several part files, rows without load times and documents at the edge of validity."""
 
+import glob
 import json
 from collections import Counter
 
@@ -13,7 +14,8 @@ from tablewright.operators.current import latest_versions
 from tablewright.plans import documents, messages, streams, wide
 from tablewright.sources import catalog
 from tablewright.sources.tables import load
-from tablewright.streaming.buckets import publish_buckets, read_buckets, touched_buckets
+from tablewright.streaming.buckets import add_rows, publish_buckets, read_buckets, superseded_folders, touched_buckets
+from tablewright.streaming.keyed_upsert import run_keyed_upsert
 
 
 def test_streams_read_tables_of_several_files(spark, small_dir, scratch):
@@ -70,6 +72,43 @@ def test_a_stop_before_publishing_leaves_the_last_version(spark, scratch):
     assert got == {i: -1 if i == 7 else i for i in range(50)}
 
 
+def test_a_small_arrival_writes_few_rows(spark, scratch):
+    schema = "k long, v long, t timestamp_ntz"
+    arrivals, table = f"{scratch}/arrivals", f"{scratch}/out/table"
+
+    def arrive(first, last, value):
+        spark.range(first, last).select(
+            F.col("id").alias("k"), F.lit(value).cast("long").alias("v"),
+            F.make_date(F.lit(2025), F.lit(1), F.lit(value)).cast("timestamp_ntz").alias("t"),
+        ).coalesce(1).write.mode("append").parquet(arrivals)
+        return run_keyed_upsert(spark, arrivals, schema, "k", "t", f"{scratch}/out", f"{scratch}/checkpoint", buckets=4)
+
+    assert arrive(0, 20_000, 1).count() == 20_000
+    expected = {k: 1 for k in range(20_000)}
+    for value in (2, 3):
+        got = arrive(value * 100, value * 100 + 200, value)
+        expected.update((k, value) for k in range(value * 100, value * 100 + 200))
+        assert {r.k: r.v for r in got.collect()} == expected
+        newest = max(glob.glob(f"{table}/v*"))
+        assert spark.read.option("recursiveFileLookup", True).parquet(newest).count() == 200
+    assert superseded_folders(spark, table) == []
+
+
+def test_changes_are_merged_once_they_outgrow_a_bucket(spark, scratch):
+    table = f"{scratch}/t"
+    merge = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    for version in range(12):
+        rows = spark.range(50).select(F.col("id").alias("k"), F.lit(version).cast("long").alias("v"))
+        for _ in range(2):  # the second run repeats a published version
+            add_rows(table, version, ["k"], 2, rows, merge)
+        found = read_buckets(spark, table, rows.schema)
+        assert found.count() <= 200
+        assert {tuple(r) for r in merge(found).collect()} == {(k, version) for k in range(50)}
+    add_rows(table, 12, ["k"], 2, rows.limit(0), merge)
+    gone = superseded_folders(spark, table)
+    assert gone and not any(f"v{11:012d}" in folder for folder in gone)
+
+
 def test_document_jobs_agree_with_reading_each_document(spark, odd_dir):
     profile = Counter()
     texts = {}
