@@ -9,9 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.textwork import computed_once
+
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _MEMO = 200_000
@@ -49,13 +51,11 @@ def words_of(text: str) -> Counter:
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                         docs_per_language: int = 4000, max_words: int = 40_000, max_grams: int = 40_000,
-                         longest: int = 4) -> LanguageModel:
+                         docs_per_language: int = 4000, longest: int = 4) -> LanguageModel:
     """Count words and character n-grams per language.
 
     The model is fitted on a bounded sample: about ``docs_per_language`` texts of each language, chosen by
-    a hash of the text.  It keeps the ``max_words`` and ``max_grams`` most frequent entries of each
-    language, so its size has a bound too.  Rows without text or label teach nothing.
+    a hash of the text, with all of their words and n-grams.  Rows without text or label teach nothing.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
@@ -70,28 +70,24 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
         .where("term <> ''").groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n"))
     )
     # Each distinct word gives its n-grams once for every time that it occurs.
-    marked = F.concat(F.lit("^"), F.col("term"), F.lit("$"))
+    letters = computed_once(words, letters=F.split(F.concat(F.lit("^"), F.col("term"), F.lit("$")), ""))
     grams = F.flatten(F.transform(
         F.sequence(F.lit(1), F.lit(longest)),
-        lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1))),
-                              lambda i: F.substring(marked, i, n)),
+        lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.size("letters") - n + 1, F.lit(1))),
+                              lambda i: F.concat_ws("", F.slice("letters", i, n))),
     ))
 
-    def table(counts: DataFrame, keep: int) -> tuple[dict[str, int], np.ndarray]:
-        common = Window.partitionBy("lang").orderBy(F.col("n").desc(), "term")
-        found = counts.withColumn("place", F.row_number().over(common)).where(F.col("place") <= keep).collect()
+    def table(counts: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+        found = counts.collect()  # bounded by the sample
         terms = {term: i for i, term in enumerate(sorted({r.term for r in found}))}
         n = np.zeros((len(terms), len(languages)))
         for r in found:
             n[terms[r.term], languages.index(r.lang)] = r.n
         return terms, np.log((n + 0.5) / (n.sum(0) + 0.5 * len(terms)))
 
-    words = words.where(F.length("term") <= 60)
-    known_words, word_logs = table(words, max_words)
+    known_words, word_logs = table(words)
     known_grams, gram_logs = table(
-        words.select("lang", "n", F.explode(grams).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n")),
-        max_grams,
-    )
+        letters.select("lang", "n", F.explode(grams).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n")))
     return LanguageModel(languages, known_words, word_logs, known_grams, gram_logs, longest)
 
 
