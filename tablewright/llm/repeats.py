@@ -208,8 +208,8 @@ def _anchor_places(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("text_hash", "text").mapInArrow(anchors, "gram long, text_hash long, start long, n int, offset int")
 
 
-def _repeated(places: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` occurs at another (text_hash, start) too, each place once.
+def _repeated(places: DataFrame, *key: str) -> DataFrame:
+    """Rows whose ``key`` columns occur at another (text_hash, start) too, each place once.
 
     Sorted rows are compared with their neighbours as they pass, so a very frequent key needs no memory.
     """
@@ -221,10 +221,10 @@ def _repeated(places: DataFrame, key: str) -> DataFrame:
             if not len(batch):
                 continue
             rows = pa.Table.from_batches(([held] if held is not None else []) + [batch]).combine_chunks()
-            k, text, start = (rows.column(c).to_numpy() for c in (key, "text_hash", "start"))
-            new = np.r_[True, (k[1:] != k[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1])]
-            at = np.flatnonzero(new)
-            same = k[at][1:] == k[at][:-1]
+            k = np.stack([rows.column(c).to_numpy() for c in key])
+            place = np.stack([rows.column(c).to_numpy() for c in (*key, "text_hash", "start")])
+            at = np.flatnonzero(np.r_[True, (place[:, 1:] != place[:, :-1]).any(0)])
+            same = (k[:, at[1:]] == k[:, at[:-1]]).all(0)
             hit = np.r_[shared, same] | np.r_[same, False]
             shared = bool(hit[-1])
             yield from rows.take(pa.array(at[:-1][hit[:-1]])).to_batches()
@@ -233,7 +233,7 @@ def _repeated(places: DataFrame, key: str) -> DataFrame:
             yield held
 
     schema = ", ".join(f"{c} {kind}" for c, kind in places.dtypes)
-    return places.repartition(key).sortWithinPartitions(key, "text_hash", "start").mapInArrow(neighbours, schema).select(*names)
+    return places.repartition(key[0]).sortWithinPartitions(*key, "text_hash", "start").mapInArrow(neighbours, schema).select(*names)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
@@ -242,7 +242,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Texts are UTF-8 bytes (NULL is empty); strings never cross texts and are judged on the input.  Each
     window of ``length`` bytes has an anchor in it, so equal windows share their anchor: only windows whose
     anchor repeats go on to the suffix sort, grouped by anchor.  Anchors at very many places take their
-    windows apart by a hash of each whole window instead, so no group outgrows a task.
+    windows apart by a 128-bit digest of each whole window instead, so no group outgrows a task.
 
     Returns one row per input row: ``id_col``, n_bytes, spans (the maximal removed byte ranges, from and to),
     n_removed and kept_sha256 of the remaining bytes.  Texts under ``length`` bytes stay; repeated rows and
@@ -286,13 +286,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             for i in range(len(batch)):
                 found = batch.column(2)[i].values.filter(batch.column(2)[i].values.field("crowded"))
-                data = np.frombuffer(batch.column(1)[i].as_py().encode(), np.uint8)
+                data = batch.column(1)[i].as_py().encode()
                 start, n = found.field("start").to_numpy(), found.field("n").to_numpy()
                 for a, k in zip(start.tolist(), n.tolist()):
-                    hashes = mix64(PrefixHashes(data[a: a + k - 1 + length]).of(np.arange(k), length))
+                    digests = b"".join(hashlib.blake2b(data[j: j + length], digest_size=16).digest() for j in range(a, a + k))
+                    window, rest = np.frombuffer(digests, "<i8").reshape(-1, 2).T.copy()
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes.astype(np.int64)), pa.array(np.full(k, batch.column(0)[i].as_py())),
-                         pa.array(np.arange(a, a + k))], names=["window", "text_hash", "start"])
+                        [pa.array(window), pa.array(rest), pa.array(np.full(k, batch.column(0)[i].as_py())),
+                         pa.array(np.arange(a, a + k))], names=["window", "rest", "text_hash", "start"])
 
     sources = marked.select("text_hash", "text", "marks")
     sorted_ = map_whole_groups(
@@ -300,7 +301,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         lambda table, starts: repeated_windows(table, starts, length), "text_hash long, `from` long, `to` long", max_rows=4_000)
     apart = _repeated(
         sources.where(F.exists("marks", lambda m: m.crowded)).mapInArrow(
-            crowded_windows, "window long, text_hash long, start long"), "window",
+            crowded_windows, "window long, rest long, text_hash long, start long"), "window", "rest",
     ).select("text_hash", F.col("start").alias("from"), (F.col("start") + length).alias("to"))
     sorted_.unionByName(apart).groupBy("text_hash").agg(F.collect_list(F.struct("from", "to")).alias("ranges")).write.parquet(
         f"{run}/ranges")

@@ -235,6 +235,13 @@ def test_passages_go_wherever_they_begin_and_end(spark):
     assert left[1].split("\n")[0] == texts[1].split("\n")[0] and left[8] is None
 
 
+def test_few_pairs_are_lost_to_the_token_bound():
+    rnd = np.random.default_rng(5)
+    for similarity in (0.8, 0.85):
+        shared = rnd.binomial(neardups.POSITIONS, similarity, 1_000_000)
+        assert (shared < neardups.least_shared_tokens(similarity)).sum() <= 2
+
+
 def test_licence_notices(spark, empty):
     mit = licence_texts.TEXTS["MIT"]
     commented = "\n".join(f"# {line}" for line in mit.strip().split("\n"))
