@@ -6,9 +6,11 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +23,31 @@ _MEMO = 200_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies per language: ``words`` and ``grams`` map to rows of ``word_logs`` and ``gram_logs``."""
+    """Log frequencies per language: ``words`` and ``grams`` name the rows of ``word_logs`` and ``gram_logs``.
+
+    The terms are Arrow strings, a fraction of the size of Python's; only tasks that look terms up build the mappings.
+    """
 
     languages: list[str]
-    words: dict[str, int]
+    words: pa.Array
     word_logs: np.ndarray
-    grams: dict[str, int]
+    grams: pa.Array
     gram_logs: np.ndarray
     longest: int
 
+    @cached_property
+    def word_rows(self) -> dict[str, int]:
+        return {word: i for i, word in enumerate(self.words.to_pylist())}
+
+    @cached_property
+    def gram_rows(self) -> dict[str, int]:
+        return {gram: i for i, gram in enumerate(self.grams.to_pylist())}
+
     def unseen(self, word: str) -> np.ndarray:
         """Score of a word outside the vocabulary: the mean over its longest known n-grams."""
         marked = f"^{word}$"
         for n in range(self.longest, 0, -1):
-            known = [row for i in range(len(marked) - n + 1) if (row := self.grams.get(marked[i: i + n])) is not None]
+            known = [row for i in range(len(marked) - n + 1) if (row := self.gram_rows.get(marked[i: i + n])) is not None]
             if known:
                 return self.gram_logs[known].mean(0)
         return np.zeros(len(self.languages))
@@ -61,7 +74,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     sizes = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)), longest)
+        nothing = pa.array([], pa.string()), np.zeros((0, 0))
+        return LanguageModel([], *nothing, *nothing, longest)
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, docs_per_language / sizes[lang])])[F.col("lang")]
     sample = rows.where(F.shiftrightunsigned(F.xxhash64("text"), 1) / float(2**63) < share)
 
@@ -77,13 +91,12 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                               lambda i: F.concat_ws("", F.slice("letters", i, n))),
     ))
 
-    def table(counts: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-        found = counts.collect()  # bounded by the sample
-        terms = {term: i for i, term in enumerate(sorted({r.term for r in found}))}
-        n = np.zeros((len(terms), len(languages)))
-        for r in found:
-            n[terms[r.term], languages.index(r.lang)] = r.n
-        return terms, np.log((n + 0.5) / (n.sum(0) + 0.5 * len(terms)))
+    def table(counts: DataFrame) -> tuple[pa.Array, np.ndarray]:
+        found = counts.select("lang", "term", "n").toArrow()  # bounded by the sample
+        terms = found.column("term").combine_chunks().dictionary_encode()
+        n = np.zeros((len(terms.dictionary), len(languages)))
+        n[terms.indices.to_numpy(), pc.index_in(found.column("lang"), pa.array(languages)).to_numpy()] = found.column("n").to_numpy()
+        return terms.dictionary, np.log((n + 0.5) / (n.sum(0) + 0.5 * len(n)))
 
     known_words, word_logs = table(words)
     known_grams, gram_logs = table(
@@ -120,7 +133,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
                     scores.append(0.0)
                     continue
                 n = np.fromiter(words.values(), float, len(words))
-                rows = np.fromiter((m.words.get(w, -1) for w in words), int, len(words))
+                rows = np.fromiter((m.word_rows.get(w, -1) for w in words), int, len(words))
                 total = n[rows >= 0] @ m.word_logs[rows[rows >= 0]]
                 for word, row, times in zip(words, rows, n):
                     if row < 0:

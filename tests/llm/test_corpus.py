@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -195,6 +196,20 @@ def test_language_falls_back_to_ngrams(spark, docs, empty):
     assert {r.lang_pred for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_a_large_vocabulary_takes_little_memory(spark):
+    words = spark.range(20_000).select(
+        F.concat_ws(" ", *[F.translate(F.hex(F.xxhash64("id", F.lit(i))), "0123456789", "ghijklmnop") for i in range(10)]).alias("text"),
+        F.when(F.col("id") % 2 == 0, "x").otherwise("y").alias("lang"))
+    tracemalloc.start()
+    try:
+        model = language.train_language_model(words, docs_per_language=10_000, longest=2)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.words) == 200_000
+    assert most < 30e6
+
+
 def test_later_passages_go_and_the_first_stays(docs, texts, empty):
     found = lines.drop_repeated_lines(docs).collect()
     assert len(found) == docs.count()
