@@ -418,56 +418,39 @@ def publish_batches(spark: SparkSession, delivered: DataFrame, out_dir: str) ->
     """Publish each batch, in ascending batch_id, only when none of its rows is faulty.
 
     A row is faulty when its key is NULL, repeats within its batch, was
-    published by an earlier batch, or exceeds a declared length.  One pass
-    flags the faults that a batch has on its own and marks keys delivered in
-    more than one batch (only those can collide with an earlier batch); the
-    flagged rows are staged partitioned by batch.  Whether a batch is
-    published depends on the batches published before it, so batches are
-    then decided in order: each decision is one distributed count of the
-    batch's shared keys against the shared keys of the batches published so
-    far (partition pruning reads only those).  The batch list itself is
-    metadata, one row per batch.  Clean batches are appended to the published
-    table in one write, and the log gets one row per batch.
+    published by an earlier batch, or exceeds a declared length.  The faults
+    that a batch has on its own are counted per batch and key.  Whether a batch
+    without any is published depends on the batches published before it, but
+    only through the keys that several batches delivered: those are reduced to
+    the pairs of batches that share one, and the batches are decided in order
+    from these pairs alone.  So the number of passes over the rows does not
+    grow with the number of batches.  Clean batches are appended to the
+    published table in one write, and the log gets one row per batch.
     """
-    copies = delivered.groupBy("batch_id", KEY).agg(F.count(F.lit(1)).alias("__copies"))
-    spread = (
-        delivered.where(F.col(KEY).isNotNull()).select(KEY, "batch_id").distinct()
-        .groupBy(KEY).agg(F.count(F.lit(1)).alias("__batches"))
-    )
-    flagged = (
-        delivered.join(copies, ["batch_id", KEY], "left").join(spread, KEY, "left")
-        .withColumn("__fault", ~declared_valid(delivered) | F.coalesce(F.col("__copies") > 1, F.lit(False)))
-        .withColumn("__shared", F.coalesce(F.col("__batches") > 1, F.lit(False)))
-        .select(*delivered.columns, "__fault", "__shared")
-    )
-    flagged.write.partitionBy("batch_id").parquet(f"{out_dir}/staged")
-    staged = spark.read.schema(flagged.schema).parquet(f"{out_dir}/staged")
-    summary = (
-        staged.groupBy("batch_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows_in"),
-            F.count_if("__fault").alias("intrinsic"),
-            F.count_if(F.col("__shared") & ~F.col("__fault")).alias("shared_clean"),
-        )
-        .orderBy("batch_id")
-        .collect()
-    )
-    published: list = []
-    log = []
-    for row in summary:
-        batch = row["batch_id"]
-        cross = 0
-        # Only clean rows whose key another batch also delivered can collide.
-        if published and row["shared_clean"] > 0:
-            mine = staged.where((F.col("batch_id") == batch) & F.col("__shared") & ~F.col("__fault"))
-            earlier = staged.where(F.col("batch_id").isin(published) & F.col("__shared")).select(KEY)
-            cross = mine.join(earlier, KEY, "left_semi").count()
-        error_rows = row["intrinsic"] + cross
-        if error_rows == 0:
-            published.append(batch)
-        log.append((batch, row["rows_in"], error_rows, error_rows == 0))
-    kept = staged.where(F.col("batch_id").isin(published)) if published else staged.where(F.lit(False))
-    kept.select(*delivered.columns).write.parquet(f"{out_dir}/published")
+    staged = write_table(delivered, f"{out_dir}/staged")
+    rows = F.count(F.lit(1))
+    faults = F.when(F.col(KEY).isNull() | (rows > 1), rows).otherwise(F.count_if(~declared_valid(staged)))
+    keys = write_table(staged.groupBy("batch_id", KEY).agg(rows.alias("n"), faults.alias("faults")), f"{out_dir}/keys")
+    summary = keys.groupBy("batch_id").agg(F.sum("n").alias("n"), F.sum("faults").alias("faults")).orderBy("batch_id").collect()
+
+    several = keys.groupBy(KEY).agg(F.min("batch_id").alias("__first"), F.max("batch_id").alias("__last")).where("__first < __last")
+    shared = write_table(keys.join(several.hint("merge"), KEY, "left_semi"), f"{out_dir}/shared_keys")
+    # Many keys are shared by the same batches, so only the distinct sets of batches are taken apart into pairs.
+    together = shared.groupBy(KEY).agg(F.sort_array(F.collect_set("batch_id")).alias("batches")).select("batches").distinct()
+    pairs = together.select("batches", F.explode("batches").alias("later")).select(
+        "later", F.explode(F.filter("batches", lambda b: b < F.col("later"))).alias("earlier")).distinct()
+    published = {row["batch_id"] for row in summary if row["faults"] == 0}
+    for pair in pairs.orderBy("later").toLocalIterator():
+        if pair["earlier"] in published:
+            published.discard(pair["later"])
+
+    chosen = F.broadcast(spark.createDataFrame([(b,) for b in sorted(published - {None})], "batch_id bigint"))
+    # Published batches share no key, so a key has one publishing batch at most.
+    owners = shared.join(chosen, "batch_id").select(KEY, F.col("batch_id").alias("owner"))
+    again = dict(shared.join(owners.hint("merge"), KEY).where("batch_id > owner").groupBy("batch_id").agg(
+        F.sum(F.col("n") - F.col("faults"))).collect())
+    staged.join(chosen, "batch_id", "left_semi").select(*delivered.columns).write.parquet(f"{out_dir}/published")
+    log = [(row["batch_id"], row["n"], row["faults"] + again.get(row["batch_id"], 0), row["batch_id"] in published) for row in summary]
     log_df = spark.createDataFrame(log, "batch_id bigint, rows_in bigint, error_rows bigint, published boolean")
     return write_table(log_df, f"{out_dir}/log")
 

@@ -131,6 +131,21 @@ def test_batch_publishing_matches_brute_force(spark, odd_dir, scratch):
     assert got == brute_publish([tuple(r) for r in df.collect()])
 
 
+def test_batches_are_decided_in_a_fixed_number_of_passes(spark, odd_dir, scratch):
+    """Every batch shares a key with the next one, so every other batch is published."""
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in load(spark, odd_dir, "wide_rows").schema
+               if f.name not in ("row_id", "batch_id")]
+    passes = {}
+    for batches in (4, 40):
+        rows = spark.range(batches).select(F.explode(F.array("id", F.col("id") + 1)).alias("row_id"), *columns, F.col("id").alias("batch_id"))
+        spark.sparkContext.setJobGroup(f"{scratch}/{batches}", "publish")
+        got = sorted(tuple(r) for r in wide.publish_batches(spark, rows, f"{scratch}/{batches}").collect())
+        passes[batches] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}/{batches}"))
+        assert got == [(b, 2, b % 2, b % 2 == 0) for b in range(batches)]
+        assert spark.read.parquet(f"{scratch}/{batches}/published").count() == batches
+    assert passes[40] <= passes[4] + 4
+
+
 def test_xml_shredding_matches_direct_parse(spark, odd_dir):
     docs = load(spark, odd_dir, "product_docs")
     want_pairs, want_values = Counter(), Counter()
