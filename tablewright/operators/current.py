@@ -8,9 +8,10 @@ the conflicting rows to quarantine:
 1. The latest version per key is found with a hash aggregate over a single
    decimal that orders versions.  Partial aggregation runs before the shuffle,
    so a hot key costs one row per map partition.
-2. The rows at that version are selected with a join on the key; the
+2. The rows at that version are selected with a merge join on the key; the
    aggregated side has one row per key, and adaptive execution splits a
-   skewed key on the other side (or broadcasts the maxima when small).
+   skewed key on the other side.  The maxima are never broadcast: their number
+   grows with the table, and compressed they look far smaller than they are.
 3. Exact repeats among those candidates are removed with ``dropDuplicates``
    (map-side combine, so copies of a hot key collapse before the shuffle).
 4. Keys whose candidates are all equal keep that row; the others go to the
@@ -82,8 +83,7 @@ def latest_versions(df: DataFrame, key: str, time_col: str, tiebreak_col: str |
 
     Rows with a NULL key are neither kept nor counted as conflicts; callers
     that need them quarantine them separately.  Only the join moves whole
-    rows; at runtime adaptive execution broadcasts the per-key maxima when
-    they turn out small, and splits a skewed key otherwise.  Exact repeats
+    rows, and it sends none of them through the driver.  Exact repeats
     are removed among the candidates only, after the join has cut the rows
     down to the latest version of each key.
     """
@@ -91,7 +91,7 @@ def latest_versions(df: DataFrame, key: str, time_col: str, tiebreak_col: str |
     versioned = df.where(F.col(key).isNotNull()).withColumn(_VERSION, version_order(time_col, tiebreak_col))
     top = versioned.groupBy(key).agg(F.max(_VERSION).alias(_TOP))
     candidates = (
-        versioned.join(top, on=key, how="inner")
+        versioned.join(top.hint("merge"), on=key, how="inner")
         .where(F.col(_VERSION) == F.col(_TOP))
         .select(*columns, _TOP)
         .dropDuplicates()

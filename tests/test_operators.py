@@ -146,6 +146,13 @@ def test_batches_are_decided_in_a_fixed_number_of_passes(spark, odd_dir, scratch
     assert passes[40] <= passes[4] + 4
 
 
+def test_latest_versions_are_not_sent_to_the_driver(spark):
+    rows = spark.range(50_000).select("id", F.lit(T0).cast("timestamp_ntz").alias("ts"))
+    kept = latest_versions(rows, "id", "ts").kept
+    kept.collect()
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_xml_shredding_matches_direct_parse(spark, odd_dir):
     docs = load(spark, odd_dir, "product_docs")
     want_pairs, want_values = Counter(), Counter()
