@@ -20,19 +20,21 @@ _GRAM = 24  # bytes of an anchor
 _SEGMENT = 1_000_000
 _GROUP_PLACES = 20_000
 _SORTED_WINDOWS = 300_000
+_SORTED, _APART = 1, 2
 _BYTE = seeded64(256, 31)
 _BASE = 0x2545F4914F6CDD1D
-_INVERSE = pow(_BASE, -1, 2**64)
+_OTHER_BYTE = seeded64(256, 32)
+_OTHER_BASE = 0x6A09E667F3BCC90D
 
 
 class PrefixHashes:
     """Hashes of all substrings of one buffer, from prefix sums of a polynomial."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, values: np.ndarray = _BYTE, base: int = _BASE):
         self.data = data
         self.sums = np.zeros(len(data) + 1, _U)
-        np.cumsum(_BYTE[data] * powers(_BASE, len(data)), out=self.sums[1:])
-        self.scale = powers(_INVERSE, len(data) + 1)
+        np.cumsum(values[data] * powers(base, len(data)), out=self.sums[1:])
+        self.scale = powers(pow(base, -1, 2**64), len(data) + 1)
 
     def of(self, start: np.ndarray, length) -> np.ndarray:
         return (self.sums[start + length] - self.sums[start]) * self.scale[start]
@@ -88,28 +90,12 @@ def repeated_windows(table: pa.Table, starts: np.ndarray, length: int) -> pa.Rec
     Every row holds the bytes of ``n`` neighbouring windows around one occurrence of an anchor.  Equal
     windows have the anchor at the same offset, so suffixes are sorted per anchor and offset.
     """
-    texts = table.column("bytes").to_pylist()
     n, offset = table.column("n").to_numpy().astype(np.int64), table.column("offset").to_numpy().astype(np.int64)
     group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    # Places with the same bytes around the anchor repeat each other in full; one stands for all in the sort.
-    seen: dict[tuple, int] = {}
-    stands = np.array([seen.setdefault(k, i) for i, k in enumerate(zip(group.tolist(), offset.tolist(), texts))])
-    alike = np.bincount(stands, minlength=len(stands))
-    whole = alike[stands] > 1
-    kinds = np.bincount(group[alike > 0], minlength=len(starts) - 1)
-    some = np.flatnonzero((alike > 0) & (kinds[group] > 1))
-
-    at = table.column("start").to_numpy()
-    opens, closes = at[whole], (at + n)[whole] - 1
-    rows = np.flatnonzero(whole)
-    if len(some):
-        row, first, last = _sorted_matches([texts[i] for i in some], n[some], offset[some], group[some], length)
-        row = some[row]
-        new = ~whole[row]
-        rows, opens = np.r_[rows, row[new]], np.r_[opens, (at[row] + first)[new]]
-        closes = np.r_[closes, (at[row] + last)[new]]
+    row, first, last = _sorted_matches(table.column("bytes").to_pylist(), n, offset, group, length)
+    at = table.column("start").to_numpy()[row]
     return pa.RecordBatch.from_arrays(
-        [table.column("text_hash").combine_chunks().take(pa.array(rows)), pa.array(opens), pa.array(closes + length)],
+        [table.column("text_hash").combine_chunks().take(pa.array(row)), pa.array(at + first), pa.array(at + last + length)],
         names=["text_hash", "from", "to"])
 
 
@@ -121,13 +107,18 @@ def _sorted_matches(texts: list[bytes], n: np.ndarray, offset: np.ndarray, group
     row = np.repeat(np.arange(len(n)), n)
     step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
     bucket = group[row] * (length + 1) + offset[row] - step
-    order = np.argsort(bucket, kind="stable")
+    hashes = PrefixHashes(data)
+    start = begin[row] + step
+    # A window whose hash no other one in its bucket has repeats nothing and needs no place in the order.
+    value = mix64(hashes.of(start, length) + mix64(bucket.astype(_U)))
+    order = np.argsort(value)
+    equal = value[order][1:] == value[order][:-1]
+    order = np.sort(order[np.r_[equal, False] | np.r_[False, equal]])
+    order = order[np.argsort(bucket[order], kind="stable")]
     edge = np.r_[0, np.flatnonzero(np.diff(bucket[order])) + 1, len(order)]
     size = np.diff(edge)
     kept = np.repeat(size > 1, size)
     order, size = order[kept], size[size > 1]
-    hashes = PrefixHashes(data)
-    start = begin[row] + step
     repeated = np.zeros(len(data) + 1, bool)
     # Offsets are independent of each other, so few windows need to be in memory at once.
     ends = np.cumsum(size)
@@ -163,15 +154,17 @@ def _mark_repeated(hashes: PrefixHashes, start: np.ndarray, size: np.ndarray, le
 
 
 def text_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchors of all windows of ``length`` bytes: (text, first window, windows, anchor's offset in it, hash).
+    """Anchors of all windows of ``length`` bytes: (text, first window, windows, anchor's offset in it, hash,
+    two hashes of all bytes that its windows cover).
 
     The anchor of a window is its ``_GRAM``-byte string with the smallest hash, the leftmost of equals.
     """
     n = len(data) - length + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 7
     width = length - _GRAM + 1
-    grams = mix64(PrefixHashes(data).of(np.arange(len(data) - _GRAM + 1), _GRAM))
+    hashes = PrefixHashes(data)
+    grams = mix64(hashes.of(np.arange(len(data) - _GRAM + 1), _GRAM))
     ranked = (grams >> _U(32) << _U(32)) | np.arange(len(grams), dtype=_U)
     blocks = np.full(-(-len(ranked) // width) * width, ~_U(0))
     blocks[: len(ranked)] = ranked
@@ -179,16 +172,16 @@ def text_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     ahead = np.minimum.accumulate(blocks, 1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
     anchor = (np.minimum(behind[:n], ahead[width - 1: width - 1 + n]) & _U(2**32 - 1)).astype(np.int64)
-    text = np.searchsorted(offsets, np.arange(n), "right") - 1
-    whole = np.flatnonzero(np.arange(n) + length <= offsets[text + 1])
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    whole = np.flatnonzero(text[:n] == text[length - 1:])
     new = np.flatnonzero(np.r_[True, (np.diff(anchor[whole]) != 0) | (np.diff(text[whole]) != 0)][: len(whole)])
-    first = whole[new]
-    return (text[first], first - offsets[text[first]], np.diff(np.r_[new, len(whole)]), anchor[first] - first,
-            grams[anchor[first]].astype(np.int64))
+    first, windows = whole[new], np.diff(np.r_[new, len(whole)])
+    around = [h.of(first, windows - 1 + length).view(np.int64) for h in (hashes, PrefixHashes(data, _OTHER_BYTE, _OTHER_BASE))]
+    return (text[first], first - offsets[text[first]], windows, anchor[first] - first, grams[anchor[first]].view(np.int64), *around)
 
 
 def _anchor_places(docs: DataFrame, length: int) -> DataFrame:
-    """Every anchor of every text: (gram, text_hash, start, n, offset)."""
+    """Every anchor of every text: (gram, around, rest, text_hash, start, n, offset)."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,51 +191,58 @@ def _anchor_places(docs: DataFrame, length: int) -> DataFrame:
                 # A text beyond the segment size is read in overlapping segments.
                 for at in range(0, len(data), _SEGMENT if len(offsets) == 2 else len(data)):
                     part = data[at: at + _SEGMENT + length - 1] if len(offsets) == 2 else data
-                    text, start, n, offset, gram = text_anchors(
+                    text, start, n, offset, gram, around, rest = text_anchors(
                         part, np.array([0, len(part)]) if len(offsets) == 2 else offsets, length)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(gram), batch.column(0).take(pa.array(text + index)), pa.array(start + at),
-                         pa.array(n, pa.int32()), pa.array(offset, pa.int32())],
-                        names=["gram", "text_hash", "start", "n", "offset"])
+                        [pa.array(gram), pa.array(around), pa.array(rest), batch.column(0).take(pa.array(text + index)),
+                         pa.array(start + at), pa.array(n, pa.int32()), pa.array(offset, pa.int32())],
+                        names=["gram", "around", "rest", "text_hash", "start", "n", "offset"])
 
-    return docs.select("text_hash", "text").mapInArrow(anchors, "gram long, text_hash long, start long, n int, offset int")
+    return docs.select("text_hash", "text").mapInArrow(
+        anchors, "gram long, around long, rest long, text_hash long, start long, n int, offset int")
 
 
-def _repeated(places: DataFrame, *key: str) -> DataFrame:
-    """Rows whose ``key`` columns occur at another (text_hash, start) too, each place once.
+def _repeated(places: DataFrame, key: str, *more: str) -> DataFrame:
+    """Rows whose ``key`` occurs at another (text_hash, start) too, each place once.
 
-    Sorted rows are compared with their neighbours as they pass, so a very frequent key needs no memory.
+    ``again`` tells whether another place also has equal ``more`` columns, and ``first`` marks one row of those
+    that do.  Sorted rows are compared with their neighbours as they pass, so a very frequent key needs no memory.
     """
-    names = places.columns
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, shared = None, False  # the last row so far and whether its key is known to repeat
+        held, before = None, np.zeros((2, 1), bool)  # the last row so far and whether it shares its key, and more, with the one before
         for batch in batches:
             if not len(batch):
                 continue
             rows = pa.Table.from_batches(([held] if held is not None else []) + [batch]).combine_chunks()
-            k = np.stack([rows.column(c).to_numpy() for c in key])
-            place = np.stack([rows.column(c).to_numpy() for c in (*key, "text_hash", "start")])
-            at = np.flatnonzero(np.r_[True, (place[:, 1:] != place[:, :-1]).any(0)])
-            same = (k[:, at[1:]] == k[:, at[:-1]]).all(0)
-            hit = np.r_[shared, same] | np.r_[same, False]
-            shared = bool(hit[-1])
-            yield from rows.take(pa.array(at[:-1][hit[:-1]])).to_batches()
-            held = rows.slice(at[-1], 1).to_batches()[0]
-        if held is not None and shared:
-            yield held
+            values = np.stack([rows.column(c).to_numpy() for c in (key, *more, "text_hash", "start")])
+            at = np.flatnonzero(np.r_[True, (values[:, 1:] != values[:, :-1]).any(0)])
+            equal = values[:, at[1:]] == values[:, at[:-1]]
+            after = np.stack([equal[0], equal[:-2].all(0)])
+            before = np.c_[before, after]
+            yield from marked(rows.take(pa.array(at[:-1])), before[:, :-1], after)
+            held, before = rows.slice(at[-1], 1).to_batches()[0], before[:, -1:]
+        if held is not None:
+            yield from marked(pa.Table.from_batches([held]), before, np.zeros((2, 1), bool))
+
+    def marked(rows: pa.Table, before: np.ndarray, after: np.ndarray) -> list[pa.RecordBatch]:
+        shared, again = before | after
+        rows = rows.append_column("again", pa.array(again)).append_column("first", pa.array(~before[1]))
+        return rows.filter(pa.array(shared)).to_batches()
 
     schema = ", ".join(f"{c} {kind}" for c, kind in places.dtypes)
-    return places.repartition(key[0]).sortWithinPartitions(*key, "text_hash", "start").mapInArrow(neighbours, schema).select(*names)
+    return places.repartition(key).sortWithinPartitions(key, *more, "text_hash", "start").mapInArrow(
+        neighbours, f"{schema}, again boolean, first boolean")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
     """Find every byte covered by a ``length``-byte string that also starts anywhere else in the corpus.
 
     Texts are UTF-8 bytes (NULL is empty); strings never cross texts and are judged on the input.  Each
-    window of ``length`` bytes has an anchor in it, so equal windows share their anchor: only windows whose
-    anchor repeats go on to the suffix sort, grouped by anchor.  Anchors at very many places take their
-    windows apart by a 128-bit digest of each whole window instead, so no group outgrows a task.
+    window of ``length`` bytes has an anchor in it, so equal windows share their anchor.  Places with the same
+    bytes all around their anchor, by 128 bits of hashes, repeat each other in full.  One of them stands for all in
+    the suffix sort, which compares the different surroundings of each anchor.  Anchors with very many different
+    surroundings take their windows apart by 128 bits of hashes instead, so no group outgrows a task.
 
     Returns one row per input row: ``id_col``, n_bytes, spans (the maximal removed byte ranges, from and to),
     n_removed and kept_sha256 of the remaining bytes.  Texts under ``length`` bytes stay; repeated rows and
@@ -258,78 +258,94 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = spark.read.parquet(f"{run}/rows")
     distinct = rows.groupBy("text_hash").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"))
 
-    _repeated(_anchor_places(texts, length), "gram").write.parquet(f"{run}/anchors")
+    _repeated(_anchor_places(texts, length), "gram", "around", "rest").drop("around", "rest").write.parquet(f"{run}/anchors")
     anchors = spark.read.parquet(f"{run}/anchors")
-    crowded = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("places")).select(
-        "gram", (F.col("places") > _GROUP_PLACES).alias("crowded"))
-    marks = anchors.join(crowded, "gram").groupBy("text_hash").agg(
-        F.collect_list(F.struct("gram", "start", "n", "offset", "crowded")).alias("marks"))
-    # One row of each text that holds a repeated anchor brings its bytes.
-    texts.select(row.alias("row"), "text").join(marks.join(distinct, "text_hash"), "row").dropDuplicates(
+    kinds = anchors.where("first").groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.every("again").alias("settled"))
+    # How a place is compared: not at all, in the suffix sort or window by window.
+    way = F.when(~F.col("first") | F.col("settled"), 0).when(F.col("kinds") <= _GROUP_PLACES, _SORTED).otherwise(_APART)
+    marks = anchors.join(kinds, "gram").groupBy("text_hash").agg(
+        F.collect_list(F.struct("gram", "start", "n", "offset", "again", way.alias("way"))).alias("marks"))
+    # One row of each text brings its bytes.  Copies go wholly, so theirs only serve to compare others.
+    needed = marks.join(distinct, "text_hash").where((F.col("copies") == 1) | F.exists("marks", lambda m: m.way > 0))
+    texts.select(row.alias("row"), "text").join(needed, "row").dropDuplicates(
         ["row"]).select("text_hash", "copies", "text", "marks").write.parquet(f"{run}/marked")
     marked = spark.read.parquet(f"{run}/marked")
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch], way: int) -> Iterator[tuple[pa.RecordBatch, pa.StructArray, np.ndarray]]:
+        """Up to 100 texts at a time with their places of one way and the index of each place's text."""
         for batch in (b.slice(at, 100) for b in batches for at in range(0, len(b), 100)):
-            marks = batch.column(2)
-            found, text = marks.flatten(), np.repeat(np.arange(len(batch)), pc.list_value_length(marks).to_numpy())
-            usual = np.flatnonzero(~found.field("crowded").to_numpy(zero_copy_only=False))
-            found, text = found.take(pa.array(usual)), text[usual]
+            found, text = batch.column(2).flatten(), np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column(2)).to_numpy())
+            chosen = np.flatnonzero(found.field("way").to_numpy() == way)
+            if len(chosen):
+                yield batch, found.take(pa.array(chosen)), text[chosen]
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found, text in places(batches, _SORTED):
             data = [t.encode() for t in batch.column(1).to_pylist()]
-            places = zip(text.tolist(), found.field("start").to_pylist(), found.field("n").to_pylist())
+            spans = zip(text.tolist(), found.field("start").to_pylist(), found.field("n").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [found.field("gram"), batch.column(0).take(pa.array(text)), found.field("start"), found.field("n"),
-                 found.field("offset"), pa.array([data[i][a: a + k - 1 + length] for i, a, k in places], pa.binary())],
+                 found.field("offset"), pa.array([data[i][a: a + k - 1 + length] for i, a, k in spans], pa.binary())],
                 names=["gram", "text_hash", "start", "n", "offset", "bytes"])
 
-    def crowded_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                found = batch.column(2)[i].values.filter(batch.column(2)[i].values.field("crowded"))
-                data = batch.column(1)[i].as_py().encode()
-                start, n = found.field("start").to_numpy(), found.field("n").to_numpy()
-                for a, k in zip(start.tolist(), n.tolist()):
-                    digests = b"".join(hashlib.blake2b(data[j: j + length], digest_size=16).digest() for j in range(a, a + k))
-                    window, rest = np.frombuffer(digests, "<i8").reshape(-1, 2).T.copy()
+    def windows_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found, text in places(batches, _APART):
+            start, n = found.field("start").to_numpy(), found.field("n").to_numpy()
+            for index, data, offsets in text_chunks(batch.column(1), _SEGMENT):
+                here = np.flatnonzero((text >= index) & (text < index + len(offsets) - 1))
+                if not len(here):
+                    continue
+                hashes = PrefixHashes(data), PrefixHashes(data, _OTHER_BYTE, _OTHER_BASE)
+                for some in np.array_split(here, len(here) // 5_000 + 1):
+                    step = np.arange(n[some].sum()) - np.repeat(np.cumsum(n[some]) - n[some], n[some])
+                    owner, at = np.repeat(text[some], n[some]), np.repeat(start[some], n[some]) + step
+                    window, rest = (h.of(offsets[owner - index] + at, length).view(np.int64) for h in hashes)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(window), pa.array(rest), pa.array(np.full(k, batch.column(0)[i].as_py())),
-                         pa.array(np.arange(a, a + k))], names=["window", "rest", "text_hash", "start"])
+                        [pa.array(window), pa.array(rest), batch.column(0).take(pa.array(owner)), pa.array(at)],
+                        names=["window", "rest", "text_hash", "start"])
 
     sources = marked.select("text_hash", "text", "marks")
     sorted_ = map_whole_groups(
         sources.mapInArrow(windows, "gram long, text_hash long, start long, n int, offset int, bytes binary"), "gram",
         lambda table, starts: repeated_windows(table, starts, length), "text_hash long, `from` long, `to` long", max_rows=4_000)
     apart = _repeated(
-        sources.where(F.exists("marks", lambda m: m.crowded)).mapInArrow(
-            crowded_windows, "window long, rest long, text_hash long, start long"), "window", "rest",
-    ).select("text_hash", F.col("start").alias("from"), (F.col("start") + length).alias("to"))
-    sorted_.unionByName(apart).groupBy("text_hash").agg(F.collect_list(F.struct("from", "to")).alias("ranges")).write.parquet(
-        f"{run}/ranges")
+        sources.where(F.exists("marks", lambda m: m.way == _APART)).mapInArrow(
+            windows_apart, "window long, rest long, text_hash long, start long"), "window", "rest",
+    ).where("again").select("text_hash", F.col("start").alias("from"), (F.col("start") + length).alias("to"))
+    ranges = sorted_.unionByName(apart).groupBy("text_hash").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, digests = [], []
-            for text, ranges in zip(batch.column(1), batch.column(2)):
-                data, merged = text.as_py().encode(), []
-                for r in sorted((r["from"], r["to"]) for r in ranges.as_py()):
-                    if merged and r[0] <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], r[1])
-                    else:
-                        merged.append([*r])
-                kept, at = hashlib.sha256(), 0
-                for start, end in merged:
+            marks, ranges = batch.column(2), batch.column(3)
+            whole, found = marks.flatten(), ranges.flatten()
+            again = whole.field("again").to_numpy(zero_copy_only=False)
+            text = np.r_[np.repeat(np.arange(len(batch)), pc.list_value_length(marks).to_numpy())[again],
+                         np.repeat(np.arange(len(batch)), pc.list_value_length(ranges).fill_null(0).to_numpy())]
+            start = whole.field("start").to_numpy()[again]
+            opens = np.r_[start, found.field("from").to_numpy()]
+            closes = np.r_[start + whole.field("n").to_numpy()[again] - 1 + length, found.field("to").to_numpy()]
+            order = np.lexsort((opens, text))
+            text, opens, closes = text[order], opens[order], closes[order]
+            # Texts lie so far apart that no range reaches into the next one.
+            reach = np.maximum.accumulate(closes + (text << 32))
+            new = np.flatnonzero(np.r_[True, (opens + (text << 32))[1:] > reach[:-1]][: len(text)])
+            closes = reach[np.r_[new[1:], len(text)][: len(new)] - 1] - (text[new] << 32)
+            edge = np.searchsorted(text[new], np.arange(len(batch) + 1))
+            spans = pa.StructArray.from_arrays([pa.array(opens[new]), pa.array(closes)], ["from", "to"])
+            digests, pairs = [], list(zip(opens[new].tolist(), closes.tolist()))
+            for i, value in enumerate(batch.column(1).to_pylist()):
+                data, kept, at = value.encode(), hashlib.sha256(), 0
+                for start, end in pairs[edge[i]: edge[i + 1]]:
                     kept.update(data[at:start])
                     at = end
                 kept.update(data[at:])
-                spans.append([{"from": a, "to": b} for a, b in merged])
                 digests.append(kept.hexdigest())
-            kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind), pa.array(digests, pa.string())],
-                                             names=["text_hash", "spans", "kept_sha256"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(edge, pa.int32()), spans), pa.array(digests, pa.string())],
+                names=["text_hash", "spans", "kept_sha256"])
 
-    outcomes = marked.where("copies = 1").select("text_hash", "text").join(
-        spark.read.parquet(f"{run}/ranges"), "text_hash",
-    ).mapInArrow(removed, "text_hash long, spans array<struct<`from`: long, `to`: long>>, kept_sha256 string")
+    outcomes = marked.where("copies = 1").select("text_hash", "text", "marks").join(ranges, "text_hash", "left").mapInArrow(
+        removed, "text_hash long, spans array<struct<`from`: long, `to`: long>>, kept_sha256 string")
     copied = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
     all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("n_bytes").alias("to")))
     spans = F.when(copied, all_of_it).otherwise(F.coalesce("spans", F.slice(all_of_it, 1, 0)))

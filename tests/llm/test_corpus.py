@@ -97,6 +97,18 @@ def test_repeated_strings_match_every_window(spark, texts, empty, monkeypatch, c
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_equal_surroundings_are_compared_once(spark, texts, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeats, "new_run_dir", lambda spark, job: f"{tmp_path}/{job}")
+    passage = " ".join(texts[:4])
+    rows = [(i, f"{i:03}" * 100 + passage + f"{i:03}" * 100) for i in range(40)]
+    assert {r.n_removed >= len(passage.encode()) for r in repeats.remove_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {True}
+    # Only the anchors at the edges of the passage differ from text to text; those within wait on one comparison at most.
+    compared = spark.read.parquet(f"{tmp_path}/repeats/marked").select(F.explode("marks").alias("m")).where("m.way > 0")
+    assert compared.groupBy("m.gram", "m.again").count().where("again and count > 2").count() == 0
+    assert compared.count() < 40 * len(passage.encode()) / 200
+
+
 def test_repeated_strings_take_partitions_of_empty_texts(spark):
     rows = [(0, None), (1, ""), (2, ""), (3, None)]
     found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
