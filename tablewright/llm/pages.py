@@ -1,11 +1,11 @@
-"""Main text of web pages: marked page furniture and lines shared with the nearest page go."""
+"""Main text of web pages: marked page furniture and parts shared with the nearest page go."""
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from html.parser import HTMLParser
 from itertools import chain
 from os.path import commonprefix
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.textwork import computed_once
 from tablewright.sources.tables import new_run_dir
 
 # Elements whose text is never shown or belongs to controls.
@@ -58,20 +59,21 @@ def marks(tag: str, attributes: dict[str, str]) -> set[str]:
 
 
 class _Blocks(HTMLParser):
-    """Blocks of shown text outside marked furniture, each with whether it lies in an article or main element."""
+    """Blocks of shown text outside marked furniture, each with the number of its article or main element (0: none)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Per open element: tag, what hides it ("" if nothing does), whether it lies in the main part.
-        self.open: list[tuple[str, str, bool]] = []
+        # Per open element: tag, what hides it ("" if nothing does), the innermost article or main element around it.
+        self.open: list[tuple[str, str, int]] = []
+        self.parts = 0
         self.count: Counter = Counter()
         self.endless = False
         self.text: list[str] = []
-        self.found: list[tuple[str, bool]] = []
+        self.found: list[tuple[str, int]] = []
 
     @property
-    def state(self) -> tuple[str, bool]:
-        return self.open[-1][1:] if self.open else ("", False)
+    def state(self) -> tuple[str, int]:
+        return self.open[-1][1:] if self.open else ("", 0)
 
     def close_from(self, at: int) -> None:
         self.count.subtract(tag for tag, _, _ in self.open[at:])
@@ -122,7 +124,10 @@ class _Blocks(HTMLParser):
             elif marked - ({"header"} if main else set()):
                 # Layout classes may frame the whole page, so an article within is shown all the same.
                 hidden = "comment" if marked & FOREIGN else "form"
-        self.open.append((tag, hidden, main or tag in MAIN))
+        if tag in MAIN:
+            self.parts += 1
+            main = self.parts
+        self.open.append((tag, hidden, main))
         self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -139,8 +144,9 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
-def text_blocks(html: str) -> list[tuple[str, bool]]:
-    """Blocks of text outside marked furniture; the flag tells those in an ``article`` or ``main`` element."""
+def text_blocks(html: str) -> list[tuple[str, int]]:
+    """Blocks of text outside marked furniture, each with its part: the number of the innermost ``article`` or
+    ``main`` element around it, 0 outside of them."""
     parser = _Blocks()
     # A tag or comment that the page's end cuts off is no text, and looking for its end again and again takes long.
     if cut := _TAG.search(html, html.rfind(">") + 1):
@@ -151,7 +157,7 @@ def text_blocks(html: str) -> list[tuple[str, bool]]:
     return parser.found
 
 
-def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
+def shared_lines(ours: list[Hashable], theirs: list[Hashable]) -> set[int]:
     """Positions in ``ours`` of a longest common subsequence with ``theirs``.
 
     Only matching positions are visited, as a longest rising subsequence.
@@ -177,32 +183,48 @@ def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
     return found
 
 
-def main_text(blocks: list[tuple[str, bool]], nearest: list[tuple[str, bool]]) -> str:
-    """The page's own lines.
+def own_lines(ours: list[tuple[Hashable, int]], theirs: list[tuple[Hashable, int]]) -> list[bool]:
+    """Which lines of a page are its main text, judged by its nearest page; lines are (content, part).
 
-    A marked main part is the text as it is: articles quote and copy each other.  On a page without one,
-    the lines that the nearest page has in the same order are furniture and go, unless the pages agree in
-    all lines: copies say nothing about what frames them.
+    On a page with article or main elements only lines within them count.  Elements that both pages have are
+    teasers, notices or other frames and go if each page also has an element of its own; what is left is the text
+    as it is: articles quote and copy each other.  On a page without such elements, the lines that the nearest page
+    has in the same order are furniture and go, unless the pages agree in all lines: copies say nothing about
+    what frames them.
     """
-    if any(main for _, main in blocks):
-        return "\n".join(text for text, main in blocks if main)
-    ours = [text for text, _ in blocks]
-    shared = shared_lines(ours, [text for text, _ in nearest])
-    return "\n".join(text for i, text in enumerate(ours) if len(shared) == len(ours) or i not in shared)
+    def parts(lines: list[tuple[Hashable, int]]) -> dict[int, tuple]:
+        found = defaultdict(list)
+        for line, part in lines:
+            if part:
+                found[part].append(line)
+        return {part: tuple(content) for part, content in found.items()}
 
+    if mine := parts(ours):
+        here, there = set(mine.values()), set(parts(theirs).values())
+        frames = here & there if here - there and there - here else set()
+        return [part > 0 and mine[part] not in frames for _, part in ours]
+    shared = shared_lines([line for line, _ in ours], [line for line, _ in theirs])
+    return [len(shared) == len(ours) or i not in shared for i in range(len(ours))]
 
-def _own_lines(pages: DataFrame) -> DataFrame:
-    """(host, content, own): the text of each distinct page without the lines of its nearest other page.
 
-    ``pages`` has host, path, content and blocks, one row per host and content.  Ranges of host and path get
-    the pages next to their edges from the neighbouring ranges, so their number does not change the result.
+def main_text(blocks: list[tuple[str, int]], nearest: list[tuple[str, int]]) -> str:
+    """The main text of a page with these blocks, next to the blocks of its nearest page."""
+    return "\n".join(text for (text, _), own in zip(blocks, own_lines(blocks, nearest)) if own)
+
+
+def _compared(pages: DataFrame) -> DataFrame:
+    """(host, content, own): which lines of each distinct page are its main text next to its nearest other page.
+
+    ``pages`` has host, path, content, lines (hashes) and parts, one row per host and content.  Pages that lose
+    nothing by the comparison are left out.  Ranges of host and path get the pages next to their edges from the
+    neighbouring ranges, so their number does not change the result.
     """
     spark = pages.sparkSession
     run = new_run_dir(spark, "pages")
     order = ["host", "path", "content"]
-    pages.repartitionByRange(*order).select(F.spark_partition_id().alias("part"), *order, "blocks").write.parquet(f"{run}/ranges")
+    pages.repartitionByRange(*order).select(F.spark_partition_id().alias("part"), *order, "lines", "parts").write.parquet(f"{run}/ranges")
     ranges = spark.read.parquet(f"{run}/ranges")
-    page = F.struct(*order, "blocks")
+    page = F.struct(*order, "lines", "parts")
     # One row per range.
     edges = ranges.groupBy("part").agg(F.min(page).alias("first"), F.max(page).alias("last"))
     row = Window.orderBy("part")
@@ -216,29 +238,31 @@ def _own_lines(pages: DataFrame) -> DataFrame:
                 return -1
             return len(commonprefix([a["path"], b["path"]]))
 
-        def own(before: dict | None, page: dict, after: dict | None) -> pa.RecordBatch:
+        def own(before: dict | None, page: dict, after: dict | None) -> list[bool] | None:
             nearest = max((before, after), key=lambda other: close(page, other))
-            theirs = nearest["blocks"] if close(page, nearest) >= 0 else []
-            text = main_text([(t, False) for t in page["blocks"]], [(t, False) for t in theirs])
-            return pa.RecordBatch.from_pydict({"host": [page["host"]], "content": [page["content"]], "own": [text]})
+            if close(page, nearest) < 0:
+                return None
+            lines = list(zip(page["lines"], page["parts"]))
+            found = own_lines(lines, list(zip(nearest["lines"], nearest["parts"])))
+            return found if found != own_lines(lines, []) else None
 
         before = page = None
-        for after in chain((row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()), [None]):
-            if page and page["inside"]:
-                yield own(before, page, after)
+        for after in chain((row for batch in batches for i in range(0, len(batch), 100) for row in batch.slice(i, 100).to_pylist()), [None]):
+            if page and page["inside"] and (found := own(before, page, after)):
+                yield pa.RecordBatch.from_pydict({"host": [page["host"]], "content": [page["content"]], "own": [found]})
             before, page = page, after
 
     return ranges.withColumn("inside", F.lit(True)).unionByName(beside).repartition("part").sortWithinPartitions(
-        "part", *order).mapInArrow(compare, "host string, content long, own string")
+        "part", *order).mapInArrow(compare, "host string, content long, own array<boolean>")
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page from its whole HTML.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments go where
-    elements or their class, id or role mark them.  A page without an article or main element is then compared
-    with the page of other content on the same host whose URL path is nearest.  Copies on one host count as
-    one page, at their first path, so they all get the same text.
+    elements or their class, id or role mark them.  Every page is then compared with the page of other content on
+    the same host whose URL path is nearest, which tells frames from its own text (``own_lines``).  Copies on one
+    host count as one page, at their first path, so they all get the same text.
 
     Character references are decoded, white space inside a block becomes one space and blocks are joined
     by one line feed.  Returns one row per input row: ``id_col``, ``url_col`` and text.  NULL and empty HTML
@@ -251,10 +275,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             found = [text_blocks(html.as_py() or "") for html in batch.column(4)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], pa.array([any(main for _, main in blocks) for blocks in found], pa.bool_()),
-                 pa.array([[main for _, main in blocks] for blocks in found], pa.list_(pa.bool_())),
+                [*batch.columns[:4], pa.array([[part for _, part in blocks] for blocks in found], pa.list_(pa.int32())),
                  pa.array([[text for text, _ in blocks] for blocks in found], pa.list_(pa.string()))],
-                names=["id", "url", "host", "path", "marked", "main", "blocks"])
+                names=["id", "url", "host", "path", "parts", "blocks"])
 
     url = F.coalesce(F.col(url_col), F.lit(""))
     run = new_run_dir(spark, "pages")
@@ -263,17 +286,17 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://[^/?#]*([^?#]*)", 1).alias("path"), F.col(html_col).alias("html"),
     ).mapInArrow(
-        parse, f"id {id_type}, url {url_type}, host string, path string, marked boolean, main array<boolean>, blocks array<string>",
-    ).withColumn("content", F.xxhash64("blocks")).write.parquet(f"{run}/parsed")
-    parsed = spark.read.parquet(f"{run}/parsed").withColumn("text", F.array_join(
-        F.filter("blocks", lambda _, i: ~F.col("marked") | F.get(F.col("main"), i)), "\n"))
-
-    unmarked = parsed.where("not marked")
-    compared = unmarked.where("host != '' and size(blocks) > 0").select("host").distinct()
-    texts = parsed.where("marked").select("id", "url", "text")
-    if not compared.isEmpty():
-        distinct = parsed.where("size(blocks) > 0").join(compared, "host", "left_semi").groupBy("host", "content").agg(
-            F.min(F.struct("path", "blocks")).alias("page")).select("host", "content", "page.*")
-        unmarked = unmarked.join(_own_lines(distinct), ["host", "content"], "left").withColumn("text", F.coalesce("own", "text"))
-    return texts.unionByName(unmarked.select("id", "url", "text")).select(
-        F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
+        parse, f"id {id_type}, url {url_type}, host string, path string, parts array<int>, blocks array<string>",
+    ).withColumn("content", F.xxhash64("blocks", "parts")).write.parquet(f"{run}/parsed")
+    parsed = spark.read.parquet(f"{run}/parsed")
+
+    lines = F.transform("blocks", lambda text: F.xxhash64(text))
+    distinct = parsed.where("host != '' and size(blocks) > 0").select("host", "content", "path", lines.alias("lines"), "parts").groupBy(
+        "host", "content").agg(F.min(F.struct("path", "lines", "parts")).alias("page")).select("host", "content", "page.*")
+    # Written first, so that Spark knows its size: few changes are broadcast and the texts stay where they are.
+    _compared(distinct).write.parquet(f"{run}/compared")
+    marked = computed_once(parsed.join(spark.read.parquet(f"{run}/compared"), ["host", "content"], "left"),
+                           marked=F.coalesce(F.array_max("parts"), F.lit(0)) > 0)
+    own = F.filter("blocks", lambda _, i: F.coalesce(
+        F.get(F.col("own"), i), ~F.col("marked") | (F.get(F.col("parts"), i) > 0)))
+    return marked.select(F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join(own, "\n").alias("text"))

@@ -410,6 +410,16 @@ def test_page_frames_go_from_copies_and_at_range_edges(spark, ranges):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i // 3}" for i in range(24)}
 
 
+def test_articles_that_neighbouring_pages_share_are_teasers(spark):
+    teaser, page = "<article><p>Most read</p><p>Ten tips</p></article>", "<main>{}<article><p>Story {}</p><p>Same end</p></article></main>"
+    html = [page.format(teaser, 1), page.format(teaser, 2), page.format("", 3), page.format("", 3), teaser]
+    hosts = ["a", "a", "b", "b", "c"]
+    rows = [(i, f"https://{host}.example/{i}", h) for i, (host, h) in enumerate(zip(hosts, html))]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        0: "Story 1\nSame end", 1: "Story 2\nSame end", 2: "Story 3\nSame end", 3: "Story 3\nSame end", 4: "Most read\nTen tips"}
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty):
     import corpus_pipeline
 
