@@ -60,6 +60,14 @@ def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+def links_to_least(ids: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Link every item to the smallest of the ``ids`` with its label, as two arrays of ids."""
+    least = ids.copy()
+    np.minimum.at(least, label, ids)
+    far = np.flatnonzero(ids != least[label])
+    return ids[far], least[label[far]]
+
+
 def fixed_rows(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
     """A binary column of equally long values as a matrix."""
     flat = b"".join(column.to_pylist())

@@ -7,11 +7,11 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
-from tablewright.llm.groups import fixed_rows, map_whole_groups, smallest_linked
+from tablewright.llm.groups import fixed_rows, links_to_least, map_whole_groups, smallest_linked
 from tablewright.llm.textwork import mix64, row_key, seeded64, shingle_sets
 from tablewright.sources.tables import new_run_dir
 
@@ -106,32 +106,28 @@ def candidate_groups(sets: DataFrame, similarity: float, trees: int, depth: int)
                 a.append(alike)
                 b.append(alike + lag)
         label = smallest_linked(len(size), np.concatenate(a), np.concatenate(b))
-        linked = np.flatnonzero(label != np.arange(len(label)))
-        ids = table.column("set").to_numpy()
-        return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]])], names=["a", "b"])
+        linked, least = links_to_least(table.column("set").to_numpy(), label)
+        return pa.RecordBatch.from_arrays([pa.array(linked), pa.array(least)], names=["a", "b"])
 
     roots = [int(x) for x in seeded64(trees, 9).astype(np.int64)]
     rows = sets.select(F.explode(F.lit(roots)).alias("node"), "set", "tokens")
-    links = []
+    levels, together = [], []
     for level in range(depth):
-        _branch(rows, similarity).write.parquet(f"{run}/level{level}")
-        members = spark.read.parquet(f"{run}/level{level}")
-        sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        members.join(sizes, "node").write.parquet(f"{run}/shared{level}")
-        shared = spark.read.parquet(f"{run}/shared{level}")
-        small = shared.where(F.col("size") <= _NODE_ROWS).join(sets, "set").select("node", "set", "tokens")
-        map_whole_groups(small, "node", compare, "a long, b long").distinct().write.parquet(f"{run}/links{level}")
-        links.append(spark.read.parquet(f"{run}/links{level}"))
-        large = shared.where(F.col("size") > _NODE_ROWS)
+        size = F.count(F.lit(1)).over(Window.partitionBy("node"))
+        _branch(rows, similarity).withColumn("size", size).where("size > 1").write.parquet(f"{run}/level{level}")
+        levels.append(f"{run}/level{level}")
+        large = spark.read.parquet(levels[-1]).where(F.col("size") > _NODE_ROWS)
         if large.isEmpty():
             break
         rows = large.join(sets, "set").select("node", "set", "tokens")
     else:
         first = large.groupBy("node").agg(F.min("set").alias("b"))
-        links.append(large.join(first, "node").select(F.col("set").alias("a"), "b"))
-    found = links[0]
-    for more in links[1:]:
-        found = found.unionByName(more)
+        together = [large.join(first, "node").select(F.col("set").alias("a"), "b")]
+    # The small nodes of all levels are compared in one pass.
+    small = spark.read.parquet(*levels).where(F.col("size") <= _NODE_ROWS).join(sets, "set").select("node", "set", "tokens")
+    found = map_whole_groups(small, "node", compare, "a long, b long")
+    for links in together:
+        found = found.unionByName(links)
     return connected_components(found)
 
 
@@ -165,9 +161,9 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, text_col: str, width: in
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for first, last in zip(starts[:-1], starts[1:]):
             label = linked_sets(list(shingle_sets(texts.slice(first, last - first), width)), percent)
-            linked = np.flatnonzero(label != np.arange(len(label)))
-            a.append(ids[first + linked])
-            b.append(ids[first + label[linked]])
+            linked, least = links_to_least(ids[first:last], label)
+            a.append(linked)
+            b.append(least)
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
     return map_whole_groups(texts, "unit", confirm, "a long, b long", max_rows=2_000)
@@ -233,8 +229,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     proposed = candidate_groups(sets.select("set", "tokens"), percent / 100, trees, depth)
     groups = proposed.withColumnRenamed("node", "set").join(sets.drop("tokens"), "set")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    confirmed_links(texts, groups, "text", width, percent).distinct().write.parquet(f"{run}/links")
-    linked = connected_components(spark.read.parquet(f"{run}/links"))
+    linked = connected_components(confirmed_links(texts, groups, "text", width, percent))
 
     members = rows.drop("tokens").join(linked.withColumnRenamed("node", "set"), "set", "left").select(
         "id", "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set")).alias("component"))

@@ -262,6 +262,19 @@ def test_passages_go_wherever_they_begin_and_end(spark):
     assert left[1].split("\n")[0] == texts[1].split("\n")[0] and left[8] is None
 
 
+def test_a_large_group_of_near_copies_takes_few_jobs(spark):
+    words = [f"w{i}" for i in range(200)]
+    copies = [(i, " ".join([*words[:100], f"own{i}", *words[100:]])) for i in range(600)]
+    context = spark.sparkContext
+    context.setJobGroup("near copies", "near copies")
+    try:
+        found = neardups.near_duplicates(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.component_id for r in found} == {0}
+    assert len(context.statusTracker().getJobIdsForGroup("near copies")) < 115
+
+
 def test_few_pairs_are_lost_to_the_token_bound():
     rnd = np.random.default_rng(5)
     for similarity in (0.8, 0.85):
