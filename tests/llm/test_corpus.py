@@ -234,6 +234,34 @@ def test_later_passages_go_and_the_first_stays(docs, texts, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def first_passages(texts, width):
+    """Words left when every window of ``width`` words stays only where it stands first, by comparing all windows."""
+    seen, left = set(), []
+    for text in texts:
+        words = WORD.findall(text or "")
+        lost = set()
+        here = {}
+        for i in range(len(words) - width + 1):
+            window = tuple(words[i: i + width])
+            if window in seen or here.setdefault(window, i) <= i - width:
+                lost.update(range(i, i + width))
+        seen.update(here)
+        left.append([w for i, w in enumerate(words) if i not in lost])
+    return left
+
+
+def test_passages_are_found_without_python_workers(spark, capsys):
+    rnd = random.Random(9)
+    # Few different words: many windows repeat, and long stretches have the same few word hashes.
+    texts = [" ".join(rnd.choice(words) for _ in range(rnd.randrange(160))) for words in ("ab", "abc", "xyz", "pqrstu", "k") * 12]
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), min_words=12)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "InArrow" not in plan and "Python" not in plan
+    left = {r.doc.doc_id: WORD.findall(r.text) for r in found.collect()}
+    assert [left[i] for i in range(len(texts))] == first_passages(texts, 12)
+
+
 def test_passages_go_wherever_they_begin_and_end(spark):
     rnd = random.Random(8)
     prose = lambda n: [f"w{rnd.randrange(10**6)}" for _ in range(n)]
@@ -244,17 +272,7 @@ def test_passages_go_wherever_they_begin_and_end(spark):
         lay(prose(30) + passage + prose(30), 200), lay(prose(13) + passage + prose(20), 9), lay(passage[1:] + prose(40), 7),
         lay(long, 60), lay(edited, 60), " \n" + lay(prose(5) + passage, 11), "same " * 300, lay(long, 60), None, "",
     ]
-    seen, gone = set(), []
-    for text in texts:
-        words = WORD.findall(text or "")
-        lost = set()
-        here = {}
-        for i in range(len(words) - 49):
-            window = tuple(words[i: i + 50])
-            if window in seen or here.setdefault(window, i) <= i - 50:
-                lost.update(range(i, i + 50))
-        seen.update(here)
-        gone.append([w for i, w in enumerate(words) if i not in lost])
+    gone = first_passages(texts, 50)
     found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     left = {r.doc.doc_id: r.text for r in found}
     assert [WORD.findall(left[i] or "") for i in range(len(texts))] == gone
