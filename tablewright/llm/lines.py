@@ -42,7 +42,7 @@ def _blocks(texts: DataFrame, min_words: int) -> DataFrame:
             at.alias("at"), F.greatest(F.coalesce(F.get("marks", i - 1), F.lit(-1)) + 1, at - (reach - 1)).alias("start"),
             F.least(at, final).alias("last"))),
         F.transform(unmarked, lambda at: F.struct(
-            at.alias("at"), (at - (reach - 1)).alias("start"), (at - (reach - 1)).alias("last"))))
+            at.alias("at"), (at - (reach - 1)).alias("start"), F.least(at - (reach - 1), final).alias("last"))))
     return marked.select("key", "id", "words", F.inline(blocks)).where("start <= last").select(
         "key", "id", F.xxhash64(F.slice("words", F.col("at") + 1, gram)).alias("anchor"),
         F.xxhash64(F.col("at") - F.col("start"), F.slice(
